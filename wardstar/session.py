@@ -1,0 +1,43 @@
+"""Session set-up and concurrent submission of independent Spark jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+MAX_CONCURRENT_JOBS = 8
+
+# These only affect speed. Results do not depend on them, nor on the session time zone.
+TUNING = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session with the recommended tuning, overridden by `settings`."""
+    builder = SparkSession.builder.appName("wardstar").config(map={**TUNING, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent actions side by side so that small ones do not leave the cluster idle.
+
+    Results come back in order. Every task has ended before the first failure is raised, so no
+    write is still under way when the caller cleans up.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in futures]

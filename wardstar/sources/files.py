@@ -1,0 +1,75 @@
+"""The few file operations that jobs need, on whatever file system Spark is set up for."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path or URI, resolved through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, uri: str) -> None:
+        self.spark = spark
+        self.uri = str(uri).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.uri}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def size(self) -> int:
+        """Bytes in the file, or in all files under the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def last_match(self, pattern: str) -> Location | None:
+        """The child that sorts last among those matching a glob."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create the file whole or not at all. Raises `FileExistsError` if it is there."""
+        pending = Location(self.spark, f"{self.uri}.{uuid4().hex}.pending")._path
+        stream = self._fs.create(pending, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(pending, self._path):
+            self._fs.delete(pending, False)
+            raise FileExistsError(self.uri)
+
+    def new_folder(self, prefix: str) -> OwnFolder:
+        """Make an empty child folder with a name that no other run can have."""
+        folder = OwnFolder(self.spark, f"{self.uri}/{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(folder._path)
+        return folder
+
+
+class OwnFolder(Location):
+    """A folder made by this run, and therefore the only kind that it may remove."""
+
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

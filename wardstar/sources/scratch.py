@@ -1,0 +1,41 @@
+"""Working tables in the cluster's shared checkpoint folder.
+
+A staged result survives the loss of any executor, is computed once however often it is read, and
+has a known size, which lets Spark choose a join strategy from fact rather than estimate.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardstar.sources.files import Location, OwnFolder
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardstar-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new shared folder that lasts until the application ends."""
+    folder = Location(spark, shared_root(spark)).new_folder(f"wardstar-{purpose}")
+    folder.remove_on_exit()
+    return folder
+
+
+def stage(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Write `rows` under `folder`, by default a new scratch folder, and read them back."""
+    folder = folder or scratch_folder(rows.sparkSession, "stage")
+    path = f"{folder.uri}/{uuid4().hex}"
+    rows.write.parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
