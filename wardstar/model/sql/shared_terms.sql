@@ -31,6 +31,9 @@ described AS (
                AS type_name,
            encounter_type IS NOT DISTINCT FROM 'Inpatient' AS is_inpatient,
            is_inpatient AND discharge_date IS NOT NULL AS is_index,
+           epoch_us(discharge_date) - epoch_us(encounter_date) AS stay_us,
+           (sign(stay_us) * ((abs(stay_us) + 18000000) // 36000000) * 0.01)::DECIMAL(10, 2)
+               AS hours,
            epoch_us(next_start) - epoch_us(discharge_date) AS gap_us,
            (gap_us // 86400000000)::INT AS days_to_next,
            is_inpatient AND coalesce(gap_us <= 30 * 86400000000, false) AS readmitted
@@ -64,8 +67,6 @@ facts AS (
            coalesce(home.department_id, -1) AS home_department_id,
            patient.date_of_birth,
            coalesce(date_trunc('month', encounter_date)::DATE, DATE '1900-01-01') AS month,
-           epoch_us(discharge_date) - epoch_us(encounter_date) AS stay_us,
-           (sign(stay_us) * ((abs(stay_us) + 18000000) // 36000000) * 0.01)::DECIMAL(10, 2) AS hours,
            (SELECT count(*) FROM encounter_diagnoses c WHERE c.encounter_id = v.encounter_id)::INT
                AS diagnosis_count,
            (SELECT count(*) FROM encounter_procedures c WHERE c.encounter_id = v.encounter_id)::INT

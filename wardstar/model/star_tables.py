@@ -144,6 +144,8 @@ BRIDGE_DIAGNOSES = TableSpec(
         _link("diagnosis_key", DIM_DIAGNOSIS),
         Field("diagnosis_sequence", "int"),
         Field("is_primary", "boolean", generated="diagnosis_sequence = 1"),
+        # Differs from `is_primary` if a repeat of the diagnosis has a sequence below 1.
+        Field("ever_primary", "boolean"),
     ),
     key=("encounter_sk", "diagnosis_key"),
     sort_by=("encounter_sk",),

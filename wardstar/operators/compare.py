@@ -11,9 +11,10 @@ from wardstar.operators.joins import stack
 
 
 def count_rows(**tables: DataFrame) -> DataFrame:
-    """One row with the row count of each table under its keyword, counted in a single stage."""
-    tagged = stack(rows.selectExpr(f"{tag} AS tag") for tag, rows in enumerate(tables.values()))
-    return tagged.selectExpr(*(f"count_if(tag = {tag}) {name}" for tag, name in enumerate(tables)))
+    """One row with the row count of each table under its keyword."""
+    counts = (rows.selectExpr("count(*)").scalar().alias(name) for name, rows in tables.items())
+    spark = next(iter(tables.values())).sparkSession
+    return spark.range(1, numPartitions=1).select(*counts)
 
 
 def checksum(columns: Sequence[str]) -> Column:

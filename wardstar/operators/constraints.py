@@ -34,7 +34,7 @@ def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
         for field in fields
         if field.name not in present and not field.generated
     }
-    return rows.withColumns(filled).selectExpr(
+    return (rows.withColumns(filled) if filled else rows).selectExpr(
         *(f"CAST({field.generated or field.name} AS {field.type}) {field.name}" for field in fields)
     )
 

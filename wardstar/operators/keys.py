@@ -13,16 +13,16 @@ from wardstar.operators.timeline import Timeline
 LANES = 2**16
 
 
-def refuse_repeats(rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Pass `rows` through, failing the job that reads them if a key occurs twice.
+def _without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Fail the job at the first row that is marked `_is_repeat`."""
+    message = f"concat('key given twice: ', to_json(struct({', '.join(key)})))"
+    return rows.where(f"assert_true(NOT _is_repeat, {message}) IS NULL")
 
-    `within` names columns derived from the key by which the rows are already partitioned, so
-    that the check needs no shuffle of its own.
-    """
-    message = F.concat(F.lit("key given twice: "), F.to_json(F.struct(*key)))
-    copy_number = F.row_number().over(Window.partitionBy(*within, *key).orderBy(F.lit(0)))
-    numbered = rows.withColumn("_copy", copy_number)
-    return numbered.where(F.isnull(F.assert_true(F.expr("_copy = 1"), message))).drop("_copy")
+
+def refuse_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass `rows` through, failing the job that reads them if a key occurs twice."""
+    is_repeat = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))) > 1
+    return _without_repeats(rows.withColumn("_is_repeat", is_repeat), key).drop("_is_repeat")
 
 
 def highest_key(stored: DataFrame | None, surrogate: str) -> Column:
@@ -41,14 +41,18 @@ def assign_surrogate_keys(
     on. Keys have gaps, but they depend only on the set of rows: not on partitioning, and not on
     counts from other tasks. A `key` that occurs twice fails the job.
     """
-    if surrogate not in rows.columns:
-        rows = rows.withColumn(surrogate, F.lit(None).cast("bigint"))
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(LANES)))
-    lane = Window.partitionBy("_lane").orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
-    fresh = F.count_if(F.isnull(surrogate)).over(lane) * LANES + F.col("_lane") + 1
-    numbered = refuse_repeats(laned.withColumn("_fresh", fresh), key, within=["_lane"])
-    keyed = numbered.withColumn(surrogate, F.coalesce(surrogate, F.col("_fresh") + above))
-    return keyed.drop("_lane", "_fresh")
+    others = [name for name in rows.columns if name != surrogate]
+    given = surrogate if surrogate in rows.columns else "NULL"
+    natural = ", ".join(key)
+    lane = f"PARTITION BY _lane ORDER BY {natural}"
+    numbered = rows.selectExpr("*", f"pmod(xxhash64({natural}), {LANES}) AS _lane").selectExpr(
+        "*",
+        f"count_if({given} IS NULL) OVER ({lane} ROWS UNBOUNDED PRECEDING) AS _turn",
+        f"lag(struct({natural})) OVER ({lane}) <=> struct({natural}) AS _is_repeat",
+    )
+    fresh = F.expr(f"(_turn - 1) * {LANES} + _lane + 1") + above
+    assigned = F.coalesce(F.expr(given), fresh).alias(surrogate)
+    return _without_repeats(numbered, key).select(assigned, *others)
 
 
 def expand_with_ids(

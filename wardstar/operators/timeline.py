@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardstar.operators.joins import join_on
+from wardstar.operators.skew import estimate_key_sizes, sampling_rate
 
 MIN_SLICE_ROWS_SETTING = "spark.wardstar.minSliceRows"
 MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 4
 # Bounds the cuts and the values carried between slices, both of which are broadcast.
 MAX_SLICES = 100_000
-SAMPLES_PER_SLICE = 20
 
 _SLICE, _IS_CUT = "_slice", "_is_cut"
 
@@ -122,20 +122,18 @@ def _find_cuts(rows: DataFrame, by: str, order: Sequence[str]) -> tuple[DataFram
     """Sorted cut positions of each key with more than two slices of rows, and the most cuts."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = rows.count()
-    slice_rows = max(
-        int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-        total // min(partitions * SLICES_PER_PARTITION, MAX_SLICES),
-    )
-    if total <= 2 * slice_rows:
+    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    sizes = estimate_key_sizes(rows, by, resolution=least)
+    slice_rows = max(least, sizes.total // min(partitions * SLICES_PER_PARTITION, MAX_SLICES))
+    if sizes.largest <= 2 * slice_rows:
         return None
-    step = min(SAMPLES_PER_SLICE, slice_rows)
+    rate = sampling_rate(slice_rows)
     key_rows = Window.partitionBy(by)
     cuts = (
         rows.select(by, F.struct(*order).alias("_position"))
-        .sample(step / slice_rows, seed=0)
+        .sample(rate, seed=0)
         .withColumn("_rank", F.row_number().over(key_rows.orderBy("_position")))
-        .where(f"_rank % {step} = 0")
+        .where(f"_rank % {round(slice_rows * rate)} = 0")
         .groupBy(by)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         .where("size(_cuts) >= 2")

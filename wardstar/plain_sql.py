@@ -10,8 +10,15 @@ from __future__ import annotations
 from importlib.resources import files
 
 
+def _read(package: str, name: str) -> str:
+    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def with_shared_terms(statement: str) -> str:
+    """`statement`, preceded by the definitions of `facts`, `payable` and the other shared terms."""
+    return f"{_read('wardstar.model', 'shared_terms')}SELECT * FROM (\n{statement})"
+
+
 def plain_sql(package: str, name: str) -> str:
-    """The statement `name` of `package`, preceded by the terms that all statements share."""
-    shared = (files("wardstar.model") / "sql" / "shared_terms.sql").read_text(encoding="utf-8")
-    statement = (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement})"
+    """The complete statement for the query `name` of `package`."""
+    return with_shared_terms(_read(package, name))

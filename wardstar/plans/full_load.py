@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import Future
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ from wardstar.model.star_tables import (
     STAR_TABLES,
 )
 from wardstar.operators.compare import count_rows
-from wardstar.session import run_together
+from wardstar.session import background_jobs
 from wardstar.sources.extracts import open_sources
 from wardstar.sources.literals import inline_rows
 from wardstar.warehouse.bridges import load_diagnosis_bridge, load_procedure_bridge
@@ -54,13 +54,23 @@ def _load_table(load: Load, src: Tables, spec: TableSpec) -> None:
 
 
 def stage_tables(load: Load, src: Tables, tables: Iterable[TableSpec] = STAR_TABLES) -> None:
-    """Write `tables` into an open load: dimensions, then providers, the fact, and the bridges."""
-    waiting = {spec.name: spec for spec in tables}
-    while waiting:
-        ready = [spec for spec in waiting.values() if not _parents(spec) & waiting.keys()]
-        run_together(load.spark, (partial(_load_table, load, src, spec) for spec in ready))
-        for spec in ready:
-            del waiting[spec.name]
+    """Write `tables` into an open load: dimensions, then providers, the fact, and the bridges.
+
+    `tables` lists parents first. Each starts as soon as those that it points to are written.
+    """
+
+    def load_after(parents: list[Future], spec: TableSpec) -> None:
+        for parent in parents:
+            parent.result()
+        _load_table(load, src, spec)
+
+    started: dict[str, Future] = {}
+    with background_jobs(load.spark) as submit:
+        for spec in tables:
+            parents = [started[name] for name in _parents(spec) if name in started]
+            started[spec.name] = submit(load_after, parents, spec)
+    for table in started.values():
+        table.result()
 
 
 def run_full_load(
@@ -96,10 +106,9 @@ def loaded_warehouse(
     warehouse = Warehouse(spark, location)
     stored = warehouse.star()
     if missing := [spec for spec in with_parents(tables) if spec.name not in stored]:
-        with warehouse.load("first_load") as load:
+        with warehouse.load("first_load", checked=location is not None) as load:
             stage_tables(load, src, missing)
-            position = _position(load, missing, extracted_at)
-            load.publish(verify=location is not None, loaded_through=position)
+            load.publish(loaded_through=_position(load, missing, extracted_at))
     return warehouse
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardstar.model.rules import Rules
 from wardstar.model.spec import Field, Tables
-from wardstar.operators.constraints import ConstraintViolation, faulty_rows
+from wardstar.operators.constraints import faulty_rows
 from wardstar.operators.joins import broadcast_if_small
 from wardstar.plans.full_load import stage_tables
 from wardstar.session import run_together
@@ -69,11 +69,10 @@ def run_strict_load(
             load.spark,
             [blocking_constraints(src, load.rules).collect, lambda: stage_tables(load, src)],
         )
-        if broken := load.violations():
-            raise ConstraintViolation(broken)
+        load.verify()
         published = not any(tally.offending_rows for tally in tallies)
         if published:
-            load.publish(verify=False, loaded_through=extracted_at or load.stamp)
+            load.publish(loaded_through=extracted_at or load.stamp)
     report = ({**tally.asDict(), "published": published} for tally in tallies)
     return inline_rows(warehouse.spark, GATE_REPORT, report)
 

@@ -37,6 +37,28 @@ MEMBER_LABELS = (
     (DIM_PROCEDURE, "cpt_code", "cpt_description"),
     (DIM_PROVIDER, "credential", "full_name"),
 )
+SHOWN_FACT_COLUMNS = (
+    "encounter_id",
+    "encounter_sk",
+    "admit_date_key",
+    "discharge_date_key",
+    "patient_id",
+    "provider_id",
+    "specialty_id",
+    "department_id",
+    "encounter_type",
+    "encounter_count",
+    "diagnosis_count",
+    "procedure_count",
+    "claim_count",
+    "total_claim_amount",
+    "total_allowed_amount",
+    "length_of_stay_hours",
+    "age_at_encounter",
+    "is_inpatient",
+    "is_readmit_30d",
+    "days_to_next_encounter",
+)
 
 
 def _load(
@@ -94,28 +116,8 @@ def load_fact_encounters(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the encounter fact and its dimensions, and return the fact."""
-    return facts_by_source_id(_load(spark, source_dir, warehouse_dir, FACT_ENCOUNTERS)).select(
-        "encounter_id",
-        "encounter_sk",
-        "admit_date_key",
-        "discharge_date_key",
-        "patient_id",
-        "provider_id",
-        "specialty_id",
-        "department_id",
-        "encounter_type",
-        "encounter_count",
-        "diagnosis_count",
-        "procedure_count",
-        "claim_count",
-        "total_claim_amount",
-        "total_allowed_amount",
-        "length_of_stay_hours",
-        "age_at_encounter",
-        "is_inpatient",
-        "is_readmit_30d",
-        "days_to_next_encounter",
-    )
+    star = _load(spark, source_dir, warehouse_dir, FACT_ENCOUNTERS)
+    return facts_by_source_id(star).select(*SHOWN_FACT_COLUMNS)
 
 
 def bridge_by_source_id(star: Star, bridge: TableSpec, codes: TableSpec) -> DataFrame:

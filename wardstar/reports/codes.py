@@ -39,7 +39,7 @@ def cohort_by_quarter(star: Star, code: str) -> DataFrame:
         star[BRIDGE_DIAGNOSES.name]
         .join(broadcast_if_small(wanted), "diagnosis_key", "left_semi")
         .groupBy("encounter_sk")
-        .agg(F.bool_or("is_primary").alias("is_primary"))
+        .agg(F.bool_or("ever_primary").alias("is_primary"))
     )
     facts = star.facts(
         "encounter_sk",

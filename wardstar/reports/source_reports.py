@@ -75,6 +75,10 @@ def code_pairs(src: Tables) -> DataFrame:
     )
 
 
+def most_common_pairs(src: Tables, k: int = TOP_PAIRS) -> DataFrame:
+    return top_pairs(code_pairs(src), k)
+
+
 def index_stays(encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Discharged inpatient stays, with `is_readmit_30d`: whether a visit of any type followed."""
     stays = asof_next(
@@ -115,6 +119,14 @@ def revenue_by_month(src: Tables) -> DataFrame:
     )
 
 
+CORE_REPORTS = {
+    "monthly_encounters": volume_by_month,
+    "top_code_pairs": most_common_pairs,
+    "readmission_rate": readmissions_by_specialty,
+    "monthly_revenue": revenue_by_month,
+}
+
+
 def monthly_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report visits and distinct patients by month, specialty and type."""
     return volume_by_month(Extracts(spark, source_dir))
@@ -122,7 +134,7 @@ def monthly_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_code_pairs(spark: SparkSession, source_dir: str, k: int = TOP_PAIRS) -> DataFrame:
     """Report the most common combinations of a diagnosis and a procedure."""
-    return top_pairs(code_pairs(Extracts(spark, source_dir)), k)
+    return most_common_pairs(Extracts(spark, source_dir), k)
 
 
 def readmission_rate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
+Submit = Callable[..., Future]
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -18,6 +20,7 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,12 +35,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent actions side by side so that small ones do not leave the cluster idle.
+@contextmanager
+def background_jobs(spark: SparkSession) -> Iterator[Submit]:
+    """Yield a function that starts an action in the background, in the caller's job group.
 
-    Results come back in order. Every task has ended before the first failure is raised, so no
-    write is still under way when the caller cleans up.
+    Leaving the context waits for all of them, so no write is under way when the caller cleans up.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        yield lambda task, *args: pool.submit(inheritable_thread_target(spark)(task), *args)
+
+
+def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent actions side by side, so that small ones do not leave the cluster idle."""
+    with background_jobs(spark) as submit:
+        futures = [submit(task) for task in tasks]
     return [future.result() for future in futures]

@@ -14,9 +14,11 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstar.operators.joins import join_on, stack
 from wardstar.sources.files import Location
@@ -83,19 +85,28 @@ class Snapshot(Mapping[str, DataFrame]):
         """Where a table's rows are, oldest first."""
         return [f"{self.location.uri}/{layer.path}" for layer in self._tables[name].layers]
 
+    def _scan(self, table: StoredTable, layers: Sequence[Layer]) -> DataFrame:
+        paths = (f"{self.location.uri}/{layer.path}" for layer in layers)
+        return self.location.spark.read.schema(table.schema).parquet(*paths)
+
     def _read(self, table: StoredTable) -> DataFrame:
-        def scan(layers: Sequence[Layer]) -> DataFrame:
-            paths = (f"{self.location.uri}/{layer.path}" for layer in layers)
-            return self.location.spark.read.schema(table.schema).parquet(*paths)
-
-        visible = []
-        for position, layer in enumerate(table.layers, start=1):
-            rows = scan([layer])
-            if newer := [later for later in table.layers[position:] if later.overrides]:
-                hidden = scan(newer).select(*table.key)
-                rows = join_on(rows, hidden, table.key, "left_anti", null_safe=table.nullable_key)
-            visible.append(rows)
-        return stack(visible)
+        """The rows that no later layer hides. Only the keys of those layers join the large first."""
+        first, *later = table.layers
+        overriding = [layer for layer in later if layer.overrides]
+        if not overriding:
+            return self._scan(table, table.layers)
+        join = partial(join_on, key=table.key, null_safe=table.nullable_key)
+        changes = self._scan(table, later)
+        if overriding != later[:1]:
+            numbered = stack(
+                self._scan(table, [layer]).selectExpr("*", f"{n} _layer", f"{layer.overrides} _hides")
+                for n, layer in enumerate(later)
+            )
+            newest = numbered.where("_hides").groupBy(*table.key).agg(F.max("_layer").alias("_newest"))
+            visible = join(numbered, newest, how="left").where("_layer >= coalesce(_newest, 0)")
+            changes = visible.select(*changes.columns)
+        hidden = self._scan(table, overriding).select(*table.key)
+        return changes.unionByName(join(self._scan(table, [first]), hidden, how="left_anti"))
 
 
 class Draft(Snapshot):

@@ -70,13 +70,18 @@ FIRST_IDS = {
     "billing": 300001,
 }
 
+DEFAULT_SEED = 42
+ROWS_PER_TASK = (25_000, 2_000_000)
+
 
 class VolumeRowsExist(RuntimeError):
     """The target already has rows in the id ranges that the generator uses."""
 
 
 def _ids(spark: SparkSession, ids: range, name: str) -> DataFrame:
-    return spark.range(ids.start, ids.stop).toDF(name)
+    fewest, most = (math.ceil(len(ids) / rows) for rows in reversed(ROWS_PER_TASK))
+    tasks = max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
+    return spark.range(ids.start, ids.stop, numPartitions=tasks).toDF(name)
 
 
 def _in_turn(ids: range) -> str:
@@ -241,7 +246,7 @@ def _add(draft: Draft, spec: TableSpec, rows: DataFrame) -> DataFrame:
     )
 
 
-def write_volume_tables(store: TableStore, encounter_count: int, seed: int = 42) -> Snapshot:
+def write_volume_tables(store: TableStore, encounter_count: int, seed: int = DEFAULT_SEED) -> Snapshot:
     """Publish the ten tables, beside any sample rows that `store` has, all together or not at all.
 
     Raises `VolumeRowsExist` rather than add a second set of volume rows.
@@ -263,7 +268,7 @@ def write_volume_tables(store: TableStore, encounter_count: int, seed: int = 42)
         def add_children(spec: TableSpec) -> None:
             _add(draft, spec, generators[spec](visits, seed))
 
-        others = {spec: rows.coalesce(1) for spec, rows in lookup_tables(spark).items()}
+        others = lookup_tables(spark)
         others[tables.PATIENTS] = generate_patients(spark, patient_ids, seed)
         writes = [partial(add_children, spec) for spec in generators]
         writes += [partial(_add, draft, spec, rows) for spec, rows in others.items()]
@@ -272,7 +277,7 @@ def write_volume_tables(store: TableStore, encounter_count: int, seed: int = 42)
 
 
 def generate_volume_tables(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, seed: int = 42
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write volume tables with as many encounters as the sources have, and list those encounters.
 

@@ -6,16 +6,19 @@ book lacks, says nothing. Such rows are left out instead of pointing at an Unkno
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.model.spec import TableSpec
+from wardstar.model.spec import Tables, TableSpec
 from wardstar.model.star_tables import (
     BRIDGE_DIAGNOSES,
     BRIDGE_PROCEDURES,
     DIM_DIAGNOSIS,
     DIM_PROCEDURE,
     REJECTED_PROCEDURES,
+    SOURCE_OF,
 )
 from wardstar.operators.constraints import faulty_rows
 from wardstar.operators.joins import broadcast_if_small
@@ -35,7 +38,8 @@ def _with_keys(rows: DataFrame, star: Star, codes: TableSpec) -> DataFrame:
 def diagnosis_links(diagnoses: DataFrame, star: Star) -> DataFrame:
     """One row per fact and diagnosis. A repeat is an entry error; the lowest sequence is kept."""
     once = diagnoses.groupBy("encounter_id", "diagnosis_id").agg(
-        F.min("diagnosis_sequence").alias("diagnosis_sequence")
+        F.min("diagnosis_sequence").alias("diagnosis_sequence"),
+        F.expr("bool_or(diagnosis_sequence = 1) AS ever_primary"),
     )
     return _with_keys(once, star, DIM_DIAGNOSIS)
 
@@ -72,3 +76,19 @@ def load_procedure_bridge(load: Load, procedures: DataFrame, *, is_batch: bool =
             lambda: load.insert_missing(REJECTED_PROCEDURES, rejected, batch),
         ],
     )
+
+
+def extend_bridges(load: Load, children: Tables) -> None:
+    """Offer a batch of diagnoses and procedures to whichever bridges the warehouse has."""
+    loaders = {
+        BRIDGE_DIAGNOSES.name: load_diagnosis_bridge,
+        BRIDGE_PROCEDURES.name: load_procedure_bridge,
+    }
+    run_together(
+        load.spark,
+        (
+            partial(loader, load, children[SOURCE_OF[bridge]], is_batch=True)
+            for bridge, loader in loaders.items()
+            if bridge in load.star
+        ),
+    )

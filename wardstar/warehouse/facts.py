@@ -6,7 +6,7 @@ on the sources runs only those that it reads.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from wardstar.model.star_tables import (
 )
 from wardstar.operators.asof import asof_next
 from wardstar.operators.constraints import faulty_rows
-from wardstar.operators.joins import look_up, stack
+from wardstar.operators.joins import look_up
 from wardstar.session import run_together
 from wardstar.warehouse.load import Load
 from wardstar.warehouse.star import Star
@@ -107,35 +107,50 @@ def with_provider(facts: DataFrame, providers: DataFrame) -> DataFrame:
     return look_up(facts, providers, "provider_id", defaults)
 
 
-def child_totals(src: Tables, measures: Collection[str]) -> DataFrame:
-    """The given measures per encounter id, summed over its diagnoses, procedures and claims.
-
-    The child tables are stacked and summed before they meet the fact. Joining them to each other
-    would multiply every claim by the number of diagnoses.
-    """
-    one, payable = F.lit(1), is_payable()
-    contributions = {
-        "encounter_diagnoses": {"diagnosis_count": one},
-        "encounter_procedures": {"procedure_count": one},
+def _child_aggregates() -> dict[str, dict[str, Column]]:
+    payable = is_payable()
+    return {
+        "encounter_diagnoses": {"diagnosis_count": F.count("*")},
+        "encounter_procedures": {"procedure_count": F.count("*")},
         "billing": {
-            "filed_claim_count": one,
-            "claim_count": F.when(payable, 1),
-            "total_claim_amount": F.when(payable, F.col("claim_amount")),
-            "total_allowed_amount": F.when(payable, F.col("allowed_amount")),
+            "filed_claim_count": F.count("*"),
+            "claim_count": F.count_if(payable),
+            "total_claim_amount": F.sum(F.when(payable, F.col("claim_amount"))),
+            "total_allowed_amount": F.sum(F.when(payable, F.col("allowed_amount"))),
         },
     }
-    parts = []
-    for table, values in contributions.items():
-        if wanted := [value.alias(name) for name, value in values.items() if name in measures]:
-            parts.append(src[table].select("encounter_id", *wanted))
-    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures)
-    return stack(parts).where("encounter_id IS NOT NULL").groupBy("encounter_id").agg(*totals)
+
+
+def child_totals(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    """The named aggregates per encounter id, 0 where there is nothing to add."""
+    totals = (F.zeroifnull(value).alias(name) for name, value in aggregates.items())
+    return rows.groupBy("encounter_id").agg(*totals)
+
+
+def claim_totals(claims: DataFrame) -> DataFrame:
+    """The `CLAIM_MEASURES` per encounter id."""
+    return child_totals(claims, _child_aggregates()["billing"])
 
 
 def with_child_totals(facts: DataFrame, src: Tables, measures: Collection[str]) -> DataFrame:
-    """Add or replace child measures. They are additive, so a visit with no rows gets 0."""
-    joined = facts.drop(*measures).join(child_totals(src, measures), "encounter_id", "left")
-    return joined.withColumns({name: F.zeroifnull(name) for name in measures})
+    """Add or replace child measures. They are additive, so a visit with no rows gets 0.
+
+    Each child table is summed before it meets the fact. Joining them first would multiply every
+    claim by the number of diagnoses.
+    """
+    facts = facts.drop(*measures)
+    for table, aggregates in _child_aggregates().items():
+        if wanted := {name: value for name, value in aggregates.items() if name in measures}:
+            # Totals are as many as facts, so all the joins share one sort instead of broadcasting.
+            totals = child_totals(src[table], wanted).hint("merge")
+            facts = facts.join(totals, "encounter_id", "left")
+    return facts.fillna(0, list(measures))
+
+
+def children_of(src: Tables, visits: DataFrame) -> Tables:
+    """The diagnoses, procedures and claims of a staged table of visits."""
+    ids = visits.select("encounter_id")
+    return {name: src[name].join(ids, "encounter_id", "left_semi") for name in CHILD_TABLES}
 
 
 def derive_facts(

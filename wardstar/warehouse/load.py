@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from wardstar.model.spec import TableSpec
 from wardstar.model.star_tables import LOAD_LOG, LOAD_STAMP
 from wardstar.operators.constraints import ConstraintViolation, conform, count_violations
 from wardstar.operators.merge import accumulated_rows, missing_rows, upserted_rows
-from wardstar.session import run_together
+from wardstar.session import Submit, background_jobs
 from wardstar.sources.literals import inline_rows
 from wardstar.sources.store import Draft, Snapshot, TableStore
 from wardstar.warehouse.star import Star
@@ -26,18 +26,22 @@ from wardstar.warehouse.star import Star
 class Load:
     """One change to a warehouse. `star` shows its writes so far; readers see none until `publish`.
 
+    The keys, references and required columns of each write are checked in the background while
+    the load goes on, unless there is no `submit` to run the checks with.
+
     Where a method takes `batch`, that is a staged table with every key of `rows`. It lets a small
     change be merged without shuffling the stored table.
     """
 
-    def __init__(self, draft: Draft, job: str, rules: Rules) -> None:
+    def __init__(self, draft: Draft, job: str, rules: Rules, submit: Submit | None) -> None:
         self.spark = draft.location.spark
         self.job = job
         self.rules = rules
         self.star = Star(draft, rules)
         self.stamp = datetime.now(UTC).replace(tzinfo=None)
         self._draft = draft
-        self._written: list[tuple[TableSpec, DataFrame]] = []
+        self._submit = submit
+        self._checks: list[Future[Counter[str]]] = []
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Materialize a working result until the load ends."""
@@ -53,7 +57,7 @@ class Load:
     ) -> DataFrame:
         """Add the rows whose key is new, leave stored rows as they are, and return those added."""
         missing = missing_rows(self.star.get(spec.name), _content(spec, rows), spec, batch)
-        return self._record(spec, self._draft.append(spec.name, self._finish(spec, missing)))
+        return self._checked(spec, self._draft.append(spec.name, self._finish(spec, missing)))
 
     def accumulate(self, spec: TableSpec, increments: DataFrame) -> DataFrame:
         """Add `increments`, unique by key, to a table of additive measures."""
@@ -67,36 +71,23 @@ class Load:
         finished = self._finish(spec, rows)
         nullable_key = spec.nullable_key and not by
         written = self._draft.patch(spec.name, finished, by or spec.key, nullable_key=nullable_key)
-        return self._record(spec, written)
+        return self._checked(spec, written)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._record(spec, self._draft.replace(spec.name, self._finish(spec, rows)))
-
-    def violations(self) -> dict[str, int]:
-        """Check the keys, references and required columns of all rows written, by `table.rule`."""
-
-        def check(spec: TableSpec, rows: DataFrame) -> Counter[str]:
-            broken = count_violations(rows, spec, self.star).collect()
-            return Counter({f"{spec.name}.{rule}": offenders for rule, offenders in broken})
+        return self._checked(spec, self._draft.replace(spec.name, self._finish(spec, rows)))
 
-        checks = (partial(check, spec, rows) for spec, rows in reversed(self._written))
-        return dict(sum(run_together(self.spark, checks), Counter()))
+    def verify(self) -> None:
+        """Wait for the checks of all writes so far, and raise `ConstraintViolation` if any fails."""
+        if broken := sum((check.result() for check in self._checks), Counter()):
+            raise ConstraintViolation(broken)
 
-    def publish(
-        self,
-        *,
-        verify: bool = True,
-        loaded_through: datetime | None = None,
-        batch_id: int | None = None,
-    ) -> Star:
+    def publish(self, loaded_through: datetime | None = None, batch_id: int | None = None) -> Star:
         """Publish every table written, or raise `ConstraintViolation` and publish nothing.
 
         The position reached, `loaded_through` or `batch_id`, is logged in the same step, so it
         can never be ahead of the data or behind it.
         """
-        if verify and (broken := self.violations()):
-            raise ConstraintViolation(broken)
         entry = {
             "version": self._draft.version,
             "job": self.job,
@@ -106,16 +97,22 @@ class Load:
         }
         self._draft.append(LOAD_LOG.name, inline_rows(self.spark, LOAD_LOG.fields, [entry]))
         self._draft.properties.update(self.rules.to_properties())
+        self.verify()
         return Star(self._draft.publish(), self.rules)
 
     def _finish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         rows = conform(rows.withColumn(LOAD_STAMP.name, wall_clock(self.stamp)), spec.fields)
         return rows.sortWithinPartitions(*spec.sort_by) if spec.sort_by else rows
 
-    def _record(self, spec: TableSpec, written: DataFrame) -> DataFrame:
-        self._written.append((spec, written))
+    def _checked(self, spec: TableSpec, written: DataFrame) -> DataFrame:
+        if self._submit:
+            self._checks.append(self._submit(self._violations, spec, written))
         return written
 
+    def _violations(self, spec: TableSpec, rows: DataFrame) -> Counter[str]:
+        broken = count_violations(rows, spec, self.star).collect()
+        return Counter({f"{spec.name}.{rule}": offenders for rule, offenders in broken})
+
 
 def _content(spec: TableSpec, rows: DataFrame) -> DataFrame:
     """The columns that a caller decides: all but the load stamp and a surrogate key left out."""
@@ -136,10 +133,10 @@ class Warehouse:
         return Star(snapshot, _stored_rules(snapshot))
 
     @contextmanager
-    def load(self, job: str, rules: Rules | None = None) -> Iterator[Load]:
+    def load(self, job: str, rules: Rules | None = None, *, checked: bool = True) -> Iterator[Load]:
         """Open a load under the stored rules, or new ones. It is discarded unless published."""
-        with self.store.draft() as draft:
-            yield Load(draft, job, rules or _stored_rules(draft))
+        with self.store.draft() as draft, background_jobs(self.spark) as submit:
+            yield Load(draft, job, rules or _stored_rules(draft), submit if checked else None)
 
     def loaded_through(self) -> datetime:
         """The source time that the latest full or incremental load reached."""
