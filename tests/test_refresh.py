@@ -12,8 +12,10 @@ from tests.hospitals import at, day, sample_hospital
 from tests.support import assert_matches_sql, bag, by_first_column, write_extracts
 from wardstar.audit.reload import rehearse_reload
 from wardstar.model.rules import DEFAULT_RULES
+from wardstar.model.star_tables import FACT_ENCOUNTERS
 from wardstar.operators.joins import stack
 from wardstar.plain_sql import plain_sql
+from wardstar.plans.full_load import run_full_load
 from wardstar.refresh import encounters, patients, returns, screening
 from wardstar.refresh.changes import current_encounters
 from wardstar.refresh.children import append_procedures, post_late_claims
@@ -96,6 +98,22 @@ def test_the_nightly_refresh_leaves_a_full_load_nothing_to_correct(warehouse, ja
     assert rehearse_reload(warehouse, current).changed_tables == ["dim_patient"]
 
 
+def test_edits_after_a_full_load_see_the_visits_of_the_new_extract(spark, warehouse, january, tmp_path):
+    def merge(src, change_id):
+        with warehouse.load("test") as load:
+            edit = january["encounter_changes"].where(f"change_id = {change_id}")
+            encounters.merge_encounter_changes(load, src, edit)
+            load.publish()
+
+    merge(january, 2)
+    tables = sample_hospital()
+    tables["encounters"].append((7, 22, 12, "ER", at("2024-05-17"), None, 2))
+    newer = Extracts(spark, write_extracts(tmp_path, tables))
+    run_full_load(warehouse, newer, [FACT_ENCOUNTERS])
+    merge(newer, 1)
+    assert facts_of(warehouse)[3].next_encounter_date == at("2024-05-17")
+
+
 @pytest.mark.parametrize(("days", "corrected"), [(45, set()), (1000, {3})])
 def test_arrivals_correct_only_facts_in_the_window(warehouse, january, days, corrected):
     before = facts_of(warehouse)

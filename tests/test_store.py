@@ -47,6 +47,13 @@ def test_a_snapshot_outlives_later_versions(spark, store):
     assert store.latest()["a"].isEmpty()
 
 
+def test_only_folders_that_no_kept_version_uses_are_superseded(spark, store):
+    for name in ("a", "b", "a"):
+        store.save(name, table(spark, SCHEMA, [(1, 1)]))
+    assert store.superseded_folders(keep_versions=1) == store.history()[0].folders("a")
+    assert store.superseded_folders(keep_versions=2) == []
+
+
 def test_the_second_of_two_racing_drafts_is_refused(spark, store):
     with store.draft() as slow:
         slow.replace("a", table(spark, SCHEMA, [(1, 1)]))

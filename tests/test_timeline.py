@@ -130,8 +130,9 @@ def test_expanded_rows_get_consecutive_ids_in_parent_order(spark, slicing):
 
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
 def test_a_third_of_all_rows_at_one_key_and_instant_is_spread_over_tasks(spark, hot_key):
-    rows = spark.range(240_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS who", "0 AS time")
-    timeline = Timeline.of(rows, "who", ["time", "id"]).total_before(passed=F.lit(1))
+    who = f"if(id % 3 = 0, {hot_key}, id) AS who"
+    rows = spark.range(240_000).selectExpr("id", who, "0 AS time", "1 AS one")
+    timeline = Timeline.of(rows, "who", ["time", "id"], summed="one").total_before("passed", "one")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         hot = timeline.rows.withColumn("task", F.spark_partition_id()).where("id % 3 = 0")
         tasks = hot.groupBy("task").agg(F.count("*"), F.expr("count_if(passed != id / 3)")).collect()

@@ -168,6 +168,14 @@ REJECTED_ENCOUNTERS = _set_aside("rejected_encounters", ENCOUNTERS)
 REJECTED_PROCEDURES = _set_aside("rejected_procedures", ENCOUNTER_PROCEDURES)
 REJECTED_ENCOUNTER_CHANGES = _set_aside("rejected_encounter_changes", ENCOUNTER_CHANGES)
 
+# Every encounter as it now stands, loadable or not, with the edit that made it so. Only kept once
+# edits are merged batch by batch.
+CURRENT_ENCOUNTERS = TableSpec(
+    "current_encounters",
+    (*ENCOUNTERS.plain_fields, Field("changed_at", "timestamp_ntz"), Field("change_id", "bigint")),
+    key=ENCOUNTERS.key,
+)
+
 # One row per published load. `loaded_through` and `batch_id` tell the next run where to resume.
 LOAD_LOG = TableSpec(
     "load_log",

@@ -17,30 +17,29 @@ from wardstar.operators.timeline import Timeline
 
 # Where a row stands among the rows of one instant.
 _BEFORE_EVENTS, _EVENT, _AFTER_EVENTS = -1, 0, 1
+_ORDER = ("_at", "_place", "_tie")
+_IS_EVENT, _IS_PROBE = f"_place = {_EVENT}", f"_place != {_EVENT}"
 
 
-def _is_event() -> Column:
-    return F.expr(f"_place = {_EVENT}")
-
-
-def _merge(
-    probes: DataFrame, events: DataFrame, by: str, time: str, tie: str, value: Column
-) -> Timeline:
-    """Merge events into probes that already have `_at`, `_place` and `_tie`."""
-    marks = events.where(F.isnotnull(by)).select(
+def _marks(events: DataFrame, by: str, time: str, tie: str, **values: Column) -> DataFrame:
+    """Events in the shape in which they are merged with the probes."""
+    return events.where(F.isnotnull(by)).select(
         by,
         F.col(time).alias("_at"),
         F.lit(_EVENT).alias("_place"),
         F.col(tie).alias("_tie"),
-        value.alias("_value"),
+        *(value.alias(name) for name, value in values.items()),
     )
-    return Timeline.of(stack([probes, marks]), by, ("_at", "_place", "_tie"))
 
 
 def _placed(probes: DataFrame, at: Column, place: int, row_id: str) -> DataFrame:
     return probes.withColumns({"_at": at, "_place": F.lit(place), "_tie": F.col(row_id)})
 
 
+def _on_events(column: str) -> Column:
+    return F.expr(f"CASE WHEN {_IS_EVENT} THEN {column} END")
+
+
 def asof_next(
     probes: DataFrame,
     events: DataFrame,
@@ -58,13 +57,14 @@ def asof_next(
     `value` must not be null; wrap nullable columns in a struct.
     """
     asking = _placed(probes, F.col(after), _AFTER_EVENTS, row_id)
+    marks = _marks(events.where(F.isnotnull(time)), by, time, row_id, _value=value)
     timeline = (
-        _merge(asking, events.where(F.isnotnull(time)), by, time, row_id, value)
-        .following(_first=F.col("_value"), _first_id=F.when(_is_event(), F.col("_tie")))
-        .following(_second=F.when(_is_event(), F.col("_first")))
+        Timeline.of(stack([asking, marks]), by, _ORDER, among=_IS_EVENT, look_ahead=2)
+        .following(_first=F.col("_value"), _first_id=_on_events("_tie"))
+        .following(_second=_on_events("_first"))
     )
     match = F.expr("CASE WHEN _at IS NOT NULL THEN if(_first_id = _tie, _second, _first) END")
-    return timeline.rows.where(~_is_event()).select(*probes.columns, match.alias(name))
+    return timeline.rows.where(_IS_PROBE).select(*probes.columns, match.alias(name))
 
 
 def asof_latest(
@@ -85,8 +85,10 @@ def asof_latest(
     the only kind that a probe with a null time matches. `value` must not be null.
     """
     asking = _placed(probes, F.col(at), _AFTER_EVENTS, row_id)
-    timeline = _merge(asking, events, by, time, tie, value).previous(**{name: F.col("_value")})
-    return timeline.rows.where(~_is_event()).select(*probes.columns, name)
+    marks = _marks(events, by, time, tie, _value=value)
+    timeline = Timeline.of(stack([asking, marks]), by, _ORDER, among=_IS_EVENT, look_back=1)
+    answered = timeline.previous(**{name: F.col("_value")}).rows
+    return answered.where(_IS_PROBE).select(*probes.columns, name)
 
 
 def count_in_ranges(
@@ -106,8 +108,9 @@ def count_in_ranges(
     bounds = F.array(*(bound for pair in ranges.values() for bound in pair))
     asking = probes.select("*", F.posexplode(bounds).alias("_bound", "_at"))
     asking = _placed(asking, F.col("_at"), _AFTER_EVENTS, row_id)
-    timeline = _merge(asking, events.where(F.isnotnull(time)), by, time, row_id, F.lit(1))
-    passed = timeline.total_before(_passed=F.col("_value")).rows.where(~_is_event())
+    marks = _marks(events.where(F.isnotnull(time)), by, time, row_id, _one=F.lit(1))
+    timeline = Timeline.of(stack([asking, marks]), by, _ORDER, among=_IS_EVENT, summed="_one")
+    passed = timeline.total_before("_passed", "_one").rows.where(_IS_PROBE)
 
     def passed_at(bound: int) -> str:
         return f"max(CASE WHEN _bound = {bound} AND _at IS NOT NULL THEN _passed END)"
@@ -133,11 +136,13 @@ def starts_within(
                  'closed', {end}, {_AFTER_EVENTS}) AS (_point, _at, _place)
     """
     asking = spans.selectExpr("*", f"{row_id} AS _tie", points)
+    marks = _marks(events.where(F.isnotnull(start)), by, start, row_id, _one=F.lit(1))
+    merged = stack([asking, marks])
     timeline = (
-        _merge(asking, events.where(F.isnotnull(start)), by, start, row_id, F.col(start))
-        .following(_first=F.col("_value"))
-        .following(_second=F.when(_is_event(), F.col("_first")))
-        .total_before(_passed=_is_event().cast("int"))
+        Timeline.of(merged, by, _ORDER, among=_IS_EVENT, look_ahead=2, summed="_one")
+        .following(_first=_on_events("_at"))
+        .following(_second=_on_events("_first"))
+        .total_before("_passed", "_one")
     )
 
     def at_point(point: str, column: str) -> Column:
@@ -146,7 +151,7 @@ def starts_within(
     opens, closes, closed = (at_point(point, "_passed") for point in ("opens", "closes", "closed"))
     # The first event of a span starts when the span does, so the second is the earliest other.
     return (
-        timeline.rows.where(~_is_event())
+        timeline.rows.where(_IS_PROBE)
         .groupBy(*spans.columns)
         .agg(
             (closes - opens - 1).alias("starts_inside"),

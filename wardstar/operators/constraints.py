@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.text import names_where
 from wardstar.model.spec import Field, Tables, TableSpec
-from wardstar.operators.joins import broadcast_if_small, join_on, stack
+from wardstar.operators.joins import is_small, join_on, stack
 
 
 class ConstraintViolation(ValueError):
@@ -86,12 +86,20 @@ def _row_and_reference_offences(rows: DataFrame, spec: TableSpec, parents: Table
     for field in spec.fields:
         if parent := field.references:
             listed = parents[parent.name].selectExpr(f"{parent.id_column} AS {field.name}")
-            pointing = rows.where(F.isnotnull(field.name))
-            orphans = pointing.join(broadcast_if_small(listed), field.name, "left_anti")
+            orphans = _unlisted(rows.where(F.isnotnull(field.name)), listed, field.name)
             found.append(orphans.withColumn("rule_name", F.lit(f"{field.name}_listed")))
     return stack(found)
 
 
+def _unlisted(rows: DataFrame, listed: DataFrame, on: str) -> DataFrame:
+    """An anti join that shuffles only if both sides are large."""
+    if is_small(listed):
+        listed = F.broadcast(listed)
+    elif is_small(rows):
+        listed = listed.join(F.broadcast(rows.select(on)), on, "left_semi")
+    return rows.join(listed, on, "left_anti")
+
+
 def _repeated_values(
     rows: DataFrame, spec: TableSpec
 ) -> Iterator[tuple[str, Sequence[str], DataFrame]]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.timeline import Timeline
+from wardstar.sources.scratch import stage
 
 
 def versions(states: DataFrame, *, by: str, time: str, attributes: Sequence[str]) -> DataFrame:
@@ -17,14 +18,15 @@ def versions(states: DataFrame, *, by: str, time: str, attributes: Sequence[str]
     from 1, `valid_from`, the exclusive `valid_to`, and `is_current`.
     """
     state = F.struct(*attributes)
-    opens = ~F.equal_null(state, "_before")
-    timeline = (
-        Timeline.of(states, by, [time])
-        .previous(_before=state)
-        .total_before(_earlier=opens.cast("int"))
-        .following(valid_to=F.when(opens, F.col(time)))
-    )
-    return timeline.rows.where(opens).selectExpr(
+    compared = Timeline.of(states, by, [time], look_back=1).previous(_before=state)
+    openers = compared.rows.where(~F.equal_null(state, "_before"))
+    openers = openers.selectExpr(by, time, *attributes, "1 AS _one")
+    if compared.is_sliced:
+        timeline = Timeline.of(stage(openers), by, [time], look_ahead=1, summed="_one")
+    else:
+        timeline = Timeline(openers, by, [time])
+    numbered = timeline.total_before("_earlier", "_one").following(valid_to=F.col(time))
+    return numbered.rows.selectExpr(
         by,
         "int(_earlier + 1) AS version_number",
         *attributes,

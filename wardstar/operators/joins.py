@@ -15,6 +15,15 @@ BROADCAST_BYTES = 8 * 2**20
 BROADCAST_FILES = 64
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether `table` is read from files, and those measure at most `BROADCAST_BYTES` together."""
+    files = table.inputFiles()
+    if not 0 < len(files) <= BROADCAST_FILES:
+        return False
+    spark = table.sparkSession
+    return sum(Location(spark, unquote(file)).size() for file in files) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if the files behind it are measured to be small.
 
@@ -22,11 +31,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     measure helps for tables derived from several small ones, whose size Spark overestimates.
     `table` must not have more rows than the files that it is read from.
     """
-    files = table.inputFiles()
-    if not 0 < len(files) <= BROADCAST_FILES:
-        return table
-    size = sum(Location(table.sparkSession, unquote(file)).size() for file in files)
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def look_up(

@@ -62,8 +62,9 @@ def expand_with_ids(
 
     Ids follow the unique column `order`. `position_name` counts from 1 within a parent.
     """
-    everything = Timeline.of(parents.withColumn("_all", F.isnull(order)), "_all", [order])
-    offsets = everything.total_before(_offset=F.col(count)).rows
+    as_one_key = parents.withColumn("_all", F.isnull(order))
+    timeline = Timeline.of(as_one_key, "_all", [order], summed=count)
+    offsets = timeline.total_before("_offset", count).rows
     # `sequence(1, 0)` would count down instead of being empty.
     positions = F.when(F.col(count) > 0, F.sequence(F.lit(1), F.col(count)))
     copies = offsets.withColumn(position_name, F.explode(positions))

@@ -1,12 +1,9 @@
-"""Work out which rows of a batch a stored table needs.
-
-Each function returns only the rows to write, so that the cost of storing a change follows the
-size of the change. `stored` is None for a table that does not exist yet.
-"""
+"""Reduce a batch to one row per key, and work out which of its rows a stored table needs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,62 +35,75 @@ def _pick_per_key(
     return picked.select(*(name if name in key else f"_picked.{name}" for name in rows.columns))
 
 
-def matching_rows(stored: DataFrame, batch: DataFrame | None, spec: TableSpec) -> DataFrame:
-    """The stored rows whose key is in `batch`; all of them without a batch.
+def matching_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored rows whose key is in the staged `batch`.
 
     Spark cannot broadcast the kept side of an outer or anti join, so joining a small batch
     straight to a large table would shuffle the table. Narrowing it first only scans it.
     """
-    if batch is None:
-        return stored
     keys = batch.select(*spec.key)
     return join_on(stored, keys, spec.key, "left_semi", null_safe=spec.nullable_key)
 
 
-def upserted_rows(
-    stored: DataFrame | None, incoming: DataFrame, spec: TableSpec, batch: DataFrame | None = None
+def newer_rows(
+    latest: DataFrame, stored: DataFrame, spec: TableSpec, order: Sequence[str]
 ) -> DataFrame:
-    """Incoming rows that are new or differ from the stored row, with stable surrogate keys.
+    """The staged rows that come later in `order` than the stored row of their key, if it has one."""
+    position = F.struct(*order)
+    applied = matching_rows(stored, latest, spec).select(*spec.key, position.alias("_applied"))
+    compared = latest.join(applied, list(spec.key), "left")
+    return compared.where(F.isnull("_applied") | (position > F.col("_applied"))).drop("_applied")
 
-    Null overwrites a value, and a key given twice fails the job. `batch`, if given, is a stored or
-    staged table that has every incoming key.
-    """
-    if stored is None:
-        return _with_keys(incoming, None, spec)
-    kept = [spec.surrogate] if spec.surrogate else []
-    content = F.struct(*(name for name in incoming.columns if name not in (*spec.key, *kept)))
-    prior = matching_rows(stored, batch, spec).select(*spec.key, *kept, content.alias("_stored"))
-    offered = refuse_repeats(incoming.drop(*kept), spec.key)
-    compared = join_on(offered, prior, spec.key, "left", null_safe=spec.nullable_key)
-    changed = compared.where(~F.equal_null(content, "_stored")).drop("_stored")
-    return _with_keys(changed, stored, spec) if spec.surrogate else changed
-
-
-def missing_rows(
-    stored: DataFrame | None, incoming: DataFrame, spec: TableSpec, batch: DataFrame | None = None
-) -> DataFrame:
-    """Incoming rows whose key is not stored yet, with new surrogate keys. Stored rows win.
 
-    `incoming` must be unique by key; `first_per_key` collapses a batch that is not.
+@dataclass(frozen=True)
+class Offer:
+    """Rows offered to a table, which is None if it does not exist yet.
+
+    Each way of merging them returns only the rows to write, so that the cost of storing a change
+    follows the size of the change. `is_batch` says that `incoming` is staged and small.
     """
-    if stored is not None:
-        present = matching_rows(stored, batch, spec).select(*spec.key)
-        incoming = join_on(incoming, present, spec.key, "left_anti", null_safe=spec.nullable_key)
-    return _with_keys(incoming, stored, spec) if spec.surrogate else incoming
-
-
-def accumulated_rows(stored: DataFrame | None, increments: DataFrame, spec: TableSpec) -> DataFrame:
-    """The new totals of the keys in `increments`, whose other columns are additive measures."""
-    if stored is None:
-        return increments
-    measures = [name for name in increments.columns if name not in spec.key]
-    prior = matching_rows(stored, increments, spec).select(*increments.columns)
-    totals = (F.sum(name).alias(name) for name in measures)
-    return stack([prior, increments]).groupBy(*spec.key).agg(*totals)
-
-
-def _with_keys(rows: DataFrame, stored: DataFrame | None, spec: TableSpec) -> DataFrame:
-    if spec.surrogate is None:
-        return refuse_repeats(rows, spec.key)
-    above = highest_key(stored, spec.surrogate)
-    return assign_surrogate_keys(rows, spec.key, spec.surrogate, above)
+
+    spec: TableSpec
+    stored: DataFrame | None
+    incoming: DataFrame
+    is_batch: bool = False
+
+    def upserted(self) -> DataFrame:
+        """Rows that are new or differ from the stored row, whose surrogate key they keep.
+
+        Null overwrites a value, and a key given twice fails the job.
+        """
+        key, kept = self.spec.key, [self.spec.surrogate] if self.spec.surrogate else []
+        if self.stored is None:
+            return self._with_keys(self.incoming if kept else refuse_repeats(self.incoming, key))
+        content = F.struct(*(name for name in self.incoming.columns if name not in (*key, *kept)))
+        prior = self._counterparts().select(*key, *kept, content.alias("_stored"))
+        compared = self._join(refuse_repeats(self.incoming.drop(*kept), key), prior, "left")
+        return self._with_keys(compared.where(~F.equal_null(content, "_stored")).drop("_stored"))
+
+    def missing(self) -> DataFrame:
+        """Rows whose key is not stored yet. `first_per_key` collapses a batch with repeated keys."""
+        if self.stored is None:
+            return self._with_keys(self.incoming)
+        present = self._counterparts().select(*self.spec.key)
+        return self._with_keys(self._join(self.incoming, present, "left_anti"))
+
+    def accumulated(self) -> DataFrame:
+        """The new totals of the offered keys, where all other columns are additive measures."""
+        if self.stored is None:
+            return self.incoming
+        measures = (name for name in self.incoming.columns if name not in self.spec.key)
+        both = stack([self._counterparts(), self.incoming])
+        return both.groupBy(*self.spec.key).agg(*(F.sum(name).alias(name) for name in measures))
+
+    def _counterparts(self) -> DataFrame:
+        return matching_rows(self.stored, self.incoming, self.spec) if self.is_batch else self.stored
+
+    def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        return join_on(left, right, self.spec.key, how, null_safe=self.spec.nullable_key)
+
+    def _with_keys(self, rows: DataFrame) -> DataFrame:
+        if (surrogate := self.spec.surrogate) is None:
+            return rows
+        above = highest_key(self.stored, surrogate)
+        return assign_surrogate_keys(rows, self.spec.key, surrogate, above)

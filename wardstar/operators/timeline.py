@@ -1,9 +1,11 @@
 """Ordered passes over each key's rows that stay parallel when one key holds most of them.
 
 A window sends all rows of a key to one task. A `Timeline` cuts every oversized key into
-consecutive slices, runs the window within each slice, and passes one value per slice on to its
-neighbours. A sample only decides where the cuts fall: every row is processed, and the result is
-that of the plain window wherever they fall. Without oversized keys it is the plain window.
+consecutive slices and runs the window within each. A slice borrows the few rows next to it, and
+one row with the total of everything before it, so the result is that of the plain window.
+
+A sample only decides where the cuts fall; every row is processed wherever they do. Without
+oversized keys, a `Timeline` is the plain window: one shuffle and one sort.
 """
 
 from __future__ import annotations
@@ -14,27 +16,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardstar.operators.joins import join_on
+from wardstar.operators.joins import join_on, stack
 from wardstar.operators.skew import estimate_key_sizes, sampling_rate
 
 MIN_SLICE_ROWS_SETTING = "spark.wardstar.minSliceRows"
 MIN_SLICE_ROWS = 10_000
-SLICES_PER_PARTITION = 4
-# Bounds the cuts and the values carried between slices, both of which are broadcast.
+SLICES_PER_PARTITION = 16
+# Bounds the table of cuts, which is broadcast.
 MAX_SLICES = 100_000
 
-_SLICE, _IS_CUT = "_slice", "_is_cut"
-
-
-@dataclass(frozen=True)
-class _Fold:
-    """How to reduce the rows passed so far: in a window, per slice, and across the two."""
-
-    running: Callable[[Column], Column]
-    per_slice: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-    descending: bool = False
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -43,116 +33,149 @@ class Timeline:
     _rows: DataFrame
     by: str
     order: Sequence[str]
-    is_sliced: bool
+    is_sliced: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, by: str, order: Sequence[str]) -> Timeline:
-        """Look for oversized keys now. `rows` is read more than once, so stage it if it is costly.
-
-        Rows with equal `order` share a slice; end the order with an id so that ties can be cut.
+    def of(
+        cls,
+        rows: DataFrame,
+        by: str,
+        order: Sequence[str],
+        *,
+        among: str = "true",
+        look_back: int = 0,
+        look_ahead: int = 0,
+        summed: str | None = None,
+    ) -> Timeline:
+        """Cut any oversized keys. `rows` is read more than once, so stage it if it is costly.
+
+        The keywords say what the later steps need from beyond a row's slice: how many of the rows
+        that satisfy `among` they look back or ahead, and which column they total. Rows with equal
+        `order` share a slice; end the order with an id so that ties can be cut.
         """
-        cuts = _find_cuts(rows, by, order)
+        cuts = _Cuts.find(rows, by, order)
         if cuts is None:
-            return cls(rows, by, order, is_sliced=False)
-        return cls(_assign_slices(rows, by, order, *cuts), by, order, is_sliced=True)
+            return cls(rows, by, order)
+        lenders = cuts.assign_slices(rows.where(among), "inner")
+        borrowed = [
+            _neighbours(lenders, by, order, count, ahead=ahead).drop(*([summed] if summed else []))
+            for count, ahead in ((look_back, False), (look_ahead, True))
+            if count
+        ]
+        if summed:
+            borrowed.append(_earlier_totals(lenders, by, summed))
+        marked = (part.withColumn("_borrowed", F.lit(True)) for part in borrowed)
+        sliced = stack([cuts.assign_slices(rows, "left"), *marked]).drop("_last_slice")
+        return cls(sliced, by, order, is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE, _IS_CUT)
+        if not self.is_sliced:
+            return self._rows
+        return self._rows.where("_borrowed IS NULL").drop("_borrowed", "_slice")
 
     def previous(self, **values: Column) -> Timeline:
         """Add, for each value, its nearest non-null occurrence before the row."""
-        return self._fold(self._nearest(F.max_by, descending=False), values)
+        return self._running(_latest, values, descending=False)
 
     def following(self, **values: Column) -> Timeline:
         """Add, for each value, its nearest non-null occurrence after the row."""
-        return self._fold(self._nearest(F.min_by, descending=True), values)
-
-    def total_before(self, **values: Column) -> Timeline:
-        """Add, for each value, its sum over the rows before the row; 0 if there are none."""
-        fold = _Fold(F.sum, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
-        return self._fold(fold, values)
-
-    def _nearest(self, pick: Callable[[Column, Column], Column], *, descending: bool) -> _Fold:
-        position = F.struct(*self.order)
-        return _Fold(
-            running=lambda value: F.last(value, ignorenulls=True),
-            per_slice=lambda value: pick(value, F.when(F.isnotnull(value), position)),
-            combine=F.coalesce,
-            descending=descending,
-        )
+        return self._running(_latest, values, descending=True)
+
+    def total_before(self, name: str, summed: str) -> Timeline:
+        """Add `name`: the sum of the column `summed` over the rows before the row, or 0."""
+        timeline = self._running(F.sum, {name: F.col(summed)}, descending=False)
+        return replace(timeline, _rows=timeline._rows.fillna({name: 0}))
+
+    def _running(
+        self, fold: Callable[[Column], Column], values: Mapping[str, Column], *, descending: bool
+    ) -> Timeline:
+        # A frame that grows is linear in the group; one that ends at the last row is quadratic.
+        # Looking ahead is therefore done by sorting backwards.
+        group = [self.by, "_slice"] if self.is_sliced else [self.by]
+        passed = _window(group, self.order, descending).rowsBetween(Window.unboundedPreceding, -1)
+        folded = {name: fold(value).over(passed) for name, value in values.items()}
+        return replace(self, _rows=self._rows.withColumns(folded))
+
+
+def _latest(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
 
-    def _fold(self, fold: _Fold, values: Mapping[str, Column]) -> Timeline:
-        rows, group = self._rows, [self.by]
-        carried = dict.fromkeys(values, F.lit(None))
-        if self.is_sliced:
-            group += [_IS_CUT, _SLICE]
-            carry = F.broadcast(self._carry_into_slices(fold, values))
-            rows = join_on(rows, carry, [self.by, _SLICE], "left", null_safe=True)
-            carried = {name: F.col(name) for name in values}
-        passed = _rows_passed(group, self.order, fold.descending)
-        results = {
-            name: fold.combine(fold.running(value).over(passed), carried[name])
-            for name, value in values.items()
-        }
-        return replace(self, _rows=rows.withColumns(results))
-
-    def _carry_into_slices(self, fold: _Fold, values: Mapping[str, Column]) -> DataFrame:
-        """One row per slice of a cut key, with each value reduced over the slices passed."""
-        per_slice = (
-            self._rows.where(_IS_CUT)
-            .groupBy(self.by, _SLICE)
-            .agg(*(fold.per_slice(value).alias(name) for name, value in values.items()))
-        )
-        passed = _rows_passed([self.by], [_SLICE], fold.descending)
-        return per_slice.withColumns(
-            {name: fold.running(F.col(name)).over(passed) for name in values}
-        )
 
+def _window(group: Sequence[str], order: Sequence[str], descending: bool = False) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*map(F.desc if descending else F.asc, order))
 
-def _rows_passed(group: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
-    # A frame that grows is linear in the group; one that ends at the last row is quadratic.
-    # Looking ahead is therefore done by sorting backwards.
-    direction = F.desc if descending else F.asc
-    window = Window.partitionBy(*group).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _find_cuts(rows: DataFrame, by: str, order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """Sorted cut positions of each key with more than two slices of rows, and the most cuts."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    sizes = estimate_key_sizes(rows, by, resolution=least)
-    slice_rows = max(least, sizes.total // min(partitions * SLICES_PER_PARTITION, MAX_SLICES))
-    if sizes.largest <= 2 * slice_rows:
-        return None
-    rate = sampling_rate(slice_rows)
-    key_rows = Window.partitionBy(by)
-    cuts = (
-        rows.select(by, F.struct(*order).alias("_position"))
-        .sample(rate, seed=0)
-        .withColumn("_rank", F.row_number().over(key_rows.orderBy("_position")))
-        .where(f"_rank % {round(slice_rows * rate)} = 0")
-        .groupBy(by)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        .where("size(_cuts) >= 2")
-    )
-    # Fetching the cuts fixes them, so that every later read and retry slices rows alike.
-    found = cuts.toArrow()
-    if not found.num_rows:
-        return None
-    return spark.createDataFrame(found, cuts.schema), max(map(len, found["_cuts"]))
-
-
-def _assign_slices(
-    rows: DataFrame, by: str, order: Sequence[str], cuts: DataFrame, most_cuts: int
+
+def _copied_to_slices(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each row once for every slice from `first` through `last`."""
+    slices = F.when(first <= last, F.sequence(first, last))
+    return rows.withColumn("_slice", slices).withColumn("_slice", F.explode("_slice"))
+
+
+def _neighbours(
+    lenders: DataFrame, by: str, order: Sequence[str], count: int, *, ahead: bool
 ) -> DataFrame:
-    """Number each row's slice by the cuts at or before it, found by binary search."""
-    rows = join_on(rows, F.broadcast(cuts), [by], "left", null_safe=True)
-    rows = rows.withColumns({_IS_CUT: F.isnotnull("_cuts"), _SLICE: F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(_SLICE) + 2**bit
-        reached = F.try_element_at("_cuts", further) <= F.struct(*order)
-        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return rows.drop("_cuts")
+    """For every slice, the `count` nearest rows that lie in later slices, or in earlier ones."""
+    nearness = F.row_number().over(_window([by, "_slice"], order, descending=not ahead))
+    edges = lenders.withColumn("_nearness", nearness).where(f"_nearness <= {count}").drop("_nearness")
+    # A row is wanted as far as the slice where `count` nearer rows take its place.
+    reach = F.lag("_slice", count).over(_window([by], order, descending=not ahead))
+    if ahead:
+        return _copied_to_slices(edges, F.zeroifnull(reach), F.col("_slice") - 1)
+    return _copied_to_slices(edges, F.col("_slice") + 1, F.coalesce(reach, "_last_slice"))
+
+
+def _earlier_totals(lenders: DataFrame, by: str, summed: str) -> DataFrame:
+    """For every slice, one row with the total of all earlier slices. Its null order sorts first."""
+    per_slice = lenders.groupBy(by, "_slice", "_last_slice").agg(F.sum(summed).alias(summed))
+    in_order = _window([by], ["_slice"])
+    running = per_slice.withColumn(summed, F.sum(summed).over(in_order))
+    reach = F.coalesce(F.lead("_slice").over(in_order), "_last_slice")
+    return _copied_to_slices(running, F.col("_slice") + 1, reach)
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """For each oversized key, the sorted positions at which a new slice begins."""
+
+    table: DataFrame
+    by: str
+    order: Sequence[str]
+    most: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, by: str, order: Sequence[str]) -> _Cuts | None:
+        """None unless some key has two full slices and would fill half a shuffle partition."""
+        spark = rows.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+        sizes = estimate_key_sizes(rows, by, resolution=least)
+        if sizes.largest <= max(2 * least, sizes.total / partitions / 2):
+            return None
+        slice_rows = max(least, sizes.total // min(partitions * SLICES_PER_PARTITION, MAX_SLICES))
+        rate = sampling_rate(slice_rows)
+        cuts = (
+            rows.select(by, *order)
+            .sample(rate, seed=0)
+            .withColumn("_rank", F.row_number().over(_window([by], order)))
+            .where(f"_rank % {round(slice_rows * rate)} = 0")
+            .groupBy(by)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        )
+        # Fetching the cuts fixes them, so that every later read and retry slices rows alike.
+        found = cuts.toArrow()
+        if not found.num_rows:
+            return None
+        most = max(map(len, found["_cuts"]))
+        return cls(spark.createDataFrame(found, cuts.schema), by, order, most)
+
+    def assign_slices(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add `_slice`, the number of cuts at or before the row, found by binary search."""
+        rows = join_on(rows, F.broadcast(self.table), [self.by], how, null_safe=True)
+        position = f"CASE WHEN _cuts IS NOT NULL THEN struct({', '.join(self.order)}) END"
+        rows = rows.selectExpr("*", f"{position} _position", "0 _slice", "size(_cuts) _last_slice")
+        for bit in reversed(range(self.most.bit_length())):
+            further = f"_slice + {2**bit}"
+            reached = f"try_element_at(_cuts, {further}) <= _position"
+            rows = rows.withColumn("_slice", F.expr(f"if({reached}, {further}, _slice)"))
+        return rows.drop("_cuts", "_position")

@@ -16,7 +16,7 @@ from wardstar.operators.cooccurrence import frequent_mixed_sets
 from wardstar.operators.joins import broadcast_if_small, stack
 from wardstar.operators.ranking import top_k_ties
 from wardstar.reports.common import TOP_PAIRS
-from wardstar.reports.source_reports import code_pairs
+from wardstar.reports.source_reports import code_pairs, recorded_codes
 from wardstar.sources.extracts import Extracts
 from wardstar.warehouse.star import Star, admit_month
 from wardstar.warehouse.view import StarView
@@ -24,14 +24,6 @@ from wardstar.warehouse.view import StarView
 COHORT_CODE = "VQ10.0"
 
 
-def recorded_codes(src: Tables) -> tuple[DataFrame, DataFrame]:
-    """The diagnosis ids and the procedure ids recorded for each encounter id, listed or not."""
-    return (
-        src["encounter_diagnoses"].select("encounter_id", "diagnosis_id"),
-        src["encounter_procedures"].select("encounter_id", "procedure_id"),
-    )
-
-
 def cohort_by_quarter(star: Star, code: str) -> DataFrame:
     """Visits that carry a diagnosis code, each counted once, by quarter and specialty."""
     wanted = star[DIM_DIAGNOSIS.name].where(F.col("icd10_code") == code).select("diagnosis_key")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.numbers import percent
+from wardstar.operators.joins import broadcast_if_small
 from wardstar.operators.ranking import top_k
 
 TOP_PAIRS = 20
@@ -15,6 +18,15 @@ PAIR_LABELS = (*DIAGNOSIS_LABELS, *PROCEDURE_LABELS)
 VOLUME_GROUP = ("month", "specialty_name", "encounter_type")
 
 
+def merge_equal_labels(
+    rows: DataFrame, book: DataFrame, code_id: str, labels: Sequence[str]
+) -> DataFrame:
+    """Keep listed ids, recoded to the lowest id with the same labels, so no text is shuffled."""
+    lowest = F.min(code_id).over(Window.partitionBy(*labels)).alias("lowest")
+    recoded = rows.join(broadcast_if_small(book.select(code_id, lowest)), code_id)
+    return recoded.drop(code_id).withColumnRenamed("lowest", code_id)
+
+
 def top_pairs(pairs: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     """The most common code pairs. Counts often tie at the cut, so the labels settle the order."""
     tiebreak = ("icd10_code", "cpt_code", "icd10_description", "cpt_description")

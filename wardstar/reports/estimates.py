@@ -10,7 +10,7 @@ from wardstar.model.rules import UNKNOWN
 from wardstar.model.spec import Tables
 from wardstar.model.star_tables import DIM_ENCOUNTER_TYPE, DIM_SPECIALTY
 from wardstar.operators.cooccurrence import distinct_pairs, heavy_hitters
-from wardstar.reports.codes import recorded_codes
+from wardstar.reports.source_reports import recorded_codes
 from wardstar.sources.extracts import Extracts
 from wardstar.sources.store import TableStore
 from wardstar.warehouse.star import Star

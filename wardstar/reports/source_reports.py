@@ -5,9 +5,7 @@ A visit counts under the specialty of its provider, and drops out if either is n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import period_start
@@ -23,6 +21,7 @@ from wardstar.reports.common import (
     PROCEDURE_LABELS,
     TOP_PAIRS,
     in_volume_order,
+    merge_equal_labels,
     readmission_measures,
     top_pairs,
 )
@@ -51,20 +50,23 @@ def volume_by_month(src: Tables) -> DataFrame:
     )
 
 
-def _by_label(rows: DataFrame, book: DataFrame, code_id: str, labels: Sequence[str]) -> DataFrame:
-    """Recode listed ids to the lowest id with the same labels, so that no text is shuffled."""
-    lowest = F.min(code_id).over(Window.partitionBy(*labels))
-    recoded = rows.join(broadcast_if_small(book.select(code_id, lowest.alias("lowest"))), code_id)
-    return recoded.selectExpr("encounter_id", f"lowest AS {code_id}")
+def recorded_codes(src: Tables) -> tuple[DataFrame, DataFrame]:
+    """The diagnosis ids and the procedure ids recorded for each encounter id, listed or not."""
+    return (
+        src["encounter_diagnoses"].select("encounter_id", "diagnosis_id"),
+        src["encounter_procedures"].select("encounter_id", "procedure_id"),
+    )
 
 
 def code_pairs(src: Tables) -> DataFrame:
     """The number of visits with each diagnosis and procedure. Ids with equal labels merge."""
     diagnosis_book, procedure_book = src["diagnosis_codes"], src["procedure_codes"]
+    diagnoses, procedures = recorded_codes(src)
     pairs = distinct_pairs(
-        _by_label(src["encounter_diagnoses"], diagnosis_book, "diagnosis_id", DIAGNOSIS_LABELS),
-        _by_label(src["encounter_procedures"], procedure_book, "procedure_id", PROCEDURE_LABELS),
+        merge_equal_labels(diagnoses, diagnosis_book, "diagnosis_id", DIAGNOSIS_LABELS),
+        merge_equal_labels(procedures, procedure_book, "procedure_id", PROCEDURE_LABELS),
         by="encounter_id",
+        sized_like=(diagnoses, procedures),
     )
     return (
         pairs.groupBy("diagnosis_id", "procedure_id")

@@ -29,10 +29,11 @@ class Location:
         """Bytes in the file, or in all files under the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def last_match(self, pattern: str) -> Location | None:
-        """The child that sorts last among those matching a glob."""
-        matches = self._fs.globStatus((self / pattern)._path)
-        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+    def last_names(self, pattern: str, count: int | None = None) -> list[str]:
+        """The names of the children that match a glob, sorted; only the last `count` if given."""
+        matches = self._fs.globStatus((self / pattern)._path) or []
+        first = 0 if count is None else max(len(matches) - count, 0)
+        return [matches[i].getPath().getName() for i in range(first, len(matches))]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -206,15 +206,23 @@ class TableStore:
 
     def latest(self) -> Snapshot:
         """The newest published version; version 0, without tables, if there is none."""
-        newest = (self.location / "versions").last_match("*.json")
-        if newest is None:
-            return Snapshot(self.location, 0, {}, {})
-        manifest = json.loads(newest.read_text())
-        tables = {
-            name: StoredTable(**{**table, "layers": [Layer(**layer) for layer in table["layers"]]})
-            for name, table in manifest["tables"].items()
-        }
-        return Snapshot(self.location, manifest["version"], tables, manifest["properties"])
+        newest = self.history(1)
+        return newest[0] if newest else Snapshot(self.location, 0, {}, {})
+
+    def history(self, count: int | None = None) -> list[Snapshot]:
+        """All published versions, or the last `count`, oldest first."""
+        versions = self.location / "versions"
+        return [self._open(versions / name) for name in versions.last_names("*.json", count)]
+
+    def superseded_folders(self, keep_versions: int) -> list[str]:
+        """The folders that only versions before the last `keep_versions` use.
+
+        The store never removes published data; these are what a retention job may delete.
+        """
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        used = [{folder for name in v for folder in v.folders(name)} for v in self.history()]
+        return sorted(set().union(*used[:-keep_versions]).difference(*used[-keep_versions:]))
 
     def draft(self) -> Draft:
         return Draft(self.latest())
@@ -224,3 +232,11 @@ class TableStore:
         with self.draft() as draft:
             draft.replace(name, rows)
             return draft.publish()[name]
+
+    def _open(self, file: Location) -> Snapshot:
+        manifest = json.loads(file.read_text())
+        tables = {
+            name: StoredTable(**{**table, "layers": [Layer(**layer) for layer in table["layers"]]})
+            for name, table in manifest["tables"].items()
+        }
+        return Snapshot(self.location, manifest["version"], tables, manifest["properties"])

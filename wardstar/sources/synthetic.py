@@ -22,7 +22,7 @@ from wardstar.model.spec import Tables, TableSpec
 from wardstar.operators.constraints import conform
 from wardstar.operators.joins import stack
 from wardstar.operators.keys import expand_with_ids
-from wardstar.operators.merge import missing_rows
+from wardstar.operators.merge import Offer
 from wardstar.session import run_together
 from wardstar.sources.extracts import Extracts
 from wardstar.sources.store import Draft, Snapshot, TableStore
@@ -241,9 +241,8 @@ def _refuse_volume_rows(existing: Tables) -> None:
 
 
 def _add(draft: Draft, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    return draft.append(
-        spec.name, missing_rows(draft.get(spec.name), conform(rows, spec.fields), spec)
-    )
+    offer = Offer(spec, draft.get(spec.name), conform(rows, spec.fields))
+    return draft.append(spec.name, offer.missing())
 
 
 def write_volume_tables(store: TableStore, encounter_count: int, seed: int = DEFAULT_SEED) -> Snapshot:

@@ -58,26 +58,19 @@ def _near(load: Load, new: DataFrame) -> tuple[DataFrame, DataFrame]:
 def raise_alerts(load: Load, visits: DataFrame) -> None:
     """Take in a batch of visits, and store or replace the alert of each stay that it affects."""
     is_first_batch = WATCHED_VISITS.name not in load.star
-    offered = load.stage(
-        visits.where("patient_id IS NOT NULL")
-        .withColumn("discharge_date", F.when(is_index_stay(), F.col("discharge_date")))
-        .select(*WATCHED_VISITS.columns)
-    )
-    new = load.insert_missing(WATCHED_VISITS, offered, batch=offered)
+    index_discharge = F.when(is_index_stay(), F.col("discharge_date"))
+    visits = visits.dropna(subset="patient_id").withColumn("discharge_date", index_discharge)
+    new = load.insert_missing(WATCHED_VISITS, visits, is_batch=True)
     stays, returns = (new, new) if is_first_batch else _near(load, new)
-    alerts = load.stage(
-        with_next_visit(stays.where("discharge_date IS NOT NULL"), returns)
-        .where(load.rules.is_return(F.col("next.encounter_date")))
-        .withColumns(
-            {
-                "return_encounter_id": F.col("next.encounter_id"),
-                "return_date": F.col("next.encounter_date"),
-                "days_to_return": days_to_next_visit(),
-            }
-        )
-        .select(*READMISSION_ALERTS.columns)
+    matched = with_next_visit(stays.where("discharge_date IS NOT NULL"), returns)
+    alerts = matched.where(load.rules.is_return(F.col("next.encounter_date"))).withColumns(
+        {
+            "return_encounter_id": F.col("next.encounter_id"),
+            "return_date": F.col("next.encounter_date"),
+            "days_to_return": days_to_next_visit(),
+        }
     )
-    load.upsert(READMISSION_ALERTS, alerts, batch=alerts)
+    load.upsert(READMISSION_ALERTS, alerts, is_batch=True)
 
 
 def alert_job(warehouse: Warehouse) -> StreamJob:

@@ -60,7 +60,7 @@ def count_visits(load: Load, src: Tables, visits: DataFrame) -> None:
     per_patient = with_specialty_name(visits, src).groupBy(visit_month(), *COUNTED_PATIENTS.key[1:])
     per_patient = load.stage(per_patient.agg(F.count("*").alias("total_encounters")))
     named = per_patient.where("patient_id IS NOT NULL")
-    first_seen = load.insert_missing(COUNTED_PATIENTS, named, batch=named)
+    first_seen = load.insert_missing(COUNTED_PATIENTS, named, is_batch=True)
     gains = stack([per_patient.drop("patient_id"), first_seen]).groupBy(*VOLUME_GROUP)
     load.accumulate(
         MONTHLY_VOLUME,
@@ -92,8 +92,7 @@ def _pairs(with_diagnoses: DataFrame, with_procedures: DataFrame) -> DataFrame:
 def count_pairs(load: Load, codes: DataFrame) -> None:
     """Add to `PAIR_COUNTS` each pair that a batch of `as_code_rows` completes for the first time."""
     counted = load.star.get(COUNTED_CODES.name)
-    offered = load.stage(codes.dropna().distinct())
-    new = load.insert_missing(COUNTED_CODES, offered, batch=offered)
+    new = load.insert_missing(COUNTED_CODES, codes.dropna().distinct(), is_batch=True)
     if counted is None:
         pairs = _pairs(new, new)
     else:

@@ -53,10 +53,9 @@ def procedure_links(procedures: DataFrame, star: Star) -> DataFrame:
 
 def load_diagnosis_bridge(load: Load, diagnoses: DataFrame, *, is_batch: bool = False) -> None:
     """Add the pairs that the bridge lacks. Set `is_batch` if `diagnoses` is small beside it."""
-    links = diagnosis_links(diagnoses, load.star)
     if is_batch:
-        links = load.stage(links)
-    load.insert_missing(BRIDGE_DIAGNOSES, links, batch=links if is_batch else None)
+        diagnoses = load.stage(diagnoses)
+    load.insert_missing(BRIDGE_DIAGNOSES, diagnosis_links(diagnoses, load.star), is_batch=is_batch)
 
 
 def load_procedure_bridge(load: Load, procedures: DataFrame, *, is_batch: bool = False) -> None:
@@ -66,14 +65,13 @@ def load_procedure_bridge(load: Load, procedures: DataFrame, *, is_batch: bool =
     """
     if is_batch:
         procedures = load.stage(procedures)
-    batch = procedures if is_batch else None
     links = procedure_links(procedures, load.star)
     rejected = faulty_rows(procedures, load.rules.procedure_faults())
     run_together(
         load.spark,
         [
-            lambda: load.insert_missing(BRIDGE_PROCEDURES, links, batch),
-            lambda: load.insert_missing(REJECTED_PROCEDURES, rejected, batch),
+            lambda: load.insert_missing(BRIDGE_PROCEDURES, links, is_batch=is_batch),
+            lambda: load.insert_missing(REJECTED_PROCEDURES, rejected),
         ],
     )
 

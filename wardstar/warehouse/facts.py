@@ -15,6 +15,7 @@ from wardstar.functions.dates import completed_years, date_key, elapsed_hours, w
 from wardstar.model.rules import INPATIENT, UNKNOWN_KEY, Rules, is_payable
 from wardstar.model.spec import Tables
 from wardstar.model.star_tables import (
+    CURRENT_ENCOUNTERS,
     DIM_DEPARTMENT,
     DIM_ENCOUNTER_TYPE,
     DIM_PATIENT,
@@ -191,10 +192,10 @@ def load_facts(load: Load, src: Tables) -> None:
     """Upsert a fact for every loadable encounter, and set the others aside with their faults."""
     encounters = src["encounters"]
     rejected = faulty_rows(encounters, load.rules.encounter_faults())
-    run_together(
-        load.spark,
-        [
-            lambda: load.upsert(FACT_ENCOUNTERS, derive_facts(encounters, src, load.star)),
-            lambda: load.replace(REJECTED_ENCOUNTERS, rejected),
-        ],
-    )
+    writes = [
+        lambda: load.upsert(FACT_ENCOUNTERS, derive_facts(encounters, src, load.star)),
+        lambda: load.replace(REJECTED_ENCOUNTERS, rejected),
+    ]
+    if CURRENT_ENCOUNTERS.name in load.star:
+        writes.append(lambda: load.replace(CURRENT_ENCOUNTERS, encounters))
+    run_together(load.spark, writes)

@@ -16,7 +16,7 @@ from wardstar.model.rules import DEFAULT_RULES, Rules
 from wardstar.model.spec import TableSpec
 from wardstar.model.star_tables import LOAD_LOG, LOAD_STAMP
 from wardstar.operators.constraints import ConstraintViolation, conform, count_violations
-from wardstar.operators.merge import accumulated_rows, missing_rows, upserted_rows
+from wardstar.operators.merge import Offer
 from wardstar.session import Submit, background_jobs
 from wardstar.sources.literals import inline_rows
 from wardstar.sources.store import Draft, Snapshot, TableStore
@@ -26,11 +26,11 @@ from wardstar.warehouse.star import Star
 class Load:
     """One change to a warehouse. `star` shows its writes so far; readers see none until `publish`.
 
-    The keys, references and required columns of each write are checked in the background while
-    the load goes on, unless there is no `submit` to run the checks with.
+    Each write returns the rows that it wrote. Their keys, references and required columns are
+    checked in the background, unless there is no `submit` to run the checks with.
 
-    Where a method takes `batch`, that is a staged table with every key of `rows`. It lets a small
-    change be merged without shuffling the stored table.
+    Set `is_batch` where the rows offered are few beside those stored. They are then staged first,
+    so that they can be merged by scanning the stored table instead of shuffling it.
     """
 
     def __init__(self, draft: Draft, job: str, rules: Rules, submit: Submit | None) -> None:
@@ -47,24 +47,20 @@ class Load:
         """Materialize a working result until the load ends."""
         return self._draft.stage(rows)
 
-    def upsert(self, spec: TableSpec, rows: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+    def upsert(self, spec: TableSpec, rows: DataFrame, *, is_batch: bool = False) -> DataFrame:
         """Overwrite by key and add new keys. No row is deleted and no surrogate key moves."""
-        stored = self.star.get(spec.name)
-        return self.rewrite(spec, upserted_rows(stored, _content(spec, rows), spec, batch))
+        return self.rewrite(spec, self._offer(spec, rows, is_batch).upserted())
 
     def insert_missing(
-        self, spec: TableSpec, rows: DataFrame, batch: DataFrame | None = None
+        self, spec: TableSpec, rows: DataFrame, *, is_batch: bool = False
     ) -> DataFrame:
-        """Add the rows whose key is new, leave stored rows as they are, and return those added."""
-        missing = missing_rows(self.star.get(spec.name), _content(spec, rows), spec, batch)
-        return self._checked(spec, self._draft.append(spec.name, self._finish(spec, missing)))
+        """Add the rows whose key is new, and leave stored rows as they are."""
+        missing = self._finish(spec, self._offer(spec, rows, is_batch).missing())
+        return self._checked(spec, self._draft.append(spec.name, missing))
 
     def accumulate(self, spec: TableSpec, increments: DataFrame) -> DataFrame:
-        """Add `increments`, unique by key, to a table of additive measures."""
-        stored = self.star.get(spec.name)
-        if stored is not None:
-            increments = self.stage(increments)
-        return self.rewrite(spec, accumulated_rows(stored, increments, spec))
+        """Add a batch of `increments`, unique by key, to a table of additive measures."""
+        return self.rewrite(spec, self._offer(spec, increments, is_batch=True).accumulated())
 
     def rewrite(self, spec: TableSpec, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Store complete rows in place of those that share their key, or their `by` columns."""
@@ -100,6 +96,15 @@ class Load:
         self.verify()
         return Star(self._draft.publish(), self.rules)
 
+    def _offer(self, spec: TableSpec, rows: DataFrame, is_batch: bool) -> Offer:
+        # The caller decides every column but the load stamp and a surrogate key that it leaves out.
+        automatic = {LOAD_STAMP.name} | ({spec.surrogate} - set(rows.columns))
+        rows = conform(rows, [field for field in spec.fields if field.name not in automatic])
+        stored = self.star.get(spec.name)
+        if is_batch and stored is not None:
+            rows = self.stage(rows)
+        return Offer(spec, stored, rows, is_batch)
+
     def _finish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         rows = conform(rows.withColumn(LOAD_STAMP.name, wall_clock(self.stamp)), spec.fields)
         return rows.sortWithinPartitions(*spec.sort_by) if spec.sort_by else rows
@@ -114,12 +119,6 @@ class Load:
         return Counter({f"{spec.name}.{rule}": offenders for rule, offenders in broken})
 
 
-def _content(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """The columns that a caller decides: all but the load stamp and a surrogate key left out."""
-    automatic = {LOAD_STAMP.name} | ({spec.surrogate} - set(rows.columns))
-    return conform(rows, [field for field in spec.fields if field.name not in automatic])
-
-
 class Warehouse:
     """The warehouse at `location`; by default an empty one in a new scratch folder."""
 
