@@ -14,9 +14,9 @@ from pyspark.sql import SparkSession
 
 from tests.hospitals import awkward_hospital, sample_hospital
 from tests.support import write_extracts
-from wardstar.plans.full_load import run_full_load
-from wardstar.session import build_session
+from wardstar.runtime.session import build_session
 from wardstar.sources.extracts import Extracts
+from wardstar.warehouse.build import run_full_load
 from wardstar.warehouse.load import Warehouse
 
 EXTRACTED_AT = datetime(2026, 1, 1)

@@ -20,7 +20,11 @@ def sample_hospital() -> dict[str, list[tuple]]:
             (12, "Ben", "Reed", "MD", 2, 2),
             (13, "Cy", "Stone", "DO", 3, 3),
         ],
-        "diagnosis_codes": [(31, "A10", "Ailment"), (32, "B20", "Bother"), (33, "C30", "Complaint")],
+        "diagnosis_codes": [
+            (31, "A10", "Ailment"),
+            (32, "B20", "Bother"),
+            (33, "C30", "Complaint"),
+        ],
         "procedure_codes": [(41, "P1", "Probe"), (42, "P2", "Scan"), (43, "P3", "Splint")],
         "patients": [
             (21, "Pat", "One", day("1955-03-15"), "M", "R1"),
@@ -117,14 +121,20 @@ def awkward_hospital(seed: int = 7) -> dict[str, list[tuple]]:
         return rng.sample(edits, len(edits))
 
     def code_book(code):
-        labels = [(code, "a"), (code, "a"), (code, "b"), (code.lower(), None), (None, "c"), ("", "")]
+        labels = [(code, "a"), (code, "a"), (code, "b")]
+        labels += [(code.lower(), None), (None, "c"), ("", "")]
         return [(number, *label) for number, label in enumerate(labels, start=8)]
 
     def code_id():
         return often(pick(-1, 99, *range(8, 14), *range(8, 14)))
 
     return {
-        "specialties": [(1, "Eye", "E"), (2, "Eye", None), (3, None, "N"), (4, "Unknown", "U" * 11)],
+        "specialties": [
+            (1, "Eye", "E"),
+            (2, "Eye", None),
+            (3, None, "N"),
+            (4, "Unknown", "U" * 11),
+        ],
         "departments": [(1, "East", 1, 3), (2, None, None, 0), (3, "East", 2, None), (4, "", 0, 9)],
         "providers": [
             (number, often("Dee"), "Elm", often("MD"), specialty, pick(1, 2, 3, 99, None))

@@ -47,7 +47,12 @@ DAMAGE = [
     ("row_counts", CALENDAR, without("date_key = -1"), {"unknown_members", "unknown_date"}),
     ("unresolved_keys", FACT, setting("provider_key", "NULL"), {"provider_key", "any_fact_key"}),
     ("unresolved_keys", PROCEDURES, setting("procedure_key", "-1"), {"procedure_key"}),
-    ("orphans", FACT, without("encounter_id = 1"), {"encounter_without_fact", "bridge_without_fact"}),
+    (
+        "orphans",
+        FACT,
+        without("encounter_id = 1"),
+        {"encounter_without_fact", "bridge_without_fact"},
+    ),
     (
         "orphans",
         FACT,

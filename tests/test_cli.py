@@ -10,7 +10,8 @@ from wardstar.cli import main
 def test_generate_load_audit_report(spark, tmp_path, capsys):
     sources, warehouse, reports, saved = (str(tmp_path / name) for name in "abcd")
     assert main(["generate", sources, "--encounters", "500"]) == 0
-    assert main(["load", sources, warehouse, "--strict", "--calendar", "2024-01-01", "2026-12-31"]) == 0
+    calendar = ["--calendar", "2024-01-01", "2026-12-31"]
+    assert main(["load", sources, warehouse, "--strict", *calendar]) == 0
     assert main(["audit", sources, warehouse, reports]) == 0
     assert main(["report", warehouse, "monthly_encounters", "--save", saved]) == 0
     assert spark.read.parquet(saved).selectExpr("sum(total_encounters)").first()[0] == 500

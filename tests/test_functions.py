@@ -50,8 +50,8 @@ def test_completed_years(spark, born, seen, years):
 def test_elapsed_time_from_an_hour_that_daylight_saving_skips(spark, length, hours, days):
     start, end = F.col("start"), F.col("end")
     both = F.struct(dates.elapsed_hours(start, end), dates.whole_days(start, end))
-    moment = at("2024-03-10 02:30")
-    result = evaluate(spark, both, "start timestamp_ntz, end timestamp_ntz", moment, moment + length)
+    moment, schema = at("2024-03-10 02:30"), "start timestamp_ntz, end timestamp_ntz"
+    result = evaluate(spark, both, schema, moment, moment + length)
     assert tuple(result) == (Decimal(hours), days)
 
 

@@ -11,11 +11,12 @@ from tests.hospitals import at, day, sample_hospital
 from tests.support import bag, by_first_column, write_extracts
 from wardstar.model.rules import Rules
 from wardstar.model.star_tables import DIM_PROVIDER, FACT_ENCOUNTERS, STAR_TABLES
-from wardstar.plans import full_load
-from wardstar.plans.full_load import create_warehouse, run_full_load
 from wardstar.plans.strict_load import strict_load_gate
-from wardstar.plans.table_loads import facts_by_source_id, load_dim_provider, rejected_rows
+from wardstar.plans.table_loads import load_dim_provider, rejected_rows
 from wardstar.sources.extracts import Extracts
+from wardstar.warehouse import build
+from wardstar.warehouse.build import create_warehouse, run_full_load
+from wardstar.warehouse.drill_back import facts_by_source_id
 from wardstar.warehouse.load import Warehouse
 
 DISCHARGE = at("2024-03-01 12:00")
@@ -54,8 +55,8 @@ def edge_cases(spark, tmp_path_factory):
     tables["encounter_diagnoses"] += [(57, 4, 31, None), (58, 4, 99, 2), (59, 4, -1, 3)]
     tables["encounter_procedures"] += [(65, 3, 41, None), (66, 3, 41, day("2042-01-01"))]
     tables["billing"] += [
-        (80 + n, 4, None, Decimal(allowed), None, status)
-        for n, (status, allowed) in enumerate({"Paid": 100, "Pending": 50, "Denied": 70, None: 30}.items())
+        (allowed, 4, None, Decimal(allowed), None, status)
+        for status, allowed in {"Paid": 100, "Pending": 50, "Denied": 70, None: 30}.items()
     ]
     src = Extracts(spark, write_extracts(tmp_path_factory.mktemp("edges"), tables))
     return run_full_load(Warehouse(spark), src)
@@ -135,7 +136,8 @@ def test_diagnoses_do_not_multiply_money(edge_facts):
 
 def test_repeats_collapse_for_diagnoses_but_not_for_procedures(edge_cases, edge_facts):
     def bridged(name, visit, column):
-        return edge_cases[name].where(f"encounter_sk = {edge_facts[visit].encounter_sk}").select(column)
+        key = edge_facts[visit].encounter_sk
+        return edge_cases[name].where(f"encounter_sk = {key}").select(column)
 
     assert bag(bridged("bridge_encounter_diagnoses", 4, "is_primary")) == bag([(True,)])
     dates = bridged("bridge_encounter_procedures", 3, "procedure_date_key")
@@ -173,7 +175,7 @@ def test_a_load_that_stops_publishes_nothing_and_can_be_restarted(spark, sample,
 
     warehouse = Warehouse(spark)
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(full_load, "load_procedure_bridge", stop)
+        patched.setattr(build, "load_procedure_bridge", stop)
         run_full_load(warehouse, sample.src)
     assert not warehouse.star()
     restarted, uninterrupted = run_full_load(warehouse, sample.src), sample.warehouse.star()
@@ -183,7 +185,8 @@ def test_a_load_that_stops_publishes_nothing_and_can_be_restarted(spark, sample,
 
 def test_the_strict_gate_publishes_clean_sources_and_refuses_faulty_ones(spark, sample, tmp_path):
     location = str(tmp_path / "warehouse")
-    assert all(row.published for row in strict_load_gate(spark, sample.source_dir, location).collect())
+    gate = strict_load_gate(spark, sample.source_dir, location)
+    assert all(row.published for row in gate.collect())
     tables = sample_hospital()
     tables["encounters"] += [(6, 21, 11, "ER", None, None, 1), (7, 21, 11, None, None, None, 1)]
     refusal = by_first_column(strict_load_gate(spark, write_extracts(tmp_path, tables), location))

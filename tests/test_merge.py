@@ -40,7 +40,8 @@ def offer(warehouse, merge, rows):
 def test_upsert_overwrites_inserts_keeps_keys_and_never_deletes(warehouse):
     before = offer(warehouse, Load.upsert, [(5, "a"), (6, "b"), (7, "c"), (8, None)])
     after = offer(warehouse, Load.upsert, [(5, "A"), (6, None), (8, None), (1, "new")])
-    assert {id: row.name for id, row in after.items()} == {1: "new", 5: "A", 6: None, 7: "c", 8: None}
+    names = {id: row.name for id, row in after.items()}
+    assert names == {1: "new", 5: "A", 6: None, 7: "c", 8: None}
     assert all(after[id].sk == row.sk > 0 for id, row in before.items())
     assert after[1].sk > max(row.sk for row in before.values())
     assert {id for id, row in before.items() if after[id].load_ts > row.load_ts} == {5, 6}

@@ -13,7 +13,7 @@ from wardstar.operators import cooccurrence, joins
 from wardstar.operators.chains import follow_links
 from wardstar.operators.compare import checksum, key_profile, occurrences
 from wardstar.operators.ranking import top_k_ties
-from wardstar.sources.scratch import stage
+from wardstar.runtime.scratch import stage
 
 
 def test_checksum_sees_every_difference_but_not_row_order(spark):
@@ -92,7 +92,7 @@ def test_each_pair_comes_once_per_group(spark, monkeypatch, spread):
 
 def test_frequent_mixed_sets(spark):
     def subsets(items):
-        return [part for size in range(len(items)) for part in combinations(sorted(items), size + 1)]
+        return [part for n in range(len(items)) for part in combinations(sorted(items), n + 1)]
 
     frames, sets = _baskets(spark)
     counts = Counter(both for a, b in sets for both in product(subsets(a), subsets(b)))

@@ -38,7 +38,8 @@ SCORED_ROWS = {
                   CASE WHEN revenue = 0 THEN 'score'
                        WHEN encounter_date >= '2025-07-01' THEN 'test' ELSE 'train' END AS split
            FROM facts
-           WHERE revenue > 0 OR NOT EXISTS (FROM billing b WHERE b.encounter_id = facts.encounter_id)""",
+           WHERE revenue > 0
+              OR NOT EXISTS (FROM billing b WHERE b.encounter_id = facts.encounter_id)""",
     ),
 }
 
@@ -55,7 +56,7 @@ def area_under_curve(labels, scores):
         (revenue.claim_denial_model, "is_denied", 0.62, 0.03),
     ],
 )
-def test_risks_rank_and_calibrate_held_out_rows(spark, data_dir, model, label, least_area, most_bias):
+def test_risks_hold_on_held_out_rows(spark, data_dir, model, label, least_area, most_bias):
     test = model(spark, str(data_dir / "sf0.01")).where("split = 'test'").toPandas()
     labels, risks = test[label].astype(bool), test[SCORED_ROWS[model][0]]
     assert area_under_curve(labels, risks) >= least_area
@@ -111,7 +112,8 @@ def test_adjustment_excuses_old_patients_but_not_poor_care(spark, tmp_path):
     for provider, (born, return_rate, stays) in practices.items():
         for patient in range(provider * 10_000, provider * 10_000 + stays):
             tables["patients"].append((patient, None, None, day(f"{born}-01-01"), None, None))
-            tables["encounters"].append((patient, patient, provider, "Inpatient", discharge, discharge, 1))
+            stay = (patient, patient, provider, "Inpatient", discharge, discharge, 1)
+            tables["encounters"].append(stay)
             if rng.random() < return_rate:
                 back = discharge + timedelta(days=3)
                 tables["encounters"].append((-patient, patient, provider, "ER", back, back, 1))

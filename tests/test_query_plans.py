@@ -15,7 +15,7 @@ from wardstar.operators.timeline import MIN_SLICE_ROWS_SETTING
 from wardstar.plain_sql import plain_sql
 from wardstar.plans.table_loads import load_fact_encounters
 from wardstar.reports import codes, readmissions, revenue, source_reports, star_reports, utilization
-from wardstar.sources.scratch import stage
+from wardstar.runtime.scratch import stage
 from wardstar.warehouse.facts import derive_facts
 from wardstar.warehouse.view import StarView
 
@@ -89,4 +89,5 @@ def test_the_fact_is_the_same_on_the_paths_that_large_data_takes(spark, awkward,
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     with settings(spark, NO_BROADCAST | {MIN_SLICE_ROWS_SETTING: 10}):
         facts = load_fact_encounters(spark, awkward.source_dir)
-    assert_matches_sql(facts, awkward.source_dir, plain_sql("wardstar.plans", "load_fact_encounters"))
+    statement = plain_sql("wardstar.plans", "load_fact_encounters")
+    assert_matches_sql(facts, awkward.source_dir, statement)

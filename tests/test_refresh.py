@@ -15,14 +15,14 @@ from wardstar.model.rules import DEFAULT_RULES
 from wardstar.model.star_tables import FACT_ENCOUNTERS
 from wardstar.operators.joins import stack
 from wardstar.plain_sql import plain_sql
-from wardstar.plans.full_load import run_full_load
+from wardstar.plans.nightly import run_nightly_refresh
 from wardstar.refresh import encounters, patients, returns, screening
 from wardstar.refresh.changes import current_encounters
 from wardstar.refresh.children import append_procedures, post_late_claims
-from wardstar.refresh.nightly import run_nightly_refresh
 from wardstar.refresh.patient_history import PATIENT_HISTORY, record_history
 from wardstar.sources.extracts import Extracts
 from wardstar.sources.store import TableStore
+from wardstar.warehouse.build import run_full_load
 from wardstar.warehouse.load import Warehouse
 
 TONIGHT = at("2026-01-20")
@@ -35,7 +35,7 @@ def warehouse(sample, tmp_path):
 
 @pytest.fixture(scope="module")
 def january(spark, tmp_path_factory):
-    """The sample hospital after the first load: visit 6 is new, 5 is corrected, 4 is billed late."""
+    """The sample hospital a month later: visit 6 is new, 5 is corrected, 4 is billed late."""
     tables, edited = sample_hospital(), at("2026-01-10")
     tables["encounter_changes"] = [
         (1, 6, 22, 12, "ER", at("2026-01-05"), None, 2, edited),
@@ -98,7 +98,7 @@ def test_the_nightly_refresh_leaves_a_full_load_nothing_to_correct(warehouse, ja
     assert rehearse_reload(warehouse, current).changed_tables == ["dim_patient"]
 
 
-def test_edits_after_a_full_load_see_the_visits_of_the_new_extract(spark, warehouse, january, tmp_path):
+def test_edits_after_a_full_load_see_the_new_extract(spark, warehouse, january, tmp_path):
     def merge(src, change_id):
         with warehouse.load("test") as load:
             edit = january["encounter_changes"].where(f"change_id = {change_id}")
@@ -164,7 +164,8 @@ def test_repointing_touches_only_parked_facts(awkward, tmp_path):
     patients.apply_patient_changes(warehouse, awkward.src["patient_changes"])
     changed = changes(before, facts_of(warehouse))
     assert {before[visit].patient_key for visit in changed} == {-1}
-    assert set.union(*changed.values()) == {"patient_key", "age_at_encounter", "age_band", "load_ts"}
+    columns = set.union(*changed.values())
+    assert columns == {"patient_key", "age_at_encounter", "age_band", "load_ts"}
 
 
 def test_history_is_the_same_in_batches_and_keeps_its_keys(spark, awkward):

@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import bag, table
+from wardstar.runtime.scratch import shared_root, stage
 from wardstar.sources import store as store_module
-from wardstar.sources.scratch import shared_root, stage
 from wardstar.sources.store import ConcurrentPublish, TableStore
 
 SCHEMA = "id bigint, value int"

@@ -56,7 +56,8 @@ def test_ids_and_ranges(spark, data_dir, visits):
         shortest, longest, cheapest, dearest = limits[visit.encounter_type]
         assert 2000 <= visit.patient_id < 2000 + math.ceil(count / 10)
         assert at("2024-01-01") <= visit.encounter_date < at("2024-01-01") + timedelta(days=730)
-        assert shortest <= (visit.discharge_date - visit.encounter_date) / timedelta(hours=1) <= longest
+        hours = (visit.discharge_date - visit.encounter_date) / timedelta(hours=1)
+        assert shortest <= hours <= longest
         if (claimed := visit.claim_amount) is not None:
             assert cheapest <= claimed <= dearest
             assert claimed * 55 / 100 - CENT <= visit.allowed_amount <= claimed * 90 / 100 + CENT

@@ -52,7 +52,14 @@ def test_next_event_is_strictly_later_and_never_the_row_itself(spans):
         return min(later)[1] if later else None
 
     found = asof_next(
-        spans, spans, by="who", row_id="id", after="closes", time="opens", value=F.col("id"), name="n"
+        spans,
+        spans,
+        by="who",
+        row_id="id",
+        after="closes",
+        time="opens",
+        value=F.col("id"),
+        name="next",
     )
     assert bag(found) == bag((*s, expected(s[0], s[1], s[3])) for s in SPANS)
 
@@ -135,7 +142,8 @@ def test_a_third_of_all_rows_at_one_key_and_instant_is_spread_over_tasks(spark,
     timeline = Timeline.of(rows, "who", ["time", "id"], summed="one").total_before("passed", "one")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         hot = timeline.rows.withColumn("task", F.spark_partition_id()).where("id % 3 = 0")
-        tasks = hot.groupBy("task").agg(F.count("*"), F.expr("count_if(passed != id / 3)")).collect()
+        miscounted = F.expr("count_if(passed != id / 3)")
+        tasks = hot.groupBy("task").agg(F.count("*"), miscounted).collect()
     assert sum(wrong for _, _, wrong in tasks) == 0
     assert max(size for _, size, _ in tasks) < 80_000 / 2
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.model.spec import Tables, TableSpec
 from wardstar.operators.joins import side_by_side
-from wardstar.plans.full_load import loaded_warehouse
 from wardstar.sources.extracts import Extracts
 from wardstar.sources.store import Draft
+from wardstar.warehouse.build import loaded_warehouse
+from wardstar.warehouse.load import Warehouse
 from wardstar.warehouse.star import Star
 
 logger = logging.getLogger(__name__)
@@ -49,9 +50,16 @@ def record_verdict(draft: Draft, name: str, checks: DataFrame) -> DataFrame:
     return written
 
 
+def warehouse_to_audit(
+    spark: SparkSession, src: Tables, location: str | None, *tables: TableSpec
+) -> Warehouse:
+    """The warehouse at `location` just as it is, or without one a fresh load of `tables`."""
+    return Warehouse(spark, location) if location else loaded_warehouse(spark, src, None, *tables)
+
+
 def star_and_sources(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, *tables: TableSpec
 ) -> tuple[Star, Tables]:
-    """Both sides of an audit. Without a warehouse to audit, a fresh one is loaded."""
+    """Both sides of an audit."""
     src = Extracts(spark, source_dir)
-    return loaded_warehouse(spark, src, warehouse_dir, *tables).star(), src
+    return warehouse_to_audit(spark, src, warehouse_dir, *tables).star(), src

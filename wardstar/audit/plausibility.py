@@ -1,4 +1,4 @@
-"""Source rows that break no constraint, and therefore load, but distort the reports all the same."""
+"""Source rows that break no constraint, and therefore load, but still distort the reports."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from wardstar.audit.checks import AMOUNT
 from wardstar.model.spec import Tables
 from wardstar.operators.constraints import faulty_rows
 from wardstar.operators.joins import look_up, stack
+from wardstar.runtime.scratch import stage
 from wardstar.sources.extracts import Extracts
-from wardstar.sources.scratch import stage
 from wardstar.warehouse.star import Star
 from wardstar.warehouse.view import StarView
 
@@ -95,13 +95,11 @@ def fan_out(star: Star) -> DataFrame:
         star.facts("diagnosis_count", "procedure_count", "total_allowed_amount")
         .agg(F.array(*totals).alias("paths"))
         .selectExpr("inline(paths)", "paths[0] AS truth")
-        .withColumns(
-            {
-                "row_factor": F.try_divide("joined_rows", "truth.joined_rows"),
-                "revenue_factor": F.expr("try_divide(double(summed_allowed), truth.summed_allowed)"),
-            }
+        .selectExpr(
+            "* EXCEPT (truth)",
+            "try_divide(joined_rows, truth.joined_rows) AS row_factor",
+            "try_divide(double(summed_allowed), truth.summed_allowed) AS revenue_factor",
         )
-        .drop("truth")
     )
 
 

@@ -1,7 +1,9 @@
 WITH checks (check_name, actual, expected) AS (
-    SELECT 'diagnosis_rows', count(*), (SELECT count(*) FROM encounter_diagnoses) FROM fact_diagnoses
+    SELECT 'diagnosis_rows', count(*), (SELECT count(*) FROM encounter_diagnoses)
+    FROM fact_diagnoses
     UNION ALL
-    SELECT 'procedure_rows', count(*), (SELECT count(*) FROM encounter_procedures) FROM fact_procedures
+    SELECT 'procedure_rows', count(*), (SELECT count(*) FROM encounter_procedures)
+    FROM fact_procedures
     UNION ALL
     SELECT 'diagnosis_per_encounter', count(*), 0 FROM facts
     WHERE diagnosis_count

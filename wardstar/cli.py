@@ -11,19 +11,20 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from wardstar.audit.suite import run_audit
-from wardstar.plans.full_load import run_full_load, table_sizes
+from wardstar.plans.full_load import table_sizes
+from wardstar.plans.nightly import run_nightly_refresh
 from wardstar.plans.rebuild import rebuild_and_report
 from wardstar.plans.strict_load import run_strict_load
 from wardstar.predict.readmissions import adjusted_rates
 from wardstar.refresh.encounters import LOOKBACK_DAYS
-from wardstar.refresh.nightly import run_nightly_refresh
 from wardstar.reports import estimates, readmissions, revenue, star_reports, utilization
-from wardstar.session import build_session
+from wardstar.runtime.session import build_session
 from wardstar.sources.extracts import Extracts, open_sources
 from wardstar.sources.ingest import ingest_source_tables
 from wardstar.sources.store import TableStore
 from wardstar.sources.synthetic import DEFAULT_SEED, write_volume_tables
 from wardstar.streaming import alerts, summaries, warehouse_feeds
+from wardstar.warehouse.build import run_full_load
 from wardstar.warehouse.load import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]

@@ -62,7 +62,8 @@ facts AS (
            coalesce(patient.patient_id, -1) AS patient_id,
            coalesce(provider.provider_id, -1) AS provider_id,
            coalesce(specialty.specialty_id, -1) AS specialty_id,
-           if(specialty.specialty_id IS NULL, 'Unknown', specialty.specialty_name) AS specialty_name,
+           if(specialty.specialty_id IS NULL, 'Unknown', specialty.specialty_name)
+               AS specialty_name,
            coalesce(unit.department_id, -1) AS department_id,
            coalesce(home.department_id, -1) AS home_department_id,
            patient.date_of_birth,
@@ -122,7 +123,8 @@ pair_report AS (
            if(model = 'source', count(DISTINCT encounter_id), count(*)) AS encounter_count,
            row_number() OVER (
                PARTITION BY model
-               ORDER BY encounter_count DESC, icd10_code, cpt_code, icd10_description, cpt_description
+               ORDER BY encounter_count DESC,
+                        icd10_code, cpt_code, icd10_description, cpt_description
            ) AS place
     FROM (
         SELECT 'source' AS model, encounter_id, diagnosis_id, procedure_id

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wardstar.operators.joins import stack
-from wardstar.sources.scratch import scratch_folder, stage
+from wardstar.runtime.scratch import scratch_folder, stage
 
 
 def follow_links(rows: DataFrame, *, row_id: str, link: str, carry: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.timeline import Timeline
-from wardstar.sources.scratch import stage
+from wardstar.runtime.scratch import stage
 
 
 def versions(states: DataFrame, *, by: str, time: str, attributes: Sequence[str]) -> DataFrame:

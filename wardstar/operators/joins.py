@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.sources.files import Location
+from wardstar.runtime.files import Location
 
 BROADCAST_BYTES = 8 * 2**20
 BROADCAST_FILES = 64

@@ -48,7 +48,7 @@ def matching_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataF
 def newer_rows(
     latest: DataFrame, stored: DataFrame, spec: TableSpec, order: Sequence[str]
 ) -> DataFrame:
-    """The staged rows that come later in `order` than the stored row of their key, if it has one."""
+    """The staged rows whose key is new, or that come later in `order` than its stored row."""
     position = F.struct(*order)
     applied = matching_rows(stored, latest, spec).select(*spec.key, position.alias("_applied"))
     compared = latest.join(applied, list(spec.key), "left")
@@ -82,7 +82,7 @@ class Offer:
         return self._with_keys(compared.where(~F.equal_null(content, "_stored")).drop("_stored"))
 
     def missing(self) -> DataFrame:
-        """Rows whose key is not stored yet. `first_per_key` collapses a batch with repeated keys."""
+        """Rows whose key is not stored yet. Collapse repeats with `first_per_key` first."""
         if self.stored is None:
             return self._with_keys(self.incoming)
         present = self._counterparts().select(*self.spec.key)
@@ -97,7 +97,9 @@ class Offer:
         return both.groupBy(*self.spec.key).agg(*(F.sum(name).alias(name) for name in measures))
 
     def _counterparts(self) -> DataFrame:
-        return matching_rows(self.stored, self.incoming, self.spec) if self.is_batch else self.stored
+        if self.is_batch:
+            return matching_rows(self.stored, self.incoming, self.spec)
+        return self.stored
 
     def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         return join_on(left, right, self.spec.key, how, null_safe=self.spec.nullable_key)

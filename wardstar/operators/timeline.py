@@ -117,7 +117,7 @@ def _neighbours(
 ) -> DataFrame:
     """For every slice, the `count` nearest rows that lie in later slices, or in earlier ones."""
     nearness = F.row_number().over(_window([by, "_slice"], order, descending=not ahead))
-    edges = lenders.withColumn("_nearness", nearness).where(f"_nearness <= {count}").drop("_nearness")
+    edges = lenders.withColumn("_rank", nearness).where(f"_rank <= {count}").drop("_rank")
     # A row is wanted as far as the slice where `count` nearer rows take its place.
     reach = F.lag("_slice", count).over(_window([by], order, descending=not ahead))
     if ahead:

@@ -1 +1 @@
-"""Load plans: the order in which tables are built, checked and published."""
+"""Whole jobs, as a scheduler would call them: full, strict and nightly loads, and a rebuild."""

@@ -2,130 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from concurrent.futures import Future
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.model.rules import Rules
-from wardstar.model.source_tables import EXTRACTS
-from wardstar.model.spec import Tables, TableSpec
-from wardstar.model.star_tables import (
-    BRIDGE_DIAGNOSES,
-    BRIDGE_PROCEDURES,
-    FACT_ENCOUNTERS,
-    SOURCE_OF,
-    STAR_TABLES,
-)
+from wardstar.model.spec import Tables
+from wardstar.model.star_tables import SOURCE_OF, STAR_TABLES
 from wardstar.operators.compare import count_rows
-from wardstar.session import background_jobs
 from wardstar.sources.extracts import open_sources
-from wardstar.sources.literals import inline_rows
-from wardstar.warehouse.bridges import load_diagnosis_bridge, load_procedure_bridge
-from wardstar.warehouse.dimensions import load_dimension
-from wardstar.warehouse.facts import load_facts
-from wardstar.warehouse.load import Load, Warehouse
+from wardstar.warehouse.build import run_full_load
+from wardstar.warehouse.load import Warehouse
 from wardstar.warehouse.star import Star
 
 
-def _parents(spec: TableSpec) -> set[str]:
-    return {field.references.name for field in spec.fields if field.references}
-
-
-def with_parents(tables: Iterable[TableSpec]) -> list[TableSpec]:
-    """The given tables and all that they point to, directly or not."""
-    needed = {spec.name for spec in tables}
-    for spec in reversed(STAR_TABLES):
-        if spec.name in needed:
-            needed |= _parents(spec)
-    return [spec for spec in STAR_TABLES if spec.name in needed]
-
-
-def _load_table(load: Load, src: Tables, spec: TableSpec) -> None:
-    if spec is FACT_ENCOUNTERS:
-        load_facts(load, src)
-    elif spec is BRIDGE_DIAGNOSES:
-        load_diagnosis_bridge(load, src["encounter_diagnoses"])
-    elif spec is BRIDGE_PROCEDURES:
-        load_procedure_bridge(load, src["encounter_procedures"])
-    else:
-        load_dimension(load, src, spec)
-
-
-def stage_tables(load: Load, src: Tables, tables: Iterable[TableSpec] = STAR_TABLES) -> None:
-    """Write `tables` into an open load: dimensions, then providers, the fact, and the bridges.
-
-    `tables` lists parents first. Each starts as soon as those that it points to are written.
-    """
-
-    def load_after(parents: list[Future], spec: TableSpec) -> None:
-        for parent in parents:
-            parent.result()
-        _load_table(load, src, spec)
-
-    started: dict[str, Future] = {}
-    with background_jobs(load.spark) as submit:
-        for spec in tables:
-            parents = [started[name] for name in _parents(spec) if name in started]
-            started[spec.name] = submit(load_after, parents, spec)
-    for table in started.values():
-        table.result()
-
-
-def run_full_load(
-    warehouse: Warehouse,
-    src: Tables,
-    tables: Iterable[TableSpec] = STAR_TABLES,
-    *,
-    extracted_at: datetime | None = None,
-    rules: Rules | None = None,
-) -> Star:
-    """Load `tables` and their parents, check them, and publish. Safe to repeat after any stop.
-
-    `extracted_at`, by default now in UTC, is where the next incremental refresh will resume.
-    """
-    tables = with_parents(tables)
-    with warehouse.load("full_load", rules) as load:
-        stage_tables(load, src, tables)
-        return load.publish(loaded_through=_position(load, tables, extracted_at))
-
-
-def loaded_warehouse(
-    spark: SparkSession,
-    src: Tables,
-    location: str | None,
-    *tables: TableSpec,
-    extracted_at: datetime | None = None,
-) -> Warehouse:
-    """The warehouse at `location`, after a first load of whichever of `tables` it lacks.
-
-    Without a location it is a scratch warehouse that only the caller reads, so the checks that
-    protect other readers are skipped.
-    """
-    warehouse = Warehouse(spark, location)
-    stored = warehouse.star()
-    if missing := [spec for spec in with_parents(tables) if spec.name not in stored]:
-        with warehouse.load("first_load", checked=location is not None) as load:
-            stage_tables(load, src, missing)
-            load.publish(loaded_through=_position(load, missing, extracted_at))
-    return warehouse
-
-
-def _position(
-    load: Load, tables: list[TableSpec], extracted_at: datetime | None
-) -> datetime | None:
-    return (extracted_at or load.stamp) if FACT_ENCOUNTERS in tables else None
-
-
-def create_warehouse(warehouse: Warehouse, rules: Rules | None = None) -> Star:
-    """Publish all eleven tables with only their declared rows, ready for loads and streams."""
-    empty = {spec.name: inline_rows(warehouse.spark, spec.fields, []) for spec in EXTRACTS}
-    with warehouse.load("create", rules) as load:
-        stage_tables(load, empty, [spec for spec in STAR_TABLES if spec.name not in load.star])
-        return load.publish()
-
-
 def table_sizes(star: Star, src: Tables) -> DataFrame:
     """Each warehouse table's row count beside that of the source table that feeds it."""
     stored = {spec.name: star[spec.name] for spec in STAR_TABLES}

@@ -2,7 +2,8 @@ WITH listed (dimension, natural_key, code, label) AS (
     SELECT 'specialty', specialty_id::TEXT, specialty_code, specialty_name FROM specialties
     UNION ALL SELECT 'department', department_id, NULL, department_name FROM departments
     UNION ALL SELECT 'patient', patient_id, mrn, first_name || ' ' || last_name FROM patients
-    UNION ALL SELECT 'provider', provider_id, credential, first_name || ' ' || last_name FROM providers
+    UNION ALL SELECT 'provider', provider_id, credential, first_name || ' ' || last_name
+              FROM providers
     UNION ALL SELECT 'diagnosis', diagnosis_id, icd10_code, icd10_description FROM diagnosis_codes
     UNION ALL SELECT 'procedure', procedure_id, cpt_code, cpt_description FROM procedure_codes
     UNION ALL SELECT 'encounter_type', name, NULL, name

@@ -12,10 +12,10 @@ from wardstar.model.rules import Rules
 from wardstar.model.spec import Field, Tables
 from wardstar.operators.constraints import faulty_rows
 from wardstar.operators.joins import broadcast_if_small
-from wardstar.plans.full_load import stage_tables
-from wardstar.session import run_together
+from wardstar.runtime.session import run_together
 from wardstar.sources.extracts import open_sources
 from wardstar.sources.literals import inline_rows
+from wardstar.warehouse.build import stage_tables
 from wardstar.warehouse.load import Warehouse
 
 GATE_REPORT = (

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardstar.model.rules import UNKNOWN_KEY
 from wardstar.model.spec import TableSpec
 from wardstar.model.star_tables import (
     BRIDGE_DIAGNOSES,
@@ -22,8 +20,13 @@ from wardstar.model.star_tables import (
     REJECTED_PROCEDURES,
 )
 from wardstar.operators.joins import stack
-from wardstar.plans.full_load import run_full_load
 from wardstar.sources.extracts import Extracts
+from wardstar.warehouse.build import run_full_load
+from wardstar.warehouse.drill_back import (
+    SHOWN_FACT_COLUMNS,
+    bridge_by_source_id,
+    facts_by_source_id,
+)
 from wardstar.warehouse.load import Warehouse
 from wardstar.warehouse.star import Star
 
@@ -37,28 +40,6 @@ MEMBER_LABELS = (
     (DIM_PROCEDURE, "cpt_code", "cpt_description"),
     (DIM_PROVIDER, "credential", "full_name"),
 )
-SHOWN_FACT_COLUMNS = (
-    "encounter_id",
-    "encounter_sk",
-    "admit_date_key",
-    "discharge_date_key",
-    "patient_id",
-    "provider_id",
-    "specialty_id",
-    "department_id",
-    "encounter_type",
-    "encounter_count",
-    "diagnosis_count",
-    "procedure_count",
-    "claim_count",
-    "total_claim_amount",
-    "total_allowed_amount",
-    "length_of_stay_hours",
-    "age_at_encounter",
-    "is_inpatient",
-    "is_readmit_30d",
-    "days_to_next_encounter",
-)
 
 
 def _load(
@@ -102,16 +83,6 @@ def load_dim_provider(
     )
 
 
-def facts_by_source_id(star: Star) -> DataFrame:
-    """The stored fact, with each dimension key turned back into that member's source id."""
-    # A resolved patient's id is the fact's own, which saves joining the one large dimension.
-    patient_id = F.expr(f"if(patient_key = {UNKNOWN_KEY}, {UNKNOWN_KEY}, source_patient_id)")
-    facts = star[FACT_ENCOUNTERS.name].withColumn("patient_id", patient_id)
-    for dimension in (DIM_PROVIDER, DIM_SPECIALTY, DIM_DEPARTMENT):
-        facts = star.label(facts, dimension, *dimension.key)
-    return star.label(facts, DIM_ENCOUNTER_TYPE, "type_name AS encounter_type")
-
-
 def load_fact_encounters(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -120,12 +91,6 @@ def load_fact_encounters(
     return facts_by_source_id(star).select(*SHOWN_FACT_COLUMNS)
 
 
-def bridge_by_source_id(star: Star, bridge: TableSpec, codes: TableSpec) -> DataFrame:
-    """A stored bridge, with its fact and code keys turned back into source ids."""
-    linked = star[bridge.name].join(star.facts("encounter_sk", "encounter_id"), "encounter_sk")
-    return star.label(linked, codes, *codes.key)
-
-
 def load_bridge_diagnoses(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -150,7 +115,9 @@ def rejected_rows(star: Star) -> DataFrame:
     """One row for each source row that the load set aside and each rule that it breaks."""
     return stack(
         star[spec.name].selectExpr(
-            f"'{source}' AS table_name", f"{spec.key[0]} AS row_id", "explode(broken_rules) rule_name"
+            f"'{source}' AS table_name",
+            f"{spec.key[0]} AS row_id",
+            "explode(broken_rules) AS rule_name",
         )
         for source, spec in (
             ("encounters", REJECTED_ENCOUNTERS),

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.sources.scratch import stage
+from wardstar.runtime.scratch import stage
 
 TRAIN, TEST = "train", "test"
 

@@ -17,10 +17,10 @@ from wardstar.predict.features import log_scale, stay_days, with_specialty
 from wardstar.predict.linear import TEST, TRAIN, Features, predict_probability
 from wardstar.reports.readmissions import verdict
 from wardstar.reports.source_reports import index_stays
+from wardstar.runtime.scratch import stage
 from wardstar.sources.extracts import Extracts
-from wardstar.sources.scratch import stage
 from wardstar.warehouse.facts import with_child_totals
-from wardstar.warehouse.star import Star, is_index_fact
+from wardstar.warehouse.star import Star
 from wardstar.warehouse.view import StarView
 
 # Training ends a full horizon before testing begins, so no training label looks into the test
@@ -74,15 +74,7 @@ def score_stays(src: Tables, test_period: tuple[datetime, datetime] = TEST_PERIO
 
 def _case_mix_risk(star: Star) -> DataFrame:
     """Each index stay's chance of a return, given only how old and how ill the patient is."""
-    facts = star.facts(
-        "encounter_sk",
-        "provider_key",
-        "specialty_key",
-        "age_at_encounter",
-        "is_inpatient",
-        "discharge_date_key",
-        "is_readmit_30d",
-    )
+    stays = star.index_stays("encounter_sk", "provider_key", "specialty_key", "age_at_encounter")
     # An ICD-10 code's letter names its chapter: circulatory, respiratory and so on.
     chapter = "regexp_substr(upper(icd10_code), '[A-Z]') AS chapter"
     illness = (
@@ -98,7 +90,7 @@ def _case_mix_risk(star: Star) -> DataFrame:
         categorical={"primary_chapter": F.col("primary_chapter")},
     )
     return predict_probability(
-        facts.where(is_index_fact()).join(illness, "encounter_sk", "left"),
+        stays.join(illness, "encounter_sk", "left"),
         features,
         label=F.col("is_readmit_30d"),
         is_train=F.lit(True),

@@ -29,7 +29,8 @@ def score_claims(src: Tables, test_from: date = TEST_FROM) -> DataFrame:
     """Each paid, denied or pending claim's `denial_risk`, from what is known when it is filed."""
     status = F.col("claim_status")
     claims = src["billing"].where(status.isin(*CLAIM_STATUSES))
-    claims = with_specialty(claims.join(src["encounters"], "encounter_id", "left"), src["providers"])
+    claims = claims.join(src["encounters"], "encounter_id", "left")
+    claims = with_specialty(claims, src["providers"])
     delay = F.datediff("claim_date", F.coalesce("discharge_date", "encounter_date"))
     delay = F.when(delay.between(0, LONGEST_PLAUSIBLE_DAYS), delay)
     features = Features(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.text import full_name
 from wardstar.model.source_tables import PATIENT_ATTRIBUTES, PATIENTS
-from wardstar.model.spec import Field, TableSpec
+from wardstar.model.spec import Field, Tables, TableSpec
 from wardstar.operators.asof import asof_latest
 from wardstar.operators.constraints import conform
 from wardstar.operators.history import versions
@@ -43,6 +43,11 @@ PATIENT_HISTORY = TableSpec(
 )
 
 
+def patient_states(src: Tables) -> DataFrame:
+    """The extract's rows, which have no change time, together with all edits."""
+    return stack([src["patients"], src["patient_changes"]])
+
+
 def record_history(load: Load, states: DataFrame) -> None:
     """Add states, in any order, and rebuild the versions of the patients that they concern.
 
@@ -89,11 +94,11 @@ def patient_history_scd2(
     """Store every patient's versions from the extract and the feed, and return them."""
     src = Extracts(spark, source_dir)
     with Warehouse(spark, warehouse_dir).load("patient_history") as load:
-        record_history(load, stack([src["patients"], src["patient_changes"]]))
+        record_history(load, patient_states(src))
         return load.publish()[PATIENT_HISTORY.name]
 
 
 def encounters_by_patient_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """List each visit with the name, gender and birth date that its patient had at the time."""
     src = Extracts(spark, source_dir)
-    return with_patient_at_visit(src["encounters"], stack([src["patients"], src["patient_changes"]]))
+    return with_patient_at_visit(src["encounters"], patient_states(src))

@@ -14,13 +14,13 @@ from wardstar.model.source_tables import ENCOUNTERS
 from wardstar.model.spec import Tables
 from wardstar.model.star_tables import DIM_SPECIALTY, FACT_ENCOUNTERS
 from wardstar.operators.joins import stack
-from wardstar.plans.full_load import loaded_warehouse
 from wardstar.refresh.changes import latest_valid_changes, set_aside_invalid_changes
 from wardstar.refresh.encounters import upsert_visits, visits_of
 from wardstar.sources.extracts import Extracts
+from wardstar.warehouse.build import loaded_warehouse
 from wardstar.warehouse.facts import with_next_start, with_return_measures
 from wardstar.warehouse.load import Warehouse
-from wardstar.warehouse.star import Star, is_index_fact
+from wardstar.warehouse.star import Star
 
 RECOMPUTE_DAYS = 45
 EXTRACTED_AT = datetime(2026, 1, 1)
@@ -75,8 +75,7 @@ def horizon_effect(before: Star, after: Star) -> DataFrame:
     old, new = before.rules.readmission_days, after.rules.readmission_days
 
     def stays(star: Star, flag: str) -> DataFrame:
-        facts = star.facts("specialty_key", "is_inpatient", "discharge_date_key", "is_readmit_30d")
-        return facts.where(is_index_fact()).withColumnRenamed("is_readmit_30d", flag)
+        return star.index_stays("specialty_key").withColumnRenamed("is_readmit_30d", flag)
 
     total, was, now = F.count("flagged"), F.count_if("was_flagged"), F.count_if("flagged")
     measures = {

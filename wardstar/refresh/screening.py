@@ -9,7 +9,7 @@ from wardstar.functions.text import names_where
 from wardstar.model.source_tables import CHANGE_ORDER, PATIENT_CHANGES, PATIENTS
 from wardstar.operators.constraints import length_faults
 from wardstar.operators.joins import look_up, stack
-from wardstar.session import run_together
+from wardstar.runtime.session import run_together
 from wardstar.sources.extracts import Extracts
 from wardstar.sources.store import Snapshot, TableStore
 
@@ -31,7 +31,8 @@ def screen_patient_changes(store: TableStore, patients: DataFrame, changes: Data
     with store.draft() as draft:
         owners = draft.stage(record_number_owners(patients, changes))
         owned = look_up(changes.distinct(), owners, "mrn", {"owner_id": None})
-        judged = draft.stage(owned.select(*changes.columns, names_where(faults).alias("broken_rules")))
+        broken_rules = names_where(faults).alias("broken_rules")
+        judged = draft.stage(owned.select(*changes.columns, broken_rules))
         is_sound = F.size("broken_rules") == 0
         run_together(
             changes.sparkSession,

@@ -8,7 +8,8 @@ WITH edits AS (
 ),
 judgements AS (
     SELECT change_id, patient_id,
-           length(first_name) > 100 AS first_name_length, length(last_name) > 100 AS last_name_length,
+           length(first_name) > 100 AS first_name_length,
+           length(last_name) > 100 AS last_name_length,
            length(gender) > 1 AS gender_length, length(mrn) > 20 AS mrn_length,
            owner_id <> patient_id AS mrn_unique
     FROM edits

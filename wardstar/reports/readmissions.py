@@ -12,7 +12,7 @@ from wardstar.operators.asof import asof_next, starts_within
 from wardstar.operators.chains import follow_links
 from wardstar.reports.common import readmission_measures
 from wardstar.sources.extracts import Extracts
-from wardstar.warehouse.star import Star, is_index_fact
+from wardstar.warehouse.star import Star
 from wardstar.warehouse.view import StarView
 
 # A difference of this many standard errors arises by chance one time in twenty.
@@ -97,10 +97,9 @@ def stay_chains(encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def rates_by_primary_diagnosis(star: Star) -> DataFrame:
     """The readmission rate under each primary diagnosis of a stay, or Unknown if it has none."""
-    facts = star.facts("encounter_sk", "is_inpatient", "discharge_date_key", "is_readmit_30d")
     primary = star[BRIDGE_DIAGNOSES.name].where("is_primary")
     rates = (
-        facts.where(is_index_fact())
+        star.index_stays("encounter_sk")
         .join(primary, "encounter_sk", "left")
         .groupBy(F.coalesce("diagnosis_key", F.lit(UNKNOWN_KEY)).alias("diagnosis_key"))
         .agg(*readmission_measures())
@@ -117,8 +116,7 @@ def verdict(z_score: Column) -> Column:
 
 def rates_against_chance(star: Star) -> DataFrame:
     """How many standard errors each specialty's readmissions lie from the hospital's rate."""
-    facts = star.facts("specialty_key", "is_inpatient", "discharge_date_key", "is_readmit_30d")
-    rates = facts.where(is_index_fact()).groupBy("specialty_key").agg(*readmission_measures())
+    rates = star.index_stays("specialty_key").groupBy("specialty_key").agg(*readmission_measures())
     # Unpartitioned, but over one row per specialty.
     hospital = Window.partitionBy()
     overall = F.sum("readmissions").over(hospital) / F.sum("index_stays").over(hospital)

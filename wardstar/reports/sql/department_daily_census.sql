@@ -1,6 +1,7 @@
 WITH midnights AS (
     SELECT department_id, encounter_date, discharge_date,
-           unnest(generate_series(encounter_date::DATE, discharge_date::DATE, INTERVAL 1 DAY)) AS night
+           unnest(generate_series(encounter_date::DATE, discharge_date::DATE, INTERVAL 1 DAY))
+               AS night
     FROM facts WHERE is_inpatient
 )
 SELECT department_id, night::DATE AS census_date, count(*) AS stays_present, capacity,

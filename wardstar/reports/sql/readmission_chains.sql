@@ -1,6 +1,7 @@
 WITH RECURSIVE stays AS (
     FROM encounters
-    WHERE encounter_type = 'Inpatient' AND patient_id IS NOT NULL AND discharge_date >= encounter_date
+    WHERE encounter_type = 'Inpatient' AND patient_id IS NOT NULL
+      AND discharge_date >= encounter_date
 ),
 links AS (
     SELECT *,

@@ -1,7 +1,8 @@
 WITH shares AS (
     SELECT diagnosis_id, (revenue * 100)::BIGINT AS cents,
            count(*) OVER (PARTITION BY encounter_id) AS ways,
-           row_number() OVER (PARTITION BY encounter_id ORDER BY diagnosis_sequence, diagnosis_id) = 1
+           row_number() OVER (
+               PARTITION BY encounter_id ORDER BY diagnosis_sequence, diagnosis_id) = 1
                AS is_first
     FROM facts LEFT JOIN fact_diagnoses USING (encounter_id)
 )

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.sources.files import Location, OwnFolder
+from wardstar.runtime.files import Location, OwnFolder
 
 
 def shared_root(spark: SparkSession) -> str:

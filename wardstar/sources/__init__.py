@@ -1 +1 @@
-"""Reading extracts and feeds, publishing tables, staging results and generating volume data."""
+"""Reading extracts and feeds, publishing tables, and generating volume data."""

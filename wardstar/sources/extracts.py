@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.model.source_tables import EXTRACTS, FEEDS
 from wardstar.model.spec import Tables, TableSpec
-from wardstar.session import run_together
-from wardstar.sources.files import Location
+from wardstar.runtime.files import Location
+from wardstar.runtime.session import run_together
 from wardstar.sources.store import TableStore
 
 _SPECS = {spec.name: spec for spec in (*EXTRACTS, *FEEDS)}

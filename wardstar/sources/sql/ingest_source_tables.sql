@@ -3,7 +3,8 @@ WITH faults (table_name, row_id, repeated_value, bad_reference, too_long) AS (
            length(specialty_name) > 100 OR length(specialty_code) > 10
     FROM specialties
     UNION ALL
-    SELECT 'departments', department_id, false, false, length(department_name) > 100 FROM departments
+    SELECT 'departments', department_id, false, false, length(department_name) > 100
+    FROM departments
     UNION ALL
     SELECT 'providers', provider_id, false,
            specialty_id IS NOT NULL AND specialty_id NOT IN (SELECT specialty_id FROM specialties)

@@ -14,15 +14,14 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.operators.joins import join_on, stack
-from wardstar.sources.files import Location
-from wardstar.sources.scratch import scratch_folder, stage
+from wardstar.runtime.files import Location
+from wardstar.runtime.scratch import scratch_folder, stage
 
 MAX_LAYERS = 8
 # Later layers are folded into the first once they outgrow both this size and this share of it.
@@ -49,6 +48,9 @@ class StoredTable:
     key: Sequence[str] = ()
     nullable_key: bool = False
 
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        return join_on(left, right, self.key, how, null_safe=self.nullable_key)
+
 
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
@@ -70,6 +72,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self._tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            raise KeyError(f"{self.location.uri} has no table {name}")
         return self._read(self._tables[name])
 
     def __contains__(self, name: object) -> bool:
@@ -90,23 +94,25 @@ class Snapshot(Mapping[str, DataFrame]):
         return self.location.spark.read.schema(table.schema).parquet(*paths)
 
     def _read(self, table: StoredTable) -> DataFrame:
-        """The rows that no later layer hides. Only the keys of those layers join the large first."""
+        """The rows that no later layer hides. The large first one only meets their keys."""
         first, *later = table.layers
         overriding = [layer for layer in later if layer.overrides]
         if not overriding:
             return self._scan(table, table.layers)
-        join = partial(join_on, key=table.key, null_safe=table.nullable_key)
-        changes = self._scan(table, later)
-        if overriding != later[:1]:
-            numbered = stack(
-                self._scan(table, [layer]).selectExpr("*", f"{n} _layer", f"{layer.overrides} _hides")
-                for n, layer in enumerate(later)
-            )
-            newest = numbered.where("_hides").groupBy(*table.key).agg(F.max("_layer").alias("_newest"))
-            visible = join(numbered, newest, how="left").where("_layer >= coalesce(_newest, 0)")
-            changes = visible.select(*changes.columns)
         hidden = self._scan(table, overriding).select(*table.key)
-        return changes.unionByName(join(self._scan(table, [first]), hidden, how="left_anti"))
+        unchanged = table.join(self._scan(table, [first]), hidden, "left_anti")
+        return self._read_changes(table, later).unionByName(unchanged)
+
+    def _read_changes(self, table: StoredTable, layers: Sequence[Layer]) -> DataFrame:
+        if not any(layer.overrides for layer in layers[1:]):
+            return self._scan(table, layers)
+        numbered = stack(
+            self._scan(table, [layer]).selectExpr("*", f"{n} _layer", f"{layer.overrides} _hides")
+            for n, layer in enumerate(layers)
+        )
+        newest = numbered.where("_hides").groupBy(*table.key).agg(F.max("_layer").alias("_newest"))
+        visible = table.join(numbered, newest, "left").where("_layer >= coalesce(_newest, 0)")
+        return visible.select(*numbered.columns).drop("_layer", "_hides")
 
 
 class Draft(Snapshot):

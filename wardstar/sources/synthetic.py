@@ -23,7 +23,7 @@ from wardstar.operators.constraints import conform
 from wardstar.operators.joins import stack
 from wardstar.operators.keys import expand_with_ids
 from wardstar.operators.merge import Offer
-from wardstar.session import run_together
+from wardstar.runtime.session import run_together
 from wardstar.sources.extracts import Extracts
 from wardstar.sources.store import Draft, Snapshot, TableStore
 
@@ -91,7 +91,8 @@ def _in_turn(ids: range) -> str:
 
 def lookup_tables(spark: SparkSession) -> dict[TableSpec, DataFrame]:
     """The five tables that do not grow."""
-    providers = stack(_ids(spark, ids, "provider_id") for ids in (SAMPLE_PROVIDER_IDS, PROVIDER_IDS))
+    provider_ids = (SAMPLE_PROVIDER_IDS, PROVIDER_IDS)
+    providers = stack(_ids(spark, ids, "provider_id") for ids in provider_ids)
     return {
         tables.SPECIALTIES: _ids(spark, SPECIALTY_IDS, "specialty_id").selectExpr(
             "*",
@@ -193,7 +194,7 @@ def _children(encounters: DataFrame, spec: TableSpec, count: Column) -> DataFram
 
 
 def _distinct_code(draws: Draws, label: str, codes: range, most: int) -> Column:
-    """Walk the code book from a random start, in steps too short to come round to it again."""
+    """Walk the code book from a random start, in steps too short to reach it again."""
     start = draws.integer(f"{label} start", 0, len(codes) - 1)
     step = draws.integer(f"{label} step", 1, len(codes) // most)
     return (start + step * F.col("position")) % len(codes) + codes.start
@@ -245,7 +246,9 @@ def _add(draft: Draft, spec: TableSpec, rows: DataFrame) -> DataFrame:
     return draft.append(spec.name, offer.missing())
 
 
-def write_volume_tables(store: TableStore, encounter_count: int, seed: int = DEFAULT_SEED) -> Snapshot:
+def write_volume_tables(
+    store: TableStore, encounter_count: int, seed: int = DEFAULT_SEED
+) -> Snapshot:
     """Publish the ten tables, beside any sample rows that `store` has, all together or not at all.
 
     Raises `VolumeRowsExist` rather than add a second set of volume rows.

@@ -39,7 +39,7 @@ WATCHED_VISITS = TableSpec(
 
 
 def _near(load: Load, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stays whose alert `new` visits can raise or replace, and those stays' possible returns."""
+    """The stays whose alert `new` visits can raise or replace, and their possible returns."""
     horizon = days(load.rules.readmission_days)
     start, discharge = F.col("encounter_date"), F.col("discharge_date")
     spans = load.stage(

@@ -90,7 +90,7 @@ def _pairs(with_diagnoses: DataFrame, with_procedures: DataFrame) -> DataFrame:
 
 
 def count_pairs(load: Load, codes: DataFrame) -> None:
-    """Add to `PAIR_COUNTS` each pair that a batch of `as_code_rows` completes for the first time."""
+    """Add to `PAIR_COUNTS` each pair that a batch of `as_code_rows` newly completes."""
     counted = load.star.get(COUNTED_CODES.name)
     new = load.insert_missing(COUNTED_CODES, codes.dropna().distinct(), is_batch=True)
     if counted is None:

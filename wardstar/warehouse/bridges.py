@@ -22,32 +22,35 @@ from wardstar.model.star_tables import (
 )
 from wardstar.operators.constraints import faulty_rows
 from wardstar.operators.joins import broadcast_if_small
-from wardstar.session import run_together
+from wardstar.runtime.session import run_together
 from wardstar.warehouse.facts import calendar_key
 from wardstar.warehouse.load import Load
 from wardstar.warehouse.star import Star
 
 
-def _with_keys(rows: DataFrame, star: Star, codes: TableSpec) -> DataFrame:
-    """The rows that have a fact and a listed code, with the surrogate keys of both."""
+def _with_code_key(rows: DataFrame, star: Star, codes: TableSpec) -> DataFrame:
     listed = star[codes.name].where("NOT is_placeholder").select(*codes.key, codes.id_column)
-    coded = rows.join(broadcast_if_small(listed), list(codes.key))
-    return coded.join(star.facts("encounter_id", "encounter_sk"), "encounter_id")
+    return rows.join(broadcast_if_small(listed), list(codes.key))
+
+
+def _with_fact_key(rows: DataFrame, star: Star) -> DataFrame:
+    return rows.join(star.facts("encounter_id", "encounter_sk"), "encounter_id")
 
 
 def diagnosis_links(diagnoses: DataFrame, star: Star) -> DataFrame:
     """One row per fact and diagnosis. A repeat is an entry error; the lowest sequence is kept."""
-    once = diagnoses.groupBy("encounter_id", "diagnosis_id").agg(
+    coded = _with_code_key(diagnoses, star, DIM_DIAGNOSIS)
+    once = coded.groupBy("encounter_id", "diagnosis_key").agg(
         F.min("diagnosis_sequence").alias("diagnosis_sequence"),
         F.expr("bool_or(diagnosis_sequence = 1) AS ever_primary"),
     )
-    return _with_keys(once, star, DIM_DIAGNOSIS)
+    return _with_fact_key(once, star)
 
 
 def procedure_links(procedures: DataFrame, star: Star) -> DataFrame:
     """One row per procedure done. Two X-rays in one visit are two events, so repeats stay."""
     datable = procedures.where(~star.rules.outside_calendar("procedure_date"))
-    linked = _with_keys(datable, star, DIM_PROCEDURE)
+    linked = _with_fact_key(_with_code_key(datable, star, DIM_PROCEDURE), star)
     return linked.withColumn("procedure_date_key", calendar_key("procedure_date"))
 
 

@@ -26,7 +26,7 @@ from wardstar.model.star_tables import (
 from wardstar.operators.asof import asof_next
 from wardstar.operators.constraints import faulty_rows
 from wardstar.operators.joins import look_up
-from wardstar.session import run_together
+from wardstar.runtime.session import run_together
 from wardstar.warehouse.load import Load
 from wardstar.warehouse.star import Star
 

@@ -17,7 +17,7 @@ from wardstar.model.spec import TableSpec
 from wardstar.model.star_tables import LOAD_LOG, LOAD_STAMP
 from wardstar.operators.constraints import ConstraintViolation, conform, count_violations
 from wardstar.operators.merge import Offer
-from wardstar.session import Submit, background_jobs
+from wardstar.runtime.session import Submit, background_jobs
 from wardstar.sources.literals import inline_rows
 from wardstar.sources.store import Draft, Snapshot, TableStore
 from wardstar.warehouse.star import Star
@@ -74,7 +74,7 @@ class Load:
         return self._checked(spec, self._draft.replace(spec.name, self._finish(spec, rows)))
 
     def verify(self) -> None:
-        """Wait for the checks of all writes so far, and raise `ConstraintViolation` if any fails."""
+        """Wait for the checks of all writes, and raise `ConstraintViolation` if any fails."""
         if broken := sum((check.result() for check in self._checks), Counter()):
             raise ConstraintViolation(broken)
 

@@ -37,6 +37,10 @@ class Star(Mapping[str, DataFrame]):
         """The given columns of the encounter fact."""
         return self[FACT_ENCOUNTERS.name].select(*columns)
 
+    def index_stays(self, *columns: str) -> DataFrame:
+        """The given columns and `is_readmit_30d` of the facts that a readmission can follow."""
+        return self[FACT_ENCOUNTERS.name].where(is_index_fact()).select(*columns, "is_readmit_30d")
+
     def label(
         self, rows: DataFrame, dimension: TableSpec, *attributes: str, role: str | None = None
     ) -> DataFrame:

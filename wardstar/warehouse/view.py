@@ -6,12 +6,12 @@ a one-off question about extracts that were never loaded. Source ids stand in fo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.model.rules import DEFAULT_RULES, ENCOUNTER_TYPES, Rules
+from wardstar.model.rules import DEFAULT_RULES, ENCOUNTER_TYPES, Rules, is_index_stay
 from wardstar.model.spec import Tables
 from wardstar.model.star_tables import (
     BRIDGE_DIAGNOSES,
@@ -76,7 +76,14 @@ class StarView(Star):
         return conform(rows, spec.fields)
 
     def facts(self, *columns: str) -> DataFrame:
-        facts = derive_facts(self._src["encounters"], self._src, self._lookups, columns)
+        return self._derive(self._src["encounters"], columns)
+
+    def index_stays(self, *columns: str) -> DataFrame:
+        stays = self._src["encounters"].where(is_index_stay())
+        return self._derive(stays, (*columns, "is_readmit_30d"))
+
+    def _derive(self, encounters: DataFrame, columns: Sequence[str]) -> DataFrame:
+        facts = derive_facts(encounters, self._src, self._lookups, columns)
         fields = {field.name: field for field in FACT_ENCOUNTERS.fields}
         keyed = facts.withColumn("encounter_sk", F.col("encounter_id"))
         return conform(keyed, [fields[name] for name in columns])
