@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import shutil
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
@@ -14,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from tests.hospitals import awkward_hospital, sample_hospital
 from tests.support import write_extracts
-from wardstar.runtime.session import build_session
+from wardstar.runtime.session import background_jobs, build_session
 from wardstar.sources.extracts import Extracts
 from wardstar.warehouse.build import run_full_load
 from wardstar.warehouse.load import Warehouse
@@ -54,6 +55,23 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def start_cases(spark, request) -> Iterator[Callable[..., dict[object, Future]]]:
+    """Start the work of all selected cases of a parametrized test at once.
+
+    One tiny job leaves most cores idle. `start_cases(parameter, work)` maps each value of
+    `parameter` to the future result of `work(value)`, which that value's test then waits for.
+    """
+
+    def start(parameter: str, work: Callable) -> dict[object, Future]:
+        cases = (item for item in request.session.items if item.module is request.module)
+        given = (case.callspec.params for case in cases if hasattr(case, "callspec"))
+        return {p[parameter]: submit(work, p[parameter]) for p in given if parameter in p}
+
+    with background_jobs(spark) as submit:
+        yield start
+
+
 @dataclass(frozen=True)
 class Loaded:
     """A folder of extracts and the warehouse loaded from it, which tests must not change."""

@@ -83,12 +83,17 @@ def run_sql(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, source_dir: str, sql: str) -> None:
-    """Compare on the statement's columns; any other must be a surrogate key or a checksum."""
+def beside_sql(actual: DataFrame, source_dir: str, sql: str) -> tuple[Counter, Counter]:
+    """Both results on the statement's columns; any other must be a surrogate key or a checksum."""
     columns, expected = run_sql(source_dir, sql)
     for name in set(actual.columns) - set(columns):
         assert name.endswith(("_key", "_sk")) or name.startswith("checksum"), name
-    assert bag(actual.select(*columns)) == bag(expected)
+    return bag(actual.select(*columns)), bag(expected)
+
+
+def assert_matches_sql(actual: DataFrame, source_dir: str, sql: str) -> None:
+    found, expected = beside_sql(actual, source_dir, sql)
+    assert found == expected
 
 
 @contextmanager

@@ -70,11 +70,15 @@ class Snapshot(Mapping[str, DataFrame]):
         self.version = version
         self.properties = dict(properties)
         self._tables = dict(tables)
+        self._opened: dict[tuple[Layer, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             raise KeyError(f"{self.location.uri} has no table {name}")
-        return self._read(self._tables[name])
+        table = self._tables[name]
+        if (layers := tuple(table.layers)) not in self._opened:
+            self._opened[layers] = self._read(table)
+        return self._opened[layers]
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
