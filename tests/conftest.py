@@ -25,13 +25,13 @@ EXTRACTED_AT = datetime(2026, 1, 1)
 # The tests run thousands of tiny jobs, so these trade throughput for a quick start.
 TINY_JOB_SETTINGS = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "1m",
     "spark.shuffle.sort.bypassMergeThreshold": "0",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.files.minPartitionNum": "1",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 

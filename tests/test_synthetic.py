@@ -103,6 +103,11 @@ def test_children_are_dated_from_the_admission(made):
     assert delays("billing", "claim_date") == set(range(1, 22))
 
 
+def test_no_encounters_gives_only_the_lookups(spark):
+    made = write_volume_tables(TableStore(spark), 0)
+    assert [made[spec.name].isEmpty() for spec in EXTRACTS] == [False] * 5 + [True] * 5
+
+
 def test_a_second_run_is_refused(store, made):
     with pytest.raises(VolumeRowsExist):
         write_volume_tables(store, 10)

@@ -159,7 +159,7 @@ def generate_encounters(
     draws = Draws(seed, "encounter_id")
 
     def one_of(label: str, choices: range) -> Column:
-        return draws.integer(label, choices[0], choices[-1])
+        return draws.integer(label, choices.start, choices.stop - 1)
 
     def seconds(count: Column) -> Column:
         return F.expr("INTERVAL 1 SECOND") * F.floor(count)
