@@ -50,7 +50,10 @@ def deliver(folder: Path | str, name: str, rows: Rows) -> None:
     """Add one file to a source table."""
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(SPECS[name].schema, rows), target / f"{uuid4().hex}.parquet")
+    # A running stream must never see half a file, and it ignores hidden ones.
+    hidden = target / f".{uuid4().hex}.parquet"
+    pq.write_table(_arrow(SPECS[name].schema, rows), hidden)
+    hidden.rename(target / hidden.name[1:])
 
 
 def _comparable(value: object) -> object:

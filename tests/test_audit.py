@@ -146,6 +146,8 @@ def test_a_check_that_cannot_run_fails_without_stopping_the_others(spark):
         audit = run_checks(draft, groups)
         report = by_first_column(audit.report)
         assert not audit.passed and report["sound"].passed and "missing" in report["broken"].error
+        assert list(audit.errors) == ["broken"]
+        assert [row.passed for row in audit.headlines().collect()] == [False] * 9
         assert not run_checks(draft, {}).passed
 
 

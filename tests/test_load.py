@@ -11,6 +11,7 @@ from tests.hospitals import at, day, sample_hospital
 from tests.support import bag, by_first_column, write_extracts
 from wardstar.model.rules import Rules
 from wardstar.model.star_tables import DIM_PROVIDER, FACT_ENCOUNTERS, STAR_TABLES
+from wardstar.plans.rebuild import rebuild_and_report
 from wardstar.plans.strict_load import strict_load_gate
 from wardstar.plans.table_loads import load_dim_provider, rejected_rows
 from wardstar.sources.extracts import Extracts
@@ -202,3 +203,10 @@ def test_a_new_warehouse_has_typed_tables_with_only_declared_rows(spark):
         assert star[spec.name].dtypes == [(field.name, field.type) for field in spec.fields]
     with pytest.raises(LookupError):
         warehouse.loaded_through()
+
+
+def test_a_rebuild_refuses_a_location_that_holds_an_earlier_run(spark, sample, tmp_path):
+    sample.copy_to(tmp_path)
+    with pytest.raises(FileExistsError):
+        rebuild_and_report(spark, sample.source_dir, str(tmp_path))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["warehouse"]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tests.support import bag, by_first_column, table
 from wardstar.model.spec import Field, TableSpec
 from wardstar.model.star_tables import LOAD_STAMP
-from wardstar.operators.constraints import ConstraintViolation
+from wardstar.operators import joins
+from wardstar.operators.constraints import ConstraintViolation, count_violations
 from wardstar.operators.keys import assign_surrogate_keys
 from wardstar.operators.merge import first_per_key, last_per_key
+from wardstar.runtime.scratch import stage
 from wardstar.warehouse.load import Load, Warehouse
 
 ITEMS = TableSpec(
@@ -71,6 +73,17 @@ def test_a_broken_constraint_stops_publication(warehouse):
     assert not warehouse.star()
 
 
+@pytest.mark.parametrize("small_bytes", [0, 2_000, 2**20], ids=["neither", "rows", "both"])
+def test_dangling_keys_are_counted_whichever_side_is_small(spark, monkeypatch, small_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", small_bytes)
+    fields = (Field("id", "int"), Field("sk", "bigint", references=ITEMS))
+    uses = TableSpec("uses", fields, key=("id",))
+    rows = table(spark, uses.schema, [(1, 5), (2, -5), (3, -5), (3, None)]).repartition(1)
+    parents = {ITEMS.name: stage(spark.range(5_000).toDF("sk"))}
+    broken = count_violations(stage(rows), uses, parents)
+    assert bag(broken) == bag([("sk_listed", 2), ("id_unique", 2)])
+
+
 def test_accumulate_treats_null_as_a_key(spark, warehouse):
     totals = TableSpec("totals", (Field("name", "string"), Field("n", "bigint")), key=("name",))
     for rows in ([("a", 1), (None, 2)], [(None, 3), ("b", 4)]):

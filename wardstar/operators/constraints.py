@@ -62,37 +62,53 @@ def faulty_rows(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
 
 def offending_rows(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """Each row once for every rule that it breaks, which is named in `rule_name`."""
-    found = [_row_and_reference_offences(rows, spec, parents)]
+    found = {
+        rule: _unlisted(rows, listed, column) for rule, column, listed in _references(spec, parents)
+    }
     for rule, columns, repeated in _repeated_values(rows, spec):
         # Repeats are rare, and looking for their rows would shuffle the table a second time.
         if not repeated.isEmpty():
             values = repeated.select(*columns)
-            sharing = join_on(rows, values, columns, "left_semi", null_safe=spec.nullable_key)
-            found.append(sharing.withColumn("rule_name", F.lit(rule)))
-    return stack(found)
+            found[rule] = join_on(rows, values, columns, "left_semi", null_safe=spec.nullable_key)
+    return stack([_own_faults(rows, spec), *_named(found)])
 
 
 def count_violations(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """One row per broken rule: `rule_name` and the number of `offending_rows`."""
-    found = [_row_and_reference_offences(rows, spec, parents).selectExpr("rule_name", "1L _rows")]
-    for rule, _, repeated in _repeated_values(rows, spec):
-        found.append(repeated.select(F.lit(rule).alias("rule_name"), "_rows"))
-    return stack(found).groupBy("rule_name").agg(F.sum("_rows").alias("offending_rows"))
+    found = {rule: repeated.select("_rows") for rule, _, repeated in _repeated_values(rows, spec)}
+    single = rows.withColumn("_rows", F.lit(1))
+    for rule, column, listed in _references(spec, parents):
+        # Where the join may shuffle, each value goes once, however many rows point to it.
+        pointing = single if is_small(listed) else _counted(rows, [column])
+        found[rule] = _unlisted(pointing, listed, column).select("_rows")
+    offences = stack([_own_faults(single, spec).select("rule_name", "_rows"), *_named(found)])
+    return offences.groupBy("rule_name").agg(F.sum("_rows").alias("offending_rows"))
+
+
+def _named(found: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    return (rows.withColumn("rule_name", F.lit(rule)) for rule, rows in found.items())
+
 
+def _counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
 
-def _row_and_reference_offences(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+
+def _own_faults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     faulty = faulty_rows(rows, null_faults(spec) | length_faults(spec))
-    found = [faulty.select(*rows.columns, F.explode("broken_rules").alias("rule_name"))]
+    return faulty.withColumn("rule_name", F.explode("broken_rules")).drop("broken_rules")
+
+
+def _references(spec: TableSpec, parents: Tables) -> Iterator[tuple[str, str, DataFrame]]:
+    """For each column that points to a table: the rule, the column, and the values it may have."""
     for field in spec.fields:
         if parent := field.references:
             listed = parents[parent.name].selectExpr(f"{parent.id_column} AS {field.name}")
-            orphans = _unlisted(rows.where(F.isnotnull(field.name)), listed, field.name)
-            found.append(orphans.withColumn("rule_name", F.lit(f"{field.name}_listed")))
-    return stack(found)
+            yield f"{field.name}_listed", field.name, listed
 
 
 def _unlisted(rows: DataFrame, listed: DataFrame, on: str) -> DataFrame:
-    """An anti join that shuffles only if both sides are large."""
+    """The rows whose non-null `on` is not listed. Shuffles only if both sides are large."""
+    rows = rows.where(F.isnotnull(on))
     if is_small(listed):
         listed = F.broadcast(listed)
     elif is_small(rows):
@@ -108,5 +124,4 @@ def _repeated_values(
     for columns in (spec.key, *singles):
         nulls_count = columns == spec.key and spec.nullable_key
         compared = rows if nulls_count else rows.dropna(subset=list(columns))
-        counted = compared.groupBy(*columns).agg(F.count("*").alias("_rows"))
-        yield f"{'_'.join(columns)}_unique", columns, counted.where("_rows > 1")
+        yield f"{'_'.join(columns)}_unique", columns, _counted(compared, columns).where("_rows > 1")
