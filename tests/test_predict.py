@@ -1,4 +1,4 @@
-"""Models are judged on rows that they were not fitted to, and must not see what comes later."""
+"""Models are evaluated on rows that they were not fitted to, and must not see what comes later."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@ WITH lags AS (
     FROM billing JOIN encounters USING (encounter_id)
     UNION ALL
     SELECT 'encounter_changes', encounter_id, changed_at::DATE - encounter_date::DATE
-    FROM judged WHERE change_id IS NOT NULL
+    FROM screened WHERE change_id IS NOT NULL
     UNION ALL
     SELECT unnest(['claims', 'encounter_changes']), NULL, NULL
 )

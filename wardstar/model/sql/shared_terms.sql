@@ -4,7 +4,7 @@ payable AS (
     SELECT * FROM billing WHERE claim_status <> 'Denied'
 ),
 -- Encounters and edits, each with whether the fact can hold it.
-judged AS (
+screened AS (
     SELECT *,
            encounter_type IS NOT NULL
            AND coalesce(year(encounter_date) BETWEEN 2023 AND 2027, true)
@@ -12,7 +12,7 @@ judged AS (
     FROM (FROM encounters UNION ALL BY NAME SELECT DISTINCT * FROM encounter_changes)
 ),
 current_visits AS (
-    SELECT * FROM judged
+    SELECT * FROM screened
     WHERE change_id IS NULL OR loadable
     QUALIFY row_number() OVER (
         PARTITION BY encounter_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
@@ -20,7 +20,7 @@ current_visits AS (
 -- Encounters as extracted and as they now stand, with everything that follows from one row.
 described AS (
     WITH versions AS (
-        SELECT 'extract' AS version, * FROM judged WHERE change_id IS NULL
+        SELECT 'extract' AS version, * FROM screened WHERE change_id IS NULL
         UNION ALL
         SELECT 'current', * FROM current_visits
     )
@@ -86,7 +86,7 @@ facts AS (
     WHERE loadable
 ),
 fact_ids AS (
-    SELECT encounter_id FROM judged WHERE change_id IS NULL AND loadable
+    SELECT encounter_id FROM screened WHERE change_id IS NULL AND loadable
 ),
 fact_diagnoses AS (
     SELECT encounter_id, diagnosis_id, min(diagnosis_sequence) AS diagnosis_sequence

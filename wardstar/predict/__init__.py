@@ -1 +1 @@
-"""Models fitted with Spark ML. Each is trained on earlier rows and judged on later ones."""
+"""Models fitted with Spark ML. Each is trained on earlier rows and evaluated on later ones."""

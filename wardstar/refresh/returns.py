@@ -39,8 +39,8 @@ def admit_arrivals(warehouse: Warehouse, src: Tables, recompute_days: int = RECO
     with warehouse.load("admit_arrivals") as load:
         changes, encounters = src["encounter_changes"], src["encounters"]
         set_aside_invalid_changes(load, changes)
-        known = encounters.join(changes, "encounter_id", "left_semi")
         latest = latest_valid_changes(changes, load.rules).select(*ENCOUNTERS.columns)
+        known = encounters.join(latest, "encounter_id", "left_semi")
         arrivals = load.stage(latest.join(known, "encounter_id", "left_anti"))
 
         # A new visit can only bring a next start forward, so older visits need not be read.

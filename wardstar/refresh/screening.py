@@ -32,13 +32,13 @@ def screen_patient_changes(store: TableStore, patients: DataFrame, changes: Data
         owners = draft.stage(record_number_owners(patients, changes))
         owned = look_up(changes.distinct(), owners, "mrn", {"owner_id": None})
         broken_rules = names_where(faults).alias("broken_rules")
-        judged = draft.stage(owned.select(*changes.columns, broken_rules))
+        screened = draft.stage(owned.select(*changes.columns, broken_rules))
         is_sound = F.size("broken_rules") == 0
         run_together(
             changes.sparkSession,
             [
-                lambda: draft.replace(ACCEPTED, judged.where(is_sound).drop("broken_rules")),
-                lambda: draft.replace(REJECTED, judged.where(~is_sound)),
+                lambda: draft.replace(ACCEPTED, screened.where(is_sound).drop("broken_rules")),
+                lambda: draft.replace(REJECTED, screened.where(~is_sound)),
             ],
         )
         return draft.publish()

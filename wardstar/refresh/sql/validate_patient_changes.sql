@@ -6,7 +6,7 @@ WITH edits AS (
                 FROM patient_changes other WHERE other.mrn = edit.mrn)) AS owner_id
     FROM (SELECT DISTINCT * FROM patient_changes) edit
 ),
-judgements AS (
+findings AS (
     SELECT change_id, patient_id,
            length(first_name) > 100 AS first_name_length,
            length(last_name) > 100 AS last_name_length,
@@ -15,5 +15,5 @@ judgements AS (
     FROM edits
 )
 SELECT change_id, rule_name, patient_id
-FROM (UNPIVOT judgements ON * EXCLUDE (change_id, patient_id) INTO NAME rule_name VALUE broken)
+FROM (UNPIVOT findings ON * EXCLUDE (change_id, patient_id) INTO NAME rule_name VALUE broken)
 WHERE broken

@@ -84,7 +84,8 @@ class Snapshot(Mapping[str, DataFrame]):
         return name in self._tables
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
+        # A copy, because another thread may add a table to a draft meanwhile.
+        return iter(list(self._tables))
 
     def __len__(self) -> int:
         return len(self._tables)

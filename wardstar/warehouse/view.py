@@ -54,9 +54,15 @@ class StarView(Star):
     def of_extracts(cls, spark: SparkSession, source_dir: str) -> StarView:
         return cls(spark, Extracts(spark, source_dir))
 
+    def __contains__(self, name: object) -> bool:
+        return name in _SPECS
+
     def __iter__(self) -> Iterator[str]:
         return iter(_SPECS)
 
+    def __len__(self) -> int:
+        return len(_SPECS)
+
     def __getitem__(self, name: str) -> DataFrame:
         spec = _SPECS[name]
         if spec is FACT_ENCOUNTERS:
