@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute URI, scheme included, for readers that do not go through Hadoop."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -43,11 +47,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create the file whole or not at all. Raises `FileExistsError` if it is there."""
         pending = Location(self.spark, f"{self.uri}.{uuid4().hex}.pending")._path
         stream = self._fs.create(pending, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(pending, self._path):
