@@ -30,6 +30,7 @@ from wardstar.runtime.scratch import scratch_folder, stage
 THRESHOLD = 0.5
 DOCUMENTS_PER_LABEL = 8_000
 MAX_FEATURES = 20_000
+PENALTY = 3.0
 BATCH_BYTES = 2**19
 
 _VERDICT = "score double, sentences array<struct<start: long, end: long, score: double>>"
@@ -121,10 +122,13 @@ def _vocabulary(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.nd
     """The sorted features that lean most towards toxic texts, and by how many standard errors."""
     share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     counts = map_batches(sample, _count_features, "hash long, toxic long, clean long")
-    toxic, either = F.sum("toxic"), F.sum("toxic") + F.sum("clean")
-    lean = F.try_divide(toxic - either * share, F.sqrt(either * share * (1 - share)))
-    leaning = counts.groupBy("hash").agg(lean.alias("lean"), toxic.alias("toxic"))
-    best = leaning.where("toxic > 1 AND lean > 2").orderBy(F.desc("lean"), "hash")
+    toxic, clean = F.sum("toxic"), F.sum("clean")
+    excess = toxic * (1 - share) - clean * share
+    lean = F.try_divide(excess, F.sqrt((toxic + clean) * share * (1 - share)))
+    # Common words lean as soon as toxic texts are a little longer, but they do not double the odds.
+    is_telling = (toxic > 1) & (excess > clean * share) & (lean > 2)
+    leaning = counts.groupBy("hash").agg(lean.alias("lean"), is_telling.alias("is_telling"))
+    best = leaning.where("is_telling").orderBy(F.desc("lean"), "hash")
     chosen = best.limit(max_features).toArrow()
     hashes = chosen["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
@@ -171,7 +175,7 @@ def train_toxicity_model(
     labels: DataFrame,
     documents_per_label: int = DOCUMENTS_PER_LABEL,
     max_features: int = MAX_FEATURES,
-    penalty: float = 1.0,
+    penalty: float = PENALTY,
 ) -> ToxicityModel:
     """Learn from the documents that `labels(doc_id, toxic)` marks as toxic or clean.
 
