@@ -14,6 +14,8 @@ import numpy as np
 STEPS = 600
 LEARNING_RATE = 0.2
 INITIAL_LOGIT = -8.0
+# The prior on the bias is one negative bag with this many instances, however small the real bags.
+PRIOR_INSTANCES = 100_000
 
 
 def softplus(logits: np.ndarray | float) -> np.ndarray:
@@ -62,6 +64,7 @@ def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float, float]:
     for step in range(1, STEPS + 1):
         gradient = loss_gradient(bags, parameters)
         gradient[:-2] += penalties
+        gradient[-2] += PRIOR_INSTANCES * probability(softplus(parameters[-2]))
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-3)
