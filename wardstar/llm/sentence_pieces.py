@@ -34,10 +34,12 @@ from wardstar.llm.tasks import (
     offsets_of,
     to_binary,
 )
-from wardstar.llm.token_ids import LONGEST_CACHED_WORD, share_vocabulary, trim_cache
+from wardstar.llm.token_ids import share_vocabulary
 from wardstar.llm.viterbi import Lattice
 
 BATCH_BYTES = 2**20
+CACHED_WORDS = 600_000
+LONGEST_CACHED_WORD = 32
 SPACE = "▁"
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -71,7 +73,7 @@ class PieceCodec:
             surface = b""
             if entry.type == _Type.NORMAL:
                 self._ids[entry.piece], scores[entry.piece] = _packed(token_id), entry.score
-                surface = entry.piece.replace(SPACE, " ").encode()
+                surface = entry.piece.encode()
             elif entry.type == _Type.BYTE:
                 surface = bytes([int(entry.piece[1:-1], 16)])
                 self._byte_ids[surface[0]] = _packed(token_id)
@@ -106,7 +108,9 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         ids, offsets = from_binary(pa.array(map(self._encode_text, texts), pa.binary()), "<i4")
-        trim_cache(self._known)
+        # Frequent words tend to come first, so the newest are the ones to forget.
+        for _ in range(len(self._known) - CACHED_WORDS):
+            self._known.popitem()
         return pa.ListArray.from_arrays(offsets, ids)
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:
@@ -116,9 +120,9 @@ class PieceCodec:
         surfaces = self._surfaces.take(np.where((ids < 0) | (ids > foreign), foreign, ids))
         content, bounds = from_binary(surfaces, "u1")
         firsts = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        added = b" " if self._adds_space else b""
+        added = SPACE if self._adds_space else ""
         texts = to_binary(content, bounds[firsts]).to_pylist()
-        return [text.removeprefix(added).decode(errors="replace") for text in texts]
+        return [t.decode(errors="replace").removeprefix(added).replace(SPACE, " ") for t in texts]
 
 
 @lru_cache(maxsize=1)

@@ -66,7 +66,7 @@ def _write_partition(
         sizes.append(held)
         parts, held = [], 0
 
-    for batch in by_text_size(batches, min(BATCH_BYTES, file_tokens)):
+    for batch in by_text_size(batches, min(BATCH_BYTES, 2 * file_tokens)):
         ids, offsets = encoder.encode(batch["text"], end_id)
         parts.append((batch["doc_id"], ids, np.diff(offsets)))
         held += len(ids)

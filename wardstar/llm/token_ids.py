@@ -17,9 +17,8 @@ from wardstar.llm.tasks import from_binary, offsets_of, to_binary
 
 # How ids are laid out in the binary columns that the operators return.
 ID_TYPE = "<u4"
-BATCH_BYTES = 2**22
-CACHED_WORDS = 600_000
-LONGEST_CACHED_WORD = 32
+BATCH_BYTES = 2**23
+CACHE_BYTES = 2**26
 WORDS_PER_CALL = 128
 
 _PROBE = " It's  of the\tU.S. ,\n12 3\r\n\v\fné ́e 語 - a "
@@ -35,13 +34,6 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-def trim_cache(cache: dict) -> None:
-    """Bound a cache of words by dropping the newest: frequent words tend to come first."""
-    if len(cache) > CACHED_WORDS:
-        for _ in range(len(cache) - CACHED_WORDS * 3 // 4):
-            cache.popitem()
-
-
 class Encoder:
     """Gives the library's ids, without special tokens, truncation or padding.
 
@@ -53,31 +45,42 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        by_word = b"".join(self._encode_words(_PROBE.split()))
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        by_word = b"".join(self._encode_words(_PROBE.split()).to_pylist())
         self._drops_white_space = by_word == self._encode_text(_PROBE)
 
     def _encode_text(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _encode_words(self, words: list[str]) -> np.ndarray:
+    def _encode_words(self, words: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return to_binary(np.array(encoding.ids, ID_TYPE), offsets).to_numpy(zero_copy_only=False)
+        return to_binary(np.array(encoding.ids, ID_TYPE), offsets)
+
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Encode the words that are new, and give every word's place among those remembered."""
+        # Hashing the batch's few words and streaming the others past them is the cheaper way round.
+        met = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+        new = distinct.take(missing)
+        calls = np.array_split(new.to_numpy(zero_copy_only=False), len(new) // WORDS_PER_CALL + 1)
+        encoded = (self._encode_words(words.tolist()) for words in calls)
+        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
+        self._words = pa.concat_arrays([self._words, new])
+        return places
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        missing = np.flatnonzero(np.equal(encoded, None))
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            some = missing[first : first + WORDS_PER_CALL]
-            encoded[some] = self._encode_words(distinct[some].tolist())
-        fresh = zip(distinct[missing], encoded[missing])
-        self._known.update((word, ids) for word, ids in fresh if len(word) <= LONGEST_CACHED_WORD)
-        trim_cache(self._known)
-        ids, offsets = from_binary(pa.array(encoded, pa.binary()).take(words.indices), ID_TYPE)
+        places = self._remember(words.dictionary)
+        ids, offsets = from_binary(self._word_ids.take(places).take(words.indices), ID_TYPE)
+        if self._words.nbytes + self._word_ids.nbytes > CACHE_BYTES:
+            # Frequent words tend to come first, so the newer half is the one to forget.
+            kept = len(self._words) // 2
+            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
         return ids, offsets[split.offsets.to_numpy()]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
