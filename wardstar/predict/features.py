@@ -9,9 +9,6 @@ from wardstar.functions.dates import elapsed_hours
 from wardstar.model.rules import ENCOUNTER_TYPES
 from wardstar.operators.joins import look_up
 
-# Longer gaps than this are mistyped years, and would otherwise dominate a fit.
-LONGEST_PLAUSIBLE_DAYS = 365
-
 
 def log_scale(value: Column | str) -> Column:
     """log(1 + value); null for a negative value."""
@@ -19,9 +16,9 @@ def log_scale(value: Column | str) -> Column:
 
 
 def stay_days() -> Column:
-    """The visit's length in days; null if it is open, reversed or implausibly long."""
+    """The visit's length in days; null if it is open or reversed."""
     length = elapsed_hours(F.col("encounter_date"), F.col("discharge_date")).cast("double") / 24
-    return F.when(length.between(0, LONGEST_PLAUSIBLE_DAYS), length)
+    return F.when(length >= 0, length)
 
 
 def visit_kind() -> Column:

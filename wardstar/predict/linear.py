@@ -71,7 +71,7 @@ def _fit_and_score(
     model: Estimator,
     score: Column,
 ) -> DataFrame:
-    """Predictions stay within the range of the training labels; they are 0 without any."""
+    """If all training labels are equal, that is every prediction; without any it is 0."""
     inputs = features.columns()
     inputs |= {"label": label.cast("double"), "is_train": is_train}
     table = stage(rows.select(*keep, *(value.alias(name) for name, value in inputs.items())))
@@ -90,5 +90,4 @@ def _fit_and_score(
         model.setParams(regParam=PRIOR_ROWS / count, standardization=False),
     ]
     scored = Pipeline(stages=steps).fit(train).transform(table)
-    bounded = F.least(F.greatest(score, F.lit(lowest)), F.lit(highest))
-    return scored.select(*keep, bounded.alias("prediction"))
+    return scored.select(*keep, score.alias("prediction"))

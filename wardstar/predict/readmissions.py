@@ -27,11 +27,10 @@ from wardstar.warehouse.view import StarView
 # period. Testing ends a horizon before the data does, so no test label is cut short.
 TEST_PERIOD = (datetime(2025, 7, 1), datetime(2025, 12, 1))
 HISTORY_DAYS = (30, 180)
-OLDEST_PLAUSIBLE_AGE = 110
 
 
 def _age_scale(age: Column) -> Column:
-    return F.when(age.between(0, OLDEST_PLAUSIBLE_AGE), (age - 60) / 20)
+    return F.when(age >= 0, (age - 60) / 20)
 
 
 def score_stays(src: Tables, test_period: tuple[datetime, datetime] = TEST_PERIOD) -> DataFrame:

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from wardstar.model.rules import CLAIM_STATUSES, DEFAULT_RULES, DENIED, PENDING, Rules
 from wardstar.model.spec import Tables
-from wardstar.predict.features import (
-    LONGEST_PLAUSIBLE_DAYS,
-    log_scale,
-    stay_days,
-    visit_kind,
-    with_specialty,
-)
+from wardstar.predict.features import log_scale, stay_days, visit_kind, with_specialty
 from wardstar.predict.linear import TEST, TRAIN, Features, predict_probability, predict_value
 from wardstar.sources.extracts import Extracts
 from wardstar.warehouse.facts import with_child_totals
@@ -32,7 +26,7 @@ def score_claims(src: Tables, test_from: date = TEST_FROM) -> DataFrame:
     claims = claims.join(src["encounters"], "encounter_id", "left")
     claims = with_specialty(claims, src["providers"])
     delay = F.datediff("claim_date", F.coalesce("discharge_date", "encounter_date"))
-    delay = F.when(delay.between(0, LONGEST_PLAUSIBLE_DAYS), delay)
+    delay = F.when(delay >= 0, delay)
     features = Features(
         numeric={"amount": log_scale("claim_amount") - 6, "delay": log_scale(delay)},
         categorical={
@@ -88,7 +82,8 @@ def estimate_revenue(
         is_train=F.col("split") == TRAIN,
         keep=["encounter_id", *labelled],
     )
-    return scored.withColumn("predicted_allowed", F.expm1("prediction")).drop("prediction")
+    amount = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    return scored.withColumn("predicted_allowed", amount).drop("prediction")
 
 
 def claim_denial_model(spark: SparkSession, source_dir: str) -> DataFrame:
