@@ -70,18 +70,28 @@ def offending_rows(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFra
         if not repeated.isEmpty():
             values = repeated.select(*columns)
             found[rule] = join_on(rows, values, columns, "left_semi", null_safe=spec.nullable_key)
-    return stack([_own_faults(rows, spec), *_named(found)])
+    return stack([_with_rule_names(rows, null_faults(spec) | length_faults(spec)), *_named(found)])
 
 
 def count_violations(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
-    """One row per broken rule: `rule_name` and the number of `offending_rows`."""
+    """One row per broken rule: `rule_name` and the number of `offending_rows`.
+
+    One scan checks all required columns, lengths and references to small tables. Only unique keys
+    and references to large tables take a pass of their own, over just their columns.
+    """
     found = {rule: repeated.select("_rows") for rule, _, repeated in _repeated_values(rows, spec)}
-    single = rows.withColumn("_rows", F.lit(1))
+    faults, marked = null_faults(spec) | length_faults(spec), rows
     for rule, column, listed in _references(spec, parents):
-        # Where the join may shuffle, each value goes once, however many rows point to it.
-        pointing = single if is_small(listed) else _counted(rows, [column])
-        found[rule] = _unlisted(pointing, listed, column).select("_rows")
-    offences = stack([_own_faults(single, spec).select("rule_name", "_rows"), *_named(found)])
+        if is_small(listed):
+            # Under its own name, the outer column would be taken for that of the parent.
+            same = F.broadcast(listed).where(F.col(column) == F.col(rule).outer())
+            marked = marked.withColumn(rule, F.col(column)).withColumn(rule, same.exists())
+            faults[rule] = F.isnotnull(column) & ~F.col(rule)
+        else:
+            # The join may shuffle, so each value goes once, however many rows point to it.
+            found[rule] = _unlisted(_counted(rows, [column]), listed, column).select("_rows")
+    by_row = _with_rule_names(marked, faults).selectExpr("rule_name", "1 AS _rows")
+    offences = stack([by_row, *_named(found)])
     return offences.groupBy("rule_name").agg(F.sum("_rows").alias("offending_rows"))
 
 
@@ -93,8 +103,8 @@ def _counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
 
 
-def _own_faults(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    faulty = faulty_rows(rows, null_faults(spec) | length_faults(spec))
+def _with_rule_names(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    faulty = faulty_rows(rows, faults)
     return faulty.withColumn("rule_name", F.explode("broken_rules")).drop("broken_rules")
 
 
