@@ -128,6 +128,10 @@ def awkward_hospital(seed: int = 7) -> dict[str, list[tuple]]:
     def code_id():
         return often(pick(-1, 99, *range(8, 14), *range(8, 14)))
 
+    def claim():
+        status = often(pick("Paid", "Pending", "Denied"))
+        return visit_id(), amount(), amount(), often(moment().date()), status
+
     return {
         "specialties": [
             (1, "Eye", "E"),
@@ -163,4 +167,16 @@ def awkward_hospital(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "patient_changes": feed((pick(0, 0, 0, *range(13)), *person()) for _ in range(80)),
         "encounter_changes": feed((rng.randrange(240, 320), *visit()) for _ in range(160)),
+        "provider_changes": feed(
+            (pick(1, 2, 7, 99), "Dee", "Ash", "DO", pick(1, 2, 3, 99, None), pick(1, 2, None))
+            for _ in range(12)
+        ),
+        "encounter_diagnosis_changes": feed(
+            (rng.randrange(880, 940), visit_id(), code_id(), often(pick(0, 1, 2))) for _ in range(70)
+        ),
+        "encounter_procedure_changes": feed(
+            (rng.randrange(570, 630), visit_id(), code_id(), often(moment().date()))
+            for _ in range(70)
+        ),
+        "billing_changes": feed((rng.randrange(420, 480), *claim()) for _ in range(90)),
     }

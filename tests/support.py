@@ -39,7 +39,7 @@ def table(spark: SparkSession, schema: str, rows: Rows) -> DataFrame:
 
 
 def write_extracts(parent: Path, tables: Mapping[str, Rows]) -> str:
-    """Write all twelve source tables to a new folder; those not given are empty."""
+    """Write all extracts and feeds to a new folder; those not given are empty."""
     folder = parent / f"extracts-{uuid4().hex[:8]}"
     for name in SPECS:
         deliver(folder, name, tables.get(name, []))

@@ -6,11 +6,13 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.hospitals import at, day, sample_hospital
 from tests.support import bag, by_first_column, write_extracts
 from wardstar.model.rules import Rules
 from wardstar.model.star_tables import DIM_PROVIDER, FACT_ENCOUNTERS, STAR_TABLES
+from wardstar.operators.constraints import ConstraintViolation
 from wardstar.plans.rebuild import rebuild_and_report
 from wardstar.plans.strict_load import strict_load_gate
 from wardstar.plans.table_loads import load_dim_provider, rejected_rows
@@ -184,6 +186,12 @@ def test_a_load_that_stops_publishes_nothing_and_can_be_restarted(spark, sample,
         assert bag(restarted[name].drop("load_ts")) == bag(uninterrupted[name].drop("load_ts"))
 
 
+def test_a_dangling_key_stops_even_a_first_load_without_a_location(spark, sample, monkeypatch):
+    monkeypatch.setattr("wardstar.warehouse.facts.calendar_key", lambda column: F.lit(7))
+    with pytest.raises(ConstraintViolation, match="admit_date_key_listed: 5 rows"):
+        build.loaded_warehouse(spark, sample.src, None, FACT_ENCOUNTERS)
+
+
 def test_the_strict_gate_publishes_clean_sources_and_refuses_faulty_ones(spark, sample, tmp_path):
     location = str(tmp_path / "warehouse")
     gate = strict_load_gate(spark, sample.source_dir, location)

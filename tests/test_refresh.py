@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from decimal import Decimal
 
 import pytest
@@ -11,13 +10,11 @@ from tests.conftest import EXTRACTED_AT
 from tests.hospitals import at, day, sample_hospital
 from tests.support import assert_matches_sql, bag, by_first_column, write_extracts
 from wardstar.audit.reload import rehearse_reload
-from wardstar.model.rules import DEFAULT_RULES
 from wardstar.model.star_tables import FACT_ENCOUNTERS
 from wardstar.operators.joins import stack
 from wardstar.plain_sql import plain_sql
 from wardstar.plans.nightly import run_nightly_refresh
 from wardstar.refresh import encounters, patients, returns, screening
-from wardstar.refresh.changes import current_encounters
 from wardstar.refresh.children import append_procedures, post_late_claims
 from wardstar.refresh.patient_history import PATIENT_HISTORY, record_history
 from wardstar.sources.extracts import Extracts
@@ -77,7 +74,7 @@ def test_the_load_time_advances_only_with_a_published_refresh(warehouse, january
 
     before = facts_of(warehouse)
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(encounters, "extend_bridges", stop)
+        patched.setattr(encounters, "align_bridges", stop)
         encounters.reload_recent(warehouse, january, TONIGHT)
     assert (warehouse.loaded_through(), facts_of(warehouse)) == (EXTRACTED_AT, before)
 
@@ -93,9 +90,7 @@ def test_the_nightly_refresh_leaves_a_full_load_nothing_to_correct(warehouse, ja
     run_nightly_refresh(warehouse, january, TONIGHT)
     facts = facts_of(warehouse)
     assert not facts[2].is_readmit_30d and facts[4].total_allowed_amount == 60
-    current = ChainMap({"encounters": current_encounters(january, DEFAULT_RULES)}, january)
-    # Only the note of which edit was applied last is something that the extract lacks.
-    assert rehearse_reload(warehouse, current).changed_tables == ["dim_patient"]
+    assert rehearse_reload(warehouse, january).changed_tables == []
 
 
 def test_edits_after_a_full_load_see_the_new_extract(spark, warehouse, january, tmp_path):

@@ -10,16 +10,16 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from wardstar.audit.freshness import sources_as_they_stand
 from wardstar.audit.suite import run_audit
 from wardstar.plans.full_load import table_sizes
 from wardstar.plans.nightly import run_nightly_refresh
 from wardstar.plans.rebuild import rebuild_and_report
 from wardstar.plans.strict_load import run_strict_load
 from wardstar.predict.readmissions import adjusted_rates
-from wardstar.refresh.encounters import LOOKBACK_DAYS
 from wardstar.reports import estimates, readmissions, revenue, star_reports, utilization
 from wardstar.runtime.session import build_session
-from wardstar.sources.extracts import Extracts, open_sources
+from wardstar.sources.extracts import FILES_PER_BATCH_SETTING, Extracts, open_sources
 from wardstar.sources.ingest import ingest_source_tables
 from wardstar.sources.store import TableStore
 from wardstar.sources.synthetic import DEFAULT_SEED, write_volume_tables
@@ -92,14 +92,16 @@ def load(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Apply the change feeds and late rows to a loaded warehouse."""
+    """Bring a loaded warehouse up to date with the extracts and their change feeds."""
     src, warehouse = Extracts(spark, args.extracts), Warehouse(spark, args.warehouse)
-    run_nightly_refresh(warehouse, src, args.extracted_at, args.lookback_days)
+    run_nightly_refresh(warehouse, src, args.extracted_at)
     return True
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Resume a streaming job and process the files that have arrived."""
+    if args.files_per_batch:
+        spark.conf.set(FILES_PER_BATCH_SETTING, args.files_per_batch)
     STREAMS[args.job](spark, args.extracts, args.warehouse)
     return True
 
@@ -107,6 +109,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> bool:
 def audit(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run every check, show those that fail, and exit with status 1 if any does."""
     src, warehouse = open_sources(spark, args.sources), Warehouse(spark, args.warehouse)
+    if not args.ignore_feeds:
+        src = sources_as_they_stand(src, warehouse.star().rules)
     result = run_audit(warehouse, src, TableStore(spark, args.output))
     result.report.where("NOT passed").show(SHOWN_ROWS, truncate=60)
     return result.passed
@@ -139,7 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(name, help=LOCATIONS[name])
         return command
 
-    extracted_at = {"type": datetime.fromisoformat, "help": "source time; default: now in UTC"}
+    extracted_at = {"type": datetime.fromisoformat, "help": "the source time to log as reached"}
 
     command = add(generate, "output")
     command.add_argument("--encounters", type=int, required=True)
@@ -150,10 +154,12 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--calendar", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"))
     command.add_argument("--extracted-at", **extracted_at)
     command = add(refresh, "extracts", "warehouse")
-    command.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     command.add_argument("--extracted-at", **extracted_at)
-    add(stream, "extracts", "warehouse").add_argument("job", choices=STREAMS)
-    add(audit, "sources", "warehouse", "output")
+    command = add(stream, "extracts", "warehouse")
+    command.add_argument("job", choices=STREAMS)
+    command.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
+    command = add(audit, "sources", "warehouse", "output")
+    command.add_argument("--ignore-feeds", action="store_true", help="compare with extracts alone")
     command = add(report, "warehouse")
     command.add_argument("name", choices=REPORTS)
     command.add_argument("--save", help="write all rows to this new Parquet folder")

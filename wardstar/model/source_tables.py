@@ -1,4 +1,4 @@
-"""The hospital's visit database: ten table extracts and two change feeds."""
+"""The hospital's visit database: ten table extracts and six change feeds."""
 
 from __future__ import annotations
 
@@ -108,7 +108,16 @@ EXTRACTS = (
     ENCOUNTER_PROCEDURES,
     BILLING,
 )
-FEEDS = (PATIENT_CHANGES, ENCOUNTER_CHANGES)
+CHILDREN = (ENCOUNTER_DIAGNOSES, ENCOUNTER_PROCEDURES, BILLING)
+FEED_OF = {
+    PATIENTS: PATIENT_CHANGES,
+    ENCOUNTERS: ENCOUNTER_CHANGES,
+    PROVIDERS: _feed("provider_changes", PROVIDERS),
+    ENCOUNTER_DIAGNOSES: _feed("encounter_diagnosis_changes", ENCOUNTER_DIAGNOSES),
+    ENCOUNTER_PROCEDURES: _feed("encounter_procedure_changes", ENCOUNTER_PROCEDURES),
+    BILLING: _feed("billing_changes", BILLING),
+}
+FEEDS = tuple(FEED_OF.values())
 
 PATIENT_ATTRIBUTES = tuple(PATIENTS.columns[1:])
 

@@ -40,6 +40,8 @@ class TableSpec:
 
     `key` identifies a row across loads. `surrogate` names a column that the warehouse numbers
     itself. Files are sorted by `sort_by`, so that Parquet statistics can skip on those columns.
+    A table that is mostly looked up by one id column names it as `cluster_by`: it is then
+    partitioned by that column's hash bucket and sorted by the column.
     """
 
     name: str
@@ -48,6 +50,7 @@ class TableSpec:
     key: tuple[str, ...]
     surrogate: str | None = None
     sort_by: tuple[str, ...] = ()
+    cluster_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

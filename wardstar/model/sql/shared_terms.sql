@@ -62,7 +62,7 @@ facts AS (
            coalesce(patient.patient_id, -1) AS patient_id,
            coalesce(provider.provider_id, -1) AS provider_id,
            coalesce(specialty.specialty_id, -1) AS specialty_id,
-           if(specialty.specialty_id IS NULL, 'Unknown', specialty.specialty_name)
+           if(specialty.specialty_id <> -1, specialty.specialty_name, 'Unknown')
                AS specialty_name,
            coalesce(unit.department_id, -1) AS department_id,
            coalesce(home.department_id, -1) AS home_department_id,
@@ -109,6 +109,46 @@ current_patients AS (
     QUALIFY row_number() OVER (
         PARTITION BY patient_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
 ),
+current_providers AS (
+    FROM (FROM providers UNION ALL BY NAME FROM provider_changes)
+    QUALIFY row_number() OVER (
+        PARTITION BY provider_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+),
+current_diagnoses AS (
+    FROM (FROM encounter_diagnoses UNION ALL BY NAME FROM encounter_diagnosis_changes)
+    QUALIFY row_number() OVER (
+        PARTITION BY encounter_diagnosis_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+),
+current_procedures AS (
+    FROM (FROM encounter_procedures UNION ALL BY NAME FROM encounter_procedure_changes)
+    QUALIFY row_number() OVER (
+        PARTITION BY encounter_procedure_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+),
+current_claims AS (
+    FROM (FROM billing UNION ALL BY NAME FROM billing_changes)
+    QUALIFY row_number() OVER (
+        PARTITION BY billing_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+),
+-- The facts with all six feeds applied.
+refreshed_facts AS (
+    SELECT fact.* REPLACE (coalesce(provider.provider_id, -1) AS provider_id),
+           coalesce(specialties.specialty_id, -1) AS specialty_id,
+           coalesce(date_trunc('month', encounter_date)::DATE, DATE '1900-01-01') AS month,
+           (SELECT count(*) FROM current_diagnoses c WHERE c.encounter_id = fact.encounter_id)::INT
+               AS diagnosis_count,
+           (SELECT count(*) FROM current_procedures c WHERE c.encounter_id = fact.encounter_id)::INT
+               AS procedure_count,
+           coalesce(money.claims, 0)::INT AS claims,
+           coalesce(money.claimed, 0)::DECIMAL(14, 2) AS claimed,
+           coalesce(money.allowed, 0)::DECIMAL(14, 2) AS revenue
+    FROM current_facts fact
+    LEFT JOIN current_providers provider ON provider.provider_id = fact.provider_id
+    LEFT JOIN specialties ON specialties.specialty_id = provider.specialty_id
+    LEFT JOIN (SELECT encounter_id, count(*) AS claims, sum(claim_amount) AS claimed,
+                      sum(allowed_amount) AS allowed
+               FROM current_claims WHERE claim_status <> 'Denied' GROUP BY ALL) money
+           ON money.encounter_id = fact.encounter_id
+),
 -- The four core reports on both models.
 volume_report AS (
     SELECT 'source' AS model, month, specialty_name, encounter_type,

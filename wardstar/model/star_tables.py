@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from wardstar.model.rules import UNKNOWN, UNKNOWN_DATE, UNKNOWN_KEY
-from wardstar.model.source_tables import ENCOUNTER_CHANGES, ENCOUNTER_PROCEDURES, ENCOUNTERS
+from wardstar.model.source_tables import (
+    ENCOUNTER_CHANGES,
+    ENCOUNTER_PROCEDURES,
+    ENCOUNTERS,
+    FEED_OF,
+    PATIENTS,
+)
 from wardstar.model.spec import Field, TableSpec
 
 LOAD_STAMP = Field("load_ts", "timestamp_ntz", required=True)
 
 
-def _dimension(entity: str, *attributes: Field, natural_key: Field | None = None) -> TableSpec:
+def _dimension(
+    entity: str, *attributes: Field, natural_key: Field | None = None, is_large: bool = False
+) -> TableSpec:
     """A placeholder is a member with no source row behind it: Unknown, or an inferred member."""
     natural_key = natural_key or Field(f"{entity}_id", "bigint", required=True, unknown=UNKNOWN_KEY)
     surrogate = Field(f"{entity}_key", "bigint", required=True, unique=True, unknown=UNKNOWN_KEY)
@@ -19,6 +27,7 @@ def _dimension(entity: str, *attributes: Field, natural_key: Field | None = None
         (surrogate, natural_key, *attributes, placeholder, LOAD_STAMP),
         key=(natural_key.name,),
         surrogate=surrogate.name,
+        cluster_by=natural_key.name if is_large else None,
     )
 
 
@@ -71,7 +80,10 @@ DIM_PATIENT = _dimension(
     Field("mrn", "string", unknown="UNKNOWN"),
     Field("last_change_id", "bigint"),
     Field("last_changed_at", "timestamp_ntz"),
+    is_large=True,
 )
+# Where the patient dimension notes the edit that it shows, by the feed's names for those columns.
+PATIENT_POSITION = {"changed_at": "last_changed_at", "change_id": "last_change_id"}
 DIM_ENCOUNTER_TYPE = _dimension(
     "encounter_type",
     Field("is_inpatient", "boolean", required=True, unknown=False),
@@ -135,7 +147,7 @@ FACT_ENCOUNTERS = TableSpec(
     ),
     key=("encounter_id",),
     surrogate="encounter_sk",
-    sort_by=("admit_date_key",),
+    cluster_by="encounter_id",
 )
 BRIDGE_DIAGNOSES = TableSpec(
     "bridge_encounter_diagnoses",
@@ -168,12 +180,25 @@ REJECTED_ENCOUNTERS = _set_aside("rejected_encounters", ENCOUNTERS)
 REJECTED_PROCEDURES = _set_aside("rejected_procedures", ENCOUNTER_PROCEDURES)
 REJECTED_ENCOUNTER_CHANGES = _set_aside("rejected_encounter_changes", ENCOUNTER_CHANGES)
 
-# Every encounter as it now stands, loadable or not, with the edit that made it so. Only kept once
-# edits are merged batch by batch.
-CURRENT_ENCOUNTERS = TableSpec(
-    "current_encounters",
-    (*ENCOUNTERS.plain_fields, Field("changed_at", "timestamp_ntz"), Field("change_id", "bigint")),
+# Each id's latest edit, by source table. Those of patients are the dimension's own rows.
+LATEST_EDITS = {
+    table.name: TableSpec(f"latest_{feed.name}", feed.fields, key=table.key, sort_by=table.key)
+    for table, feed in FEED_OF.items()
+    if table is not PATIENTS
+}
+
+# When each patient's visits start and end, loadable or not. Only kept once edits are merged batch
+# by batch, so that a patient's visits can be found without reading everyone's.
+PATIENT_VISITS = TableSpec(
+    "patient_visits",
+    (
+        Field("encounter_id", "bigint", required=True),
+        Field("patient_id", "bigint"),
+        Field("encounter_date", "timestamp_ntz"),
+        Field("discharge_date", "timestamp_ntz"),
+    ),
     key=ENCOUNTERS.key,
+    cluster_by="patient_id",
 )
 
 # One row per published load. `loaded_through` and `batch_id` tell the next run where to resume.

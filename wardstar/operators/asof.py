@@ -50,16 +50,19 @@ def asof_next(
     time: str,
     value: Column,
     name: str,
+    probes_are_events: bool = False,
 ) -> DataFrame:
     """Add `name`: the `value` of the first other event whose `time` is strictly past `after`.
 
     An event with the probe's own `row_id` is passed over, and equal times go to the lowest id.
-    `value` must not be null; wrap nullable columns in a struct.
+    `value` must not be null; wrap nullable columns in a struct. If every probe is one of the events,
+    say so with `probes_are_events`; only the events are then sampled for oversized keys.
     """
     asking = _placed(probes, F.col(after), _AFTER_EVENTS, row_id)
     marks = _marks(events.where(F.isnotnull(time)), by, time, row_id, _value=value)
+    merged, sized_like = stack([asking, marks]), events if probes_are_events else None
     timeline = (
-        Timeline.of(stack([asking, marks]), by, _ORDER, among=_IS_EVENT, look_ahead=2)
+        Timeline.of(merged, by, _ORDER, among=_IS_EVENT, look_ahead=2, sized_like=sized_like)
         .following(_first=F.col("_value"), _first_id=_on_events("_tie"))
         .following(_second=_on_events("_first"))
     )

@@ -13,6 +13,10 @@ from wardstar.operators.timeline import Timeline
 LANES = 2**16
 
 
+def lane_of(key: Sequence[str]) -> Column:
+    return F.expr(f"pmod(xxhash64({', '.join(key)}), {LANES})")
+
+
 def _without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Fail the job at the first row that is marked `_is_repeat`."""
     message = f"concat('key given twice: ', to_json(struct({', '.join(key)})))"
@@ -45,7 +49,7 @@ def assign_surrogate_keys(
     given = surrogate if surrogate in rows.columns else "NULL"
     natural = ", ".join(key)
     lane = f"PARTITION BY _lane ORDER BY {natural}"
-    numbered = rows.selectExpr("*", f"pmod(xxhash64({natural}), {LANES}) AS _lane").selectExpr(
+    numbered = rows.withColumn("_lane", lane_of(key)).selectExpr(
         "*",
         f"count_if({given} IS NULL) OVER ({lane} ROWS UNBOUNDED PRECEDING) AS _turn",
         f"lag(struct({natural})) OVER ({lane}) <=> struct({natural}) AS _is_repeat",

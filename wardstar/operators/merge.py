@@ -48,9 +48,9 @@ def matching_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataF
 def newer_rows(
     latest: DataFrame, stored: DataFrame, spec: TableSpec, order: Sequence[str]
 ) -> DataFrame:
-    """The staged rows whose key is new, or that come later in `order` than its stored row."""
+    """The rows whose key is new, or that come later in `order` than its row in `stored`."""
     position = F.struct(*order)
-    applied = matching_rows(stored, latest, spec).select(*spec.key, position.alias("_applied"))
+    applied = stored.select(*spec.key, position.alias("_applied"))
     compared = latest.join(applied, list(spec.key), "left")
     return compared.where(F.isnull("_applied") | (position > F.col("_applied"))).drop("_applied")
 
@@ -60,13 +60,16 @@ class Offer:
     """Rows offered to a table, which is None if it does not exist yet.
 
     Each way of merging them returns only the rows to write, so that the cost of storing a change
-    follows the size of the change. `is_batch` says that `incoming` is staged and small.
+    follows the size of the change. `counterparts`, if given, are the stored rows that may share
+    a key with `incoming`; no others are compared. `highest` is the greatest surrogate key in use,
+    if that is known without a scan.
     """
 
     spec: TableSpec
     stored: DataFrame | None
     incoming: DataFrame
-    is_batch: bool = False
+    counterparts: DataFrame | None = None
+    highest: Column | None = None
 
     def upserted(self) -> DataFrame:
         """Rows that are new or differ from the stored row, whose surrogate key they keep.
@@ -97,9 +100,7 @@ class Offer:
         return both.groupBy(*self.spec.key).agg(*(F.sum(name).alias(name) for name in measures))
 
     def _counterparts(self) -> DataFrame:
-        if self.is_batch:
-            return matching_rows(self.stored, self.incoming, self.spec)
-        return self.stored
+        return self.stored if self.counterparts is None else self.counterparts
 
     def _join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         return join_on(left, right, self.spec.key, how, null_safe=self.spec.nullable_key)
@@ -107,5 +108,5 @@ class Offer:
     def _with_keys(self, rows: DataFrame) -> DataFrame:
         if (surrogate := self.spec.surrogate) is None:
             return rows
-        above = highest_key(self.stored, surrogate)
+        above = highest_key(self.stored, surrogate) if self.highest is None else self.highest
         return assign_surrogate_keys(rows, self.spec.key, surrogate, above)

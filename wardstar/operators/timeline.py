@@ -46,14 +46,16 @@ class Timeline:
         look_back: int = 0,
         look_ahead: int = 0,
         summed: str | None = None,
+        sized_like: DataFrame | None = None,
     ) -> Timeline:
         """Cut any oversized keys. `rows` is read more than once, so stage it if it is costly.
 
         The keywords say what the later steps need from beyond a row's slice: how many of the rows
         that satisfy `among` they look back or ahead, and which column they total. Rows with equal
-        `order` share a slice; end the order with an id so that ties can be cut.
+        `order` share a slice; end the order with an id so that ties can be cut. Whether any key
+        is oversized is judged from `sized_like`, if that is given because it is cheaper to read.
         """
-        cuts = _Cuts.find(rows, by, order)
+        cuts = _Cuts.find(rows, by, order, rows if sized_like is None else sized_like)
         if cuts is None:
             return cls(rows, by, order)
         lenders = cuts.assign_slices(rows.where(among), "inner")
@@ -144,12 +146,12 @@ class _Cuts:
     most: int
 
     @classmethod
-    def find(cls, rows: DataFrame, by: str, order: Sequence[str]) -> _Cuts | None:
+    def find(cls, rows: DataFrame, by: str, order: Sequence[str], probe: DataFrame) -> _Cuts | None:
         """None unless some key has two full slices and would fill half a shuffle partition."""
         spark = rows.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        sizes = estimate_key_sizes(rows, by, resolution=least)
+        sizes = estimate_key_sizes(probe, by, resolution=least)
         if sizes.largest <= max(2 * least, sizes.total / partitions / 2):
             return None
         slice_rows = max(least, sizes.total // min(partitions * SLICES_PER_PARTITION, MAX_SLICES))

@@ -46,7 +46,7 @@ def admit_arrivals(warehouse: Warehouse, src: Tables, recompute_days: int = RECO
         # A new visit can only bring a next start forward, so older visits need not be read.
         recent = load.star[FACT_ENCOUNTERS.name].where(in_window)
         sooner = (
-            with_next_start(recent, arrivals, "arrival")
+            with_next_start(recent, arrivals, "arrival", facts_are_visits=False)
             .where("least(arrival, next_encounter_date) IS DISTINCT FROM next_encounter_date")
             .withColumn("next_encounter_date", F.col("arrival"))
         )

@@ -33,6 +33,17 @@ class Location:
         """Bytes in the file, or in all files under the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> tuple[int, int]:
+        """A file's length and the time of its last change."""
+        status = self._fs.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
+    def parquet_columns(self) -> list[str]:
+        """The column names in a Parquet file's footer."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(self._fs.getConf(), self._path).getFileMetaData().getSchema()
+        return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
     def last_names(self, pattern: str, count: int | None = None) -> list[str]:
         """The names of the children that match a glob, sorted; only the last `count` if given."""
         matches = self._fs.globStatus((self / pattern)._path) or []

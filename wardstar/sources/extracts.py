@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,9 @@ from wardstar.runtime.files import Location
 from wardstar.runtime.session import run_together
 from wardstar.sources.store import TableStore
 
+FILES_PER_BATCH_SETTING = "spark.wardstar.filesPerBatch"
+FILES_PER_BATCH = 1000
+
 _SPECS = {spec.name: spec for spec in (*EXTRACTS, *FEEDS)}
 
 
@@ -21,49 +26,97 @@ class SchemaMismatch(ValueError):
 
 
 class Extracts(Mapping[str, DataFrame]):
-    """The source tables in `folder`, each a Parquet file or folder called `<table>.parquet`."""
+    """The source tables in `folder`, each a Parquet file or folder called `<table>.parquet`.
+
+    Spark reads a missing column as null, which a load would then store. Each table is therefore
+    checked against its declaration when it is first opened, and `SchemaMismatch` raised. Feeds and
+    streamed tables gather files from many deliveries, so each of their files is checked.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._sound: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SPECS[name].schema).parquet(self._path(name))
+        self._refuse(self._mismatches(_SPECS[name], each_file=_SPECS[name] in FEEDS))
+        return self._read(name)
+
+    def __contains__(self, name: object) -> bool:
+        return name in _SPECS and Location(self.spark, self._path(name)).exists()
 
     def __iter__(self) -> Iterator[str]:
-        return iter(_SPECS)
+        return (name for name in _SPECS if name in self)
 
     def __len__(self) -> int:
-        return len(_SPECS)
+        return sum(1 for _ in self)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(_SPECS[name].schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """A table as a stream of the files that arrive in it.
+
+        A backlog is worked off in batches of `files_per_batch`, by default as many as the session's
+        `FILES_PER_BATCH_SETTING` says. No file is left out.
+        """
+        self._refuse(self._mismatches(_SPECS[name], each_file=True))
+        limit = files_per_batch or self.spark.conf.get(FILES_PER_BATCH_SETTING, str(FILES_PER_BATCH))
+        reader = self.spark.readStream.schema(_SPECS[name].schema).option("maxFilesPerTrigger", limit)
         if Location(self.spark, self._path(name)).is_file():
             return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.folder)
         return reader.parquet(self._path(name))
 
     def verified(self, specs: Iterable[TableSpec] = EXTRACTS) -> Extracts:
-        """Check the files against their declarations; Spark would read a missing column as null."""
+        """Check several tables at once, and report all their mismatches together."""
         found = run_together(self.spark, (partial(self._mismatches, spec) for spec in specs))
-        if problems := [problem for table in found for problem in table]:
-            raise SchemaMismatch("; ".join(problems))
+        self._refuse([problem for table in found for problem in table])
         return self
 
-    def _mismatches(self, spec: TableSpec) -> list[str]:
-        stored = dict(self.spark.read.parquet(self._path(spec.name)).dtypes)
-        return [
-            f"{spec.name}.{field.name} is {stored.get(field.name, 'missing')}, not {field.type}"
-            for field in spec.fields
-            if stored.get(field.name) != field.type
-        ]
+    def delivery(self) -> str:
+        """A digest of the names, sizes and times of the extracts' files; the feeds do not count."""
+
+        def listing(name: str) -> list[tuple]:
+            return [(file.uri, *file.stamp()) for file in self._files(name)] if name in self else []
+
+        files = run_together(self.spark, (partial(listing, spec.name) for spec in EXTRACTS))
+        return hashlib.sha256(repr(files).encode()).hexdigest()
+
+    @staticmethod
+    def _refuse(problems: list[str]) -> None:
+        if problems:
+            raise SchemaMismatch("; ".join(problems))
+
+    def _mismatches(self, spec: TableSpec, *, each_file: bool = False) -> list[str]:
+        if spec.name not in self._sound:
+            stored = dict(self.spark.read.parquet(self._path(spec.name)).dtypes)
+            problems = [
+                f"{spec.name}.{field.name} is {stored.get(field.name, 'missing')}, not {field.type}"
+                for field in spec.fields
+                if stored.get(field.name) != field.type
+            ]
+            if problems:
+                return problems
+            self._sound.add(spec.name)
+        for file in self._files(spec.name) if each_file else ():
+            if file.uri not in self._sound:
+                if lacking := sorted(set(spec.columns).difference(file.parquet_columns())):
+                    return [f"{spec.name}.{name} is missing in {file.uri}" for name in lacking]
+                self._sound.add(file.uri)
+        return []
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_SPECS[name].schema).parquet(self._path(name))
+
+    def _files(self, name: str) -> list[Location]:
+        return [Location(self.spark, unquote(uri)) for uri in sorted(self._read(name).inputFiles())]
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
 
+def delivery_of(src: Tables) -> str | None:
+    """What identifies these very extracts, or None for tables that are not just their files."""
+    return src.delivery() if isinstance(src, Extracts) else None
+
+
 def open_sources(spark: SparkSession, location: str) -> Tables:
     """The source tables at `location`: a published source layer, or else verified extracts."""
     return TableStore(spark, location).latest() or Extracts(spark, location).verified()

@@ -7,6 +7,8 @@ that lists the folders of every table; readers follow the newest manifest::
     <location>/data/run-<id>/<table>-<id>/part-*.parquet
 
 A table is one or more folders, called layers, so that a small change writes only its own rows.
+The large first layer of a clustered table is partitioned by `key_bucket`, so that a small change
+also reads only a part of it.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.operators.joins import join_on, stack
+from wardstar.operators.pruning import MAX_BUCKETS, KeySet, bucket_of
 from wardstar.runtime.files import Location
 from wardstar.runtime.scratch import scratch_folder, stage
 
@@ -28,6 +31,10 @@ MAX_LAYERS = 8
 FOLD_BYTES = 64 * 2**20
 FOLD_SHARE = 0.25
 
+BUCKET = "key_bucket"
+BUCKETS_SETTING = "spark.wardstar.keyBuckets"
+BUCKETS = 8
+
 
 class ConcurrentPublish(RuntimeError):
     """Another run published first. Nothing of this run is visible; it can simply be repeated."""
@@ -39,6 +46,7 @@ class Layer:
 
     path: str
     overrides: bool
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -47,11 +55,20 @@ class StoredTable:
     layers: Sequence[Layer]
     key: Sequence[str] = ()
     nullable_key: bool = False
+    shared_key: bool = False
+    cluster_by: str | None = None
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         return join_on(left, right, self.key, how, null_safe=self.nullable_key)
 
 
+def _bucket_count(spark: SparkSession) -> int:
+    count = int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
+    if count < 1 or MAX_BUCKETS % count:
+        raise ValueError(f"{BUCKETS_SETTING} must be a power of two up to {MAX_BUCKETS}")
+    return count
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
@@ -94,19 +111,33 @@ class Snapshot(Mapping[str, DataFrame]):
         """Where a table's rows are, oldest first."""
         return [f"{self.location.uri}/{layer.path}" for layer in self._tables[name].layers]
 
-    def _scan(self, table: StoredTable, layers: Sequence[Layer]) -> DataFrame:
-        paths = (f"{self.location.uri}/{layer.path}" for layer in layers)
-        return self.location.spark.read.schema(table.schema).parquet(*paths)
+    def rows_of(self, name: str, keys: KeySet, column: str) -> DataFrame:
+        """A table's rows whose `column` is in `keys`, from only the partitions that can hold them."""
+        table = self._tables[name]
+        return keys.select(self._read(table, keys if column == table.cluster_by else None), column)
 
-    def _read(self, table: StoredTable) -> DataFrame:
+    def _scan(
+        self, table: StoredTable, layers: Sequence[Layer], keys: KeySet | None = None
+    ) -> DataFrame:
+        """Read one partitioned layer, or any number of plain ones."""
+        reader, buckets = self.location.spark.read, layers[0].buckets
+        paths = [f"{self.location.uri}/{layer.path}" for layer in layers]
+        if not buckets:
+            return reader.schema(table.schema).parquet(*paths)
+        rows = reader.schema(f"{table.schema}, {BUCKET} int").parquet(*paths)
+        if keys is not None:
+            rows = rows.where(F.col(BUCKET).isin(keys.buckets(buckets)))
+        return rows.drop(BUCKET)
+
+    def _read(self, table: StoredTable, keys: KeySet | None = None) -> DataFrame:
         """The rows that no later layer hides. The large first one only meets their keys."""
         first, *later = table.layers
-        overriding = [layer for layer in later if layer.overrides]
-        if not overriding:
-            return self._scan(table, table.layers)
-        hidden = self._scan(table, overriding).select(*table.key)
-        unchanged = table.join(self._scan(table, [first]), hidden, "left_anti")
-        return self._read_changes(table, later).unionByName(unchanged)
+        unchanged = self._scan(table, [first], keys)
+        if overriding := [layer for layer in later if layer.overrides]:
+            # A key can stand for many rows, and Spark cannot split this side of an anti join.
+            hidden = self._scan(table, overriding).select(*table.key)
+            unchanged = table.join(unchanged, hidden.distinct() if table.shared_key else hidden, "anti")
+        return self._read_changes(table, later).unionByName(unchanged) if later else unchanged
 
     def _read_changes(self, table: StoredTable, layers: Sequence[Layer]) -> DataFrame:
         if not any(layer.overrides for layer in layers[1:]):
@@ -145,10 +176,10 @@ class Draft(Snapshot):
         """Materialize a working result for as long as the draft is open."""
         return stage(rows, self._scratch)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table."""
-        layer = self._write(name, rows, overrides=False)
-        self._tables[name] = StoredTable(_schema_of(rows), [layer])
+    def replace(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, laid out for lookups by `cluster_by` if that is given."""
+        table = StoredTable(_schema_of(rows), [], cluster_by=cluster_by)
+        self._tables[name] = replace(table, layers=[self._write(name, table, rows, overrides=False)])
         return self[name]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -156,11 +187,21 @@ class Draft(Snapshot):
         return self._extend(name, rows, overrides=False)
 
     def patch(
-        self, name: str, rows: DataFrame, key: Sequence[str], *, nullable_key: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        *,
+        nullable_key: bool = False,
+        shared_key: bool = False,
     ) -> DataFrame:
-        """Add `rows` to the table, in place of all stored rows that share a key with them."""
+        """Add `rows` to the table, in place of all stored rows that share a key with them.
+
+        `shared_key` says that many of `rows` may have the same key.
+        """
         if name in self:
-            self._tables[name] = replace(self._tables[name], key=key, nullable_key=nullable_key)
+            keyed = {"key": key, "nullable_key": nullable_key, "shared_key": shared_key}
+            self._tables[name] = replace(self._tables[name], **keyed)
         return self._extend(name, rows, overrides=True)
 
     def publish(self) -> Snapshot:
@@ -177,10 +218,17 @@ class Draft(Snapshot):
             raise ConcurrentPublish(target.uri) from error
         return Snapshot(self.location, self.version, self._tables, self.properties)
 
-    def _write(self, name: str, rows: DataFrame, *, overrides: bool) -> Layer:
-        layer = Layer(f"data/{self._data.name}/{name}-{uuid4().hex[:8]}", overrides)
-        rows.write.parquet(f"{self.location.uri}/{layer.path}")
-        return layer
+    def _write(self, name: str, table: StoredTable, rows: DataFrame, *, overrides: bool) -> Layer:
+        """Write the layer that is to follow those of `table`."""
+        path = f"data/{self._data.name}/{name}-{uuid4().hex[:8]}"
+        buckets = _bucket_count(self.location.spark) if table.cluster_by and not table.layers else 0
+        partitions = [BUCKET] if buckets else []
+        if buckets:
+            rows = rows.withColumn(BUCKET, bucket_of(table.cluster_by, buckets))
+        if table.cluster_by:
+            rows = rows.sortWithinPartitions(*partitions, table.cluster_by)
+        rows.write.parquet(f"{self.location.uri}/{path}", partitionBy=partitions or None)
+        return Layer(path, overrides, buckets)
 
     def _extend(self, name: str, rows: DataFrame, *, overrides: bool) -> DataFrame:
         if name not in self:
@@ -188,7 +236,7 @@ class Draft(Snapshot):
         table = self._tables[name]
         if _schema_of(rows) != table.schema:
             raise ValueError(f"{name} holds {table.schema}, not {_schema_of(rows)}")
-        layer = self._write(name, rows, overrides=overrides)
+        layer = self._write(name, table, rows, overrides=overrides)
         written = self._read(replace(table, layers=[layer]))
         if not written.isEmpty():
             self._tables[name] = self._compact(name, replace(table, layers=[*table.layers, layer]))
@@ -205,7 +253,8 @@ class Draft(Snapshot):
             return table
         folded = table.layers[len(kept) :]
         rows = self._read(replace(table, layers=folded))
-        merged = self._write(name, rows, overrides=any(layer.overrides for layer in folded))
+        overrides = any(layer.overrides for layer in folded)
+        merged = self._write(name, replace(table, layers=kept), rows, overrides=overrides)
         return replace(table, layers=[*kept, merged])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import days
 from wardstar.model.rules import is_index_stay
 from wardstar.model.spec import Field, TableSpec
+from wardstar.operators.pruning import KeySet
 from wardstar.reports.readmissions import days_to_next_visit, with_next_visit
 from wardstar.sources.extracts import Extracts
 from wardstar.streaming.runner import StreamJob
@@ -24,6 +25,7 @@ READMISSION_ALERTS = TableSpec(
         Field("days_to_return", "int", required=True),
     ),
     key=("encounter_id",),
+    cluster_by="encounter_id",
 )
 # Every visit so far, since a return may arrive before its stay. Only index stays have a discharge.
 WATCHED_VISITS = TableSpec(
@@ -34,7 +36,8 @@ WATCHED_VISITS = TableSpec(
         Field("encounter_date", "timestamp_ntz"),
         Field("discharge_date", "timestamp_ntz"),
     ),
-    key=("encounter_id",),
+    key=("patient_id", "encounter_id"),
+    cluster_by="patient_id",
 )
 
 
@@ -50,8 +53,8 @@ def _near(load: Load, new: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     is_affected = discharge.between(F.col("earliest"), F.col("latest"))
     may_return = start.between(F.col("earliest"), F.col("latest") + horizon)
-    watched = load.star[WATCHED_VISITS.name].join(spans, "patient_id")
-    near = load.stage(watched.where(is_affected | may_return))
+    watched = load.star.rows_of(WATCHED_VISITS, KeySet.of(spans, "patient_id"))
+    near = load.stage(watched.join(spans, "patient_id").where(is_affected | may_return))
     return near.where(is_affected), near
 
 

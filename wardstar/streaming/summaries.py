@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.model.spec import Field, Tables, TableSpec
 from wardstar.operators.cooccurrence import distinct_pairs
 from wardstar.operators.joins import stack
+from wardstar.operators.pruning import KeySet
 from wardstar.reports.common import VOLUME_GROUP
 from wardstar.reports.source_reports import visit_month, with_specialty_name
 from wardstar.sources.extracts import Extracts
@@ -32,7 +33,7 @@ COUNTED_PATIENTS = TableSpec(
     "counted_patients",
     (*_GROUP_FIELDS, Field("patient_id", "bigint", required=True)),
     key=(*VOLUME_GROUP, "patient_id"),
-    sort_by=("month",),
+    cluster_by="patient_id",
 )
 PAIR_COUNTS = TableSpec(
     "pair_counts",
@@ -51,7 +52,7 @@ COUNTED_CODES = TableSpec(
         Field("code_id", "bigint", required=True),
     ),
     key=("encounter_id", "is_diagnosis", "code_id"),
-    sort_by=("encounter_id",),
+    cluster_by="encounter_id",
 )
 
 
@@ -91,13 +92,16 @@ def _pairs(with_diagnoses: DataFrame, with_procedures: DataFrame) -> DataFrame:
 
 def count_pairs(load: Load, codes: DataFrame) -> None:
     """Add to `PAIR_COUNTS` each pair that a batch of `as_code_rows` newly completes."""
-    counted = load.star.get(COUNTED_CODES.name)
-    new = load.insert_missing(COUNTED_CODES, codes.dropna().distinct(), is_batch=True)
-    if counted is None:
-        pairs = _pairs(new, new)
-    else:
-        old = load.stage(counted.join(new, "encounter_id", "left_semi"))
+    codes = codes.dropna().distinct()
+    if COUNTED_CODES.name in load.star:
+        codes = load.stage(codes)
+        visits = KeySet.of(codes, "encounter_id", is_unique=False)
+        old = load.stage(load.star.rows_of(COUNTED_CODES, visits))
+        new = load.insert_missing(COUNTED_CODES, codes, is_batch=True)
         pairs = stack([_pairs(new, stack([old, new])), _pairs(old, new)])
+    else:
+        new = load.insert_missing(COUNTED_CODES, codes)
+        pairs = _pairs(new, new)
     gains = pairs.groupBy(*PAIR_COUNTS.key).agg(F.count("*").alias("encounter_count"))
     load.accumulate(PAIR_COUNTS, gains)
 

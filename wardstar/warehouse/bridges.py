@@ -6,6 +6,7 @@ book lacks, says nothing. Such rows are left out instead of pointing at an Unkno
 
 from __future__ import annotations
 
+from collections import ChainMap
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,13 @@ from wardstar.model.star_tables import (
     BRIDGE_PROCEDURES,
     DIM_DIAGNOSIS,
     DIM_PROCEDURE,
+    FACT_ENCOUNTERS,
     REJECTED_PROCEDURES,
     SOURCE_OF,
 )
 from wardstar.operators.constraints import faulty_rows
-from wardstar.operators.joins import broadcast_if_small
+from wardstar.operators.joins import broadcast_if_small, stack
+from wardstar.operators.pruning import KeySet
 from wardstar.runtime.session import run_together
 from wardstar.warehouse.facts import calendar_key
 from wardstar.warehouse.load import Load
@@ -54,42 +57,62 @@ def procedure_links(procedures: DataFrame, star: Star) -> DataFrame:
     return linked.withColumn("procedure_date_key", calendar_key("procedure_date"))
 
 
-def load_diagnosis_bridge(load: Load, diagnoses: DataFrame, *, is_batch: bool = False) -> None:
-    """Add the pairs that the bridge lacks. Set `is_batch` if `diagnoses` is small beside it."""
-    if is_batch:
-        diagnoses = load.stage(diagnoses)
-    load.insert_missing(BRIDGE_DIAGNOSES, diagnosis_links(diagnoses, load.star), is_batch=is_batch)
+def load_diagnosis_bridge(load: Load, diagnoses: DataFrame) -> None:
+    """Add the pairs that the bridge lacks."""
+    load.insert_missing(BRIDGE_DIAGNOSES, diagnosis_links(diagnoses, load.star))
+
+
+def set_aside_procedures(load: Load, procedures: DataFrame, *, is_batch: bool = False) -> None:
+    """List the procedures dated outside the calendar. One that was corrected leaves the list."""
+    rejected = [faulty_rows(procedures, load.rules.procedure_faults())]
+    if is_batch and (stored := load.star.get(REJECTED_PROCEDURES.name)) is not None:
+        rejected.append(stored.join(procedures, list(REJECTED_PROCEDURES.key), "left_anti"))
+    load.replace(REJECTED_PROCEDURES, stack(rejected))
 
 
 def load_procedure_bridge(load: Load, procedures: DataFrame, *, is_batch: bool = False) -> None:
     """Add the source rows that the bridge lacks, and set aside those dated outside the calendar.
 
-    Set `is_batch` if `procedures` is small beside the bridge.
+    Set `is_batch` if `procedures` is only a part of the source, and small beside the bridge.
     """
     if is_batch:
         procedures = load.stage(procedures)
     links = procedure_links(procedures, load.star)
-    rejected = faulty_rows(procedures, load.rules.procedure_faults())
     run_together(
         load.spark,
         [
             lambda: load.insert_missing(BRIDGE_PROCEDURES, links, is_batch=is_batch),
-            lambda: load.insert_missing(REJECTED_PROCEDURES, rejected),
+            lambda: set_aside_procedures(load, procedures, is_batch=is_batch),
         ],
     )
 
 
-def extend_bridges(load: Load, children: Tables) -> None:
-    """Offer a batch of diagnoses and procedures to whichever bridges the warehouse has."""
-    loaders = {
-        BRIDGE_DIAGNOSES.name: load_diagnosis_bridge,
-        BRIDGE_PROCEDURES.name: load_procedure_bridge,
-    }
-    run_together(
-        load.spark,
-        (
-            partial(loader, load, children[SOURCE_OF[bridge]], is_batch=True)
-            for bridge, loader in loaders.items()
-            if bridge in load.star
-        ),
-    )
+def _align(load: Load, bridge: TableSpec, links: DataFrame, facts: KeySet | None) -> None:
+    links = load.stage(links)
+    load.upsert(bridge, links, is_batch=facts is not None)
+    stored, key = load.star[bridge.name], list(bridge.key)
+    concerned = stored if facts is None else facts.select(stored, "encounter_sk")
+    leftovers = concerned.select(*key).join(links, key, "left_anti")
+    # Sources delete nothing, so this takes a row that was edited to mean something else.
+    if not leftovers.isEmpty():
+        load.replace(bridge, stored.join(load.stage(leftovers), key, "left_anti"))
+
+
+def align_bridges(load: Load, children: Tables, visits: KeySet | None = None) -> None:
+    """Make the stored bridges hold exactly the links that `children` give, keeping all keys.
+
+    `children` has all diagnoses and procedures of `visits`, or, without those, of every visit.
+    """
+    linkers = {BRIDGE_DIAGNOSES: diagnosis_links, BRIDGE_PROCEDURES: procedure_links}
+    if not (bridges := [bridge for bridge in linkers if bridge.name in load.star]):
+        return
+    star, facts = load.star, None
+    if visits is not None:
+        keys = star.rows_of(FACT_ENCOUNTERS, visits).select("encounter_id", "encounter_sk")
+        keys = load.stage(keys)
+        star = Star(ChainMap({FACT_ENCOUNTERS.name: keys}, star), load.rules)
+        facts = KeySet.of(keys, "encounter_sk")
+    elif BRIDGE_PROCEDURES in bridges:
+        set_aside_procedures(load, children["encounter_procedures"])
+    links = {bridge: linkers[bridge](children[SOURCE_OF[bridge.name]], star) for bridge in bridges}
+    run_together(load.spark, (partial(_align, load, *link, facts) for link in links.items()))

@@ -18,9 +18,11 @@ from wardstar.model.star_tables import (
     STAR_TABLES,
 )
 from wardstar.runtime.session import background_jobs
+from wardstar.sources.extracts import delivery_of
 from wardstar.sources.literals import inline_rows
 from wardstar.warehouse.bridges import load_diagnosis_bridge, load_procedure_bridge
 from wardstar.warehouse.dimensions import load_dimension
+from wardstar.warehouse.edits import with_stored_edits
 from wardstar.warehouse.facts import load_facts
 from wardstar.warehouse.load import Load, Warehouse
 from wardstar.warehouse.star import Star
@@ -54,7 +56,9 @@ def stage_tables(load: Load, src: Tables, tables: Iterable[TableSpec] = STAR_TAB
     """Write `tables` into an open load: dimensions, then providers, the fact, and the bridges.
 
     `tables` lists parents first. Each starts as soon as those that it points to are written.
+    Edits that the warehouse has taken from the feeds take the place of their rows in `src`.
     """
+    src = with_stored_edits(load.star, src)
 
     def load_after(parents: list[Future], spec: TableSpec) -> None:
         for parent in parents:
@@ -84,8 +88,7 @@ def run_full_load(
     """
     tables = with_parents(tables)
     with warehouse.load("full_load", rules) as load:
-        stage_tables(load, src, tables)
-        return load.publish(loaded_through=_position(load, tables, extracted_at))
+        return _load_and_publish(load, src, tables, extracted_at)
 
 
 def loaded_warehouse(
@@ -95,24 +98,24 @@ def loaded_warehouse(
     *tables: TableSpec,
     extracted_at: datetime | None = None,
 ) -> Warehouse:
-    """The warehouse at `location`, after a first load of whichever of `tables` it lacks.
-
-    Without a location it is a scratch warehouse that only the caller reads, so the checks that
-    protect other readers are skipped.
-    """
+    """The warehouse at `location`, or a scratch one, after a first load of the `tables` it lacks."""
     warehouse = Warehouse(spark, location)
     stored = warehouse.star()
     if missing := [spec for spec in with_parents(tables) if spec.name not in stored]:
-        with warehouse.load("first_load", checked=location is not None) as load:
-            stage_tables(load, src, missing)
-            load.publish(loaded_through=_position(load, missing, extracted_at))
+        with warehouse.load("first_load") as load:
+            _load_and_publish(load, src, missing, extracted_at)
     return warehouse
 
 
-def _position(
-    load: Load, tables: list[TableSpec], extracted_at: datetime | None
-) -> datetime | None:
-    return (extracted_at or load.stamp) if FACT_ENCOUNTERS in tables else None
+def _load_and_publish(
+    load: Load, src: Tables, tables: list[TableSpec], extracted_at: datetime | None
+) -> Star:
+    is_whole = all(spec in tables for spec in STAR_TABLES if spec.name in load.star)
+    # Taken first, so that files which arrive during the load count as a new delivery.
+    delivery = delivery_of(src) if is_whole else None
+    stage_tables(load, src, tables)
+    position = (extracted_at or load.stamp) if FACT_ENCOUNTERS in tables else None
+    return load.publish(loaded_through=position, delivery=delivery)
 
 
 def create_warehouse(warehouse: Warehouse, rules: Rules | None = None) -> Star:

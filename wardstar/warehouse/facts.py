@@ -7,6 +7,7 @@ on the sources runs only those that it reads.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +16,18 @@ from wardstar.functions.dates import completed_years, date_key, elapsed_hours, w
 from wardstar.model.rules import INPATIENT, UNKNOWN_KEY, Rules, is_payable
 from wardstar.model.spec import Tables
 from wardstar.model.star_tables import (
-    CURRENT_ENCOUNTERS,
     DIM_DEPARTMENT,
     DIM_ENCOUNTER_TYPE,
     DIM_PATIENT,
     DIM_PROVIDER,
     FACT_ENCOUNTERS,
+    PATIENT_VISITS,
     REJECTED_ENCOUNTERS,
 )
 from wardstar.operators.asof import asof_next
 from wardstar.operators.constraints import faulty_rows
 from wardstar.operators.joins import look_up
+from wardstar.operators.pruning import KeySet
 from wardstar.runtime.session import run_together
 from wardstar.warehouse.load import Load
 from wardstar.warehouse.star import Star
@@ -56,7 +58,9 @@ def with_stay(facts: DataFrame) -> DataFrame:
     )
 
 
-def with_next_start(facts: DataFrame, visits: DataFrame, name: str) -> DataFrame:
+def with_next_start(
+    facts: DataFrame, visits: DataFrame, name: str, *, facts_are_visits: bool = True
+) -> DataFrame:
     """Add `name`: when the patient's first other visit after the discharge starts.
 
     Patients are matched by source id. By surrogate key, all unknown patients would be one person.
@@ -70,6 +74,7 @@ def with_next_start(facts: DataFrame, visits: DataFrame, name: str) -> DataFrame
         time="encounter_date",
         value=F.col("encounter_date"),
         name=name,
+        probes_are_events=facts_are_visits,
     )
 
 
@@ -148,10 +153,11 @@ def with_child_totals(facts: DataFrame, src: Tables, measures: Collection[str])
     return facts.fillna(0, list(measures))
 
 
-def children_of(src: Tables, visits: DataFrame) -> Tables:
-    """The diagnoses, procedures and claims of a staged table of visits."""
-    ids = visits.select("encounter_id")
-    return {name: src[name].join(ids, "encounter_id", "left_semi") for name in CHILD_TABLES}
+def children_of(load: Load, src: Tables, visits: KeySet) -> Tables:
+    """Stage the diagnoses, procedures and claims of some visits, so the sources are read once."""
+    selected = (visits.select(src[name], "encounter_id") for name in CHILD_TABLES)
+    staged = run_together(load.spark, (partial(load.stage, rows) for rows in selected))
+    return dict(zip(CHILD_TABLES, staged))
 
 
 def derive_facts(
@@ -196,6 +202,6 @@ def load_facts(load: Load, src: Tables) -> None:
         lambda: load.upsert(FACT_ENCOUNTERS, derive_facts(encounters, src, load.star)),
         lambda: load.replace(REJECTED_ENCOUNTERS, rejected),
     ]
-    if CURRENT_ENCOUNTERS.name in load.star:
-        writes.append(lambda: load.replace(CURRENT_ENCOUNTERS, encounters))
+    if PATIENT_VISITS.name in load.star:
+        writes.append(lambda: load.replace(PATIENT_VISITS, encounters))
     run_together(load.spark, writes)

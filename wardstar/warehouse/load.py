@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -14,26 +14,31 @@ from pyspark.sql import functions as F
 from wardstar.functions.dates import wall_clock
 from wardstar.model.rules import DEFAULT_RULES, Rules
 from wardstar.model.spec import TableSpec
-from wardstar.model.star_tables import LOAD_LOG, LOAD_STAMP
+from wardstar.model.star_tables import FACT_ENCOUNTERS, LOAD_LOG, LOAD_STAMP, STAR_TABLES
 from wardstar.operators.constraints import ConstraintViolation, conform, count_violations
+from wardstar.operators.joins import stack
 from wardstar.operators.merge import Offer
+from wardstar.operators.pruning import KeySet
 from wardstar.runtime.session import Submit, background_jobs
 from wardstar.sources.literals import inline_rows
 from wardstar.sources.store import Draft, Snapshot, TableStore
+from wardstar.warehouse import ledger
 from wardstar.warehouse.star import Star
 
+_DELIVERY = "delivery"
+
 
 class Load:
     """One change to a warehouse. `star` shows its writes so far; readers see none until `publish`.
 
     Each write returns the rows that it wrote. Their keys, references and required columns are
-    checked in the background, unless there is no `submit` to run the checks with.
+    checked in the background.
 
     Set `is_batch` where the rows offered are few beside those stored. They are then staged first,
-    so that they can be merged by scanning the stored table instead of shuffling it.
+    so that only their counterparts are read from the stored table, and it is not shuffled.
     """
 
-    def __init__(self, draft: Draft, job: str, rules: Rules, submit: Submit | None) -> None:
+    def __init__(self, draft: Draft, job: str, rules: Rules, submit: Submit) -> None:
         self.spark = draft.location.spark
         self.job = job
         self.rules = rules
@@ -42,6 +47,12 @@ class Load:
         self._draft = draft
         self._submit = submit
         self._checks: list[Future[Counter[str]]] = []
+        self._written: dict[str, list[DataFrame]] = defaultdict(list)
+
+    @property
+    def delivery(self) -> str | None:
+        """The extracts that the stored star is wholly in line with, if that is known."""
+        return self._draft.properties.get(_DELIVERY)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Materialize a working result until the load ends."""
@@ -49,14 +60,18 @@ class Load:
 
     def upsert(self, spec: TableSpec, rows: DataFrame, *, is_batch: bool = False) -> DataFrame:
         """Overwrite by key and add new keys. No row is deleted and no surrogate key moves."""
-        return self.rewrite(spec, self._offer(spec, rows, is_batch).upserted())
+        written = self.rewrite(spec, self._offer(spec, rows, is_batch).upserted())
+        return self._numbered(spec, written, is_batch)
 
     def insert_missing(
         self, spec: TableSpec, rows: DataFrame, *, is_batch: bool = False
     ) -> DataFrame:
         """Add the rows whose key is new, and leave stored rows as they are."""
-        missing = self._finish(spec, self._offer(spec, rows, is_batch).missing())
-        return self._checked(spec, self._draft.append(spec.name, missing))
+        missing = self._offer(spec, rows, is_batch).missing()
+        if spec.name not in self.star:
+            return self.replace(spec, missing)
+        written = self._noted(spec, self._draft.append(spec.name, self._finish(spec, missing)))
+        return self._numbered(spec, written, is_batch)
 
     def accumulate(self, spec: TableSpec, increments: DataFrame) -> DataFrame:
         """Add a batch of `increments`, unique by key, to a table of additive measures."""
@@ -64,26 +79,44 @@ class Load:
 
     def rewrite(self, spec: TableSpec, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Store complete rows in place of those that share their key, or their `by` columns."""
-        finished = self._finish(spec, rows)
-        nullable_key = spec.nullable_key and not by
-        written = self._draft.patch(spec.name, finished, by or spec.key, nullable_key=nullable_key)
-        return self._checked(spec, written)
+        if spec.name not in self.star:
+            return self.replace(spec, rows)
+        written = self._draft.patch(
+            spec.name,
+            self._finish(spec, rows),
+            by or spec.key,
+            nullable_key=spec.nullable_key and not by,
+            shared_key=bool(by),
+        )
+        return self._noted(spec, written)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
-        return self._checked(spec, self._draft.replace(spec.name, self._finish(spec, rows)))
+        written = self._draft.replace(spec.name, self._finish(spec, rows), spec.cluster_by)
+        return self._noted(spec, written)
 
     def verify(self) -> None:
         """Wait for the checks of all writes, and raise `ConstraintViolation` if any fails."""
         if broken := sum((check.result() for check in self._checks), Counter()):
             raise ConstraintViolation(broken)
 
-    def publish(self, loaded_through: datetime | None = None, batch_id: int | None = None) -> Star:
+    def publish(
+        self,
+        loaded_through: datetime | None = None,
+        batch_id: int | None = None,
+        delivery: str | None = None,
+    ) -> Star:
         """Publish every table written, or raise `ConstraintViolation` and publish nothing.
 
         The position reached, `loaded_through` or `batch_id`, is logged in the same step, so it
-        can never be ahead of the data or behind it.
+        can never be ahead of the data or behind it. Name a `delivery` only if every stored table of
+        the star is now in line with those extracts and the stored edits.
         """
+        self._rebook_revenue()
+        if delivery:
+            self._draft.properties[_DELIVERY] = delivery
+        elif any(spec.name in self._written for spec in STAR_TABLES):
+            self._draft.properties.pop(_DELIVERY, None)
         entry = {
             "version": self._draft.version,
             "job": self.job,
@@ -101,17 +134,43 @@ class Load:
         automatic = {LOAD_STAMP.name} | ({spec.surrogate} - set(rows.columns))
         rows = conform(rows, [field for field in spec.fields if field.name not in automatic])
         stored = self.star.get(spec.name)
-        if is_batch and stored is not None:
-            rows = self.stage(rows)
-        return Offer(spec, stored, rows, is_batch)
+        if not is_batch or stored is None:
+            return Offer(spec, stored, rows)
+        rows = self.stage(rows)
+        return Offer(spec, stored, rows, self.star.matching(spec, rows), self._highest_key(spec))
+
+    def _highest_key(self, spec: TableSpec) -> Column | None:
+        noted = self._draft.properties.get(f"highest {spec.name}")
+        return None if noted is None else F.lit(int(noted)).cast("bigint")
+
+    def _rebook_revenue(self) -> None:
+        """Keep the revenue ledger, if there is one, in step with the facts that were written."""
+        written = self._written.get(FACT_ENCOUNTERS.name)
+        if not written or ledger.POSTED_REVENUE.name not in self.star:
+            return
+        visits = KeySet.of(stack(written), "encounter_id")
+        was_booked = ledger.BOOKED_VISITS.name in self.star
+        old = self.star.rows_of(ledger.BOOKED_VISITS, visits) if was_booked else None
+        new = self.rewrite(ledger.BOOKED_VISITS, ledger.bookings(self.star, visits))
+        self.accumulate(ledger.POSTED_REVENUE, ledger.net_change(old, new))
 
     def _finish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         rows = conform(rows.withColumn(LOAD_STAMP.name, wall_clock(self.stamp)), spec.fields)
         return rows.sortWithinPartitions(*spec.sort_by) if spec.sort_by else rows
 
-    def _checked(self, spec: TableSpec, written: DataFrame) -> DataFrame:
-        if self._submit:
-            self._checks.append(self._submit(self._violations, spec, written))
+    def _noted(self, spec: TableSpec, written: DataFrame) -> DataFrame:
+        self._written[spec.name].append(written)
+        self._checks.append(self._submit(self._violations, spec, written))
+        return written
+
+    def _numbered(self, spec: TableSpec, written: DataFrame, is_batch: bool) -> DataFrame:
+        """Note the greatest surrogate key after a batch, so that the next need not scan for it."""
+        name = f"highest {spec.name}"
+        noted = self._draft.properties.pop(name, None)
+        if spec.surrogate and is_batch:
+            unseen = self.star[spec.name] if noted is None else written
+            highest = unseen.agg(F.max(spec.surrogate)).first()[0]
+            self._draft.properties[name] = str(max(int(noted or 0), highest or 0))
         return written
 
     def _violations(self, spec: TableSpec, rows: DataFrame) -> Counter[str]:
@@ -132,10 +191,10 @@ class Warehouse:
         return Star(snapshot, _stored_rules(snapshot))
 
     @contextmanager
-    def load(self, job: str, rules: Rules | None = None, *, checked: bool = True) -> Iterator[Load]:
+    def load(self, job: str, rules: Rules | None = None) -> Iterator[Load]:
         """Open a load under the stored rules, or new ones. It is discarded unless published."""
         with self.store.draft() as draft, background_jobs(self.spark) as submit:
-            yield Load(draft, job, rules or _stored_rules(draft), submit if checked else None)
+            yield Load(draft, job, rules or _stored_rules(draft), submit)
 
     def loaded_through(self) -> datetime:
         """The source time that the latest full or incremental load reached."""

@@ -12,6 +12,9 @@ from wardstar.model.rules import DEFAULT_RULES, UNKNOWN_DATE, UNKNOWN_KEY, Rules
 from wardstar.model.spec import Tables, TableSpec
 from wardstar.model.star_tables import FACT_ENCOUNTERS
 from wardstar.operators.joins import broadcast_if_small
+from wardstar.operators.merge import matching_rows
+from wardstar.operators.pruning import KeySet
+from wardstar.sources.store import Snapshot
 
 
 class Star(Mapping[str, DataFrame]):
@@ -33,6 +36,22 @@ class Star(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def rows_of(self, spec: TableSpec, keys: KeySet) -> DataFrame:
+        """The rows of a clustered table that have one of `keys`, read without scanning it all."""
+        if isinstance(self._tables, Snapshot):
+            return self._tables.rows_of(spec.name, keys, spec.cluster_by)
+        return keys.select(self[spec.name], spec.cluster_by)
+
+    def matching(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
+        """The stored rows whose key is in the staged `batch`, pruned as far as the layout allows."""
+        stored, (column, *_) = self[spec.name], (*spec.sort_by, spec.cluster_by)
+        if column in spec.key and (column, "bigint") in stored.dtypes:
+            keys = KeySet.of(batch, column, is_unique=len(spec.key) == 1)
+            stored = self.rows_of(spec, keys) if spec.cluster_by else keys.select(stored, column)
+            if len(spec.key) == 1:
+                return stored
+        return matching_rows(stored, batch, spec)
+
     def facts(self, *columns: str) -> DataFrame:
         """The given columns of the encounter fact."""
         return self[FACT_ENCOUNTERS.name].select(*columns)
@@ -52,6 +71,19 @@ class Star(Mapping[str, DataFrame]):
         members = self[dimension.name].selectExpr(f"{dimension.id_column} AS {key}", *attributes)
         return rows.join(broadcast_if_small(members), key, "left").drop(key)
 
+    def with_plain_unknown(self, dimension: TableSpec) -> Star:
+        """Just that dimension, with its Unknown member under the declared labels.
+
+        A source row with id -1 lends the member its own labels. A report that gathers all failed
+        lookups under that member must not show them as that row.
+        """
+        is_unknown = F.col(dimension.id_column) == UNKNOWN_KEY
+        labels = {
+            field.name: F.when(is_unknown, field.unknown).otherwise(F.col(field.name))
+            for field in dimension.fields
+        }
+        return Star({dimension.name: self[dimension.name].withColumns(labels)}, self.rules)
+
 
 def admit_month() -> Column:
     """The first day of a fact's month of admission; the Unknown date for an undated fact."""
