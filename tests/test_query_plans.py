@@ -10,7 +10,9 @@ import pytest
 
 from tests.support import assert_matches_sql, settings
 from wardstar.audit import inputs, integrity, reconciliation
+from wardstar.model.star_tables import FACT_ENCOUNTERS
 from wardstar.operators import joins
+from wardstar.operators.constraints import count_violations
 from wardstar.operators.timeline import MIN_SLICE_ROWS_SETTING
 from wardstar.plain_sql import plain_sql
 from wardstar.plans.table_loads import load_fact_encounters
@@ -70,6 +72,21 @@ def test_the_next_visit_takes_one_shuffle_and_one_sort(shared):
     assert re.findall(r"\(\d+\) (Exchange|Sort)\b", plan) == ["Exchange", "Sort"]
 
 
+def test_checking_the_fact_takes_one_scan_and_one_for_each_unique_key(shared):
+    star = shared.warehouse.star()
+    plan = plan_of(count_violations(star[FACT_ENCOUNTERS.name], FACT_ENCOUNTERS, star))
+    assert len(re.findall(r"Location: .*/fact_encounters-", plan)) == 3
+    assert "NestedLoopJoin" not in plan
+
+
+def test_star_pairs_scan_each_bridge_once_and_sample_nothing(spark, shared):
+    star, tracker = shared.warehouse.star(), spark.sparkContext.statusTracker()
+    jobs = set(tracker.getJobIdsForGroup())
+    plan = plan_of(star_reports.most_common_pairs(star))
+    assert len(re.findall(r"Location: .*/bridge_encounter_", plan)) == 2
+    assert set(tracker.getJobIdsForGroup()) <= jobs
+
+
 def test_a_large_lookup_has_its_hot_key_split(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     rows = stage(spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) ref"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import ChainMap
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from wardstar.operators.joins import broadcast_if_small, stack
 from wardstar.operators.ranking import top_k_ties
 from wardstar.reports.common import TOP_PAIRS
 from wardstar.reports.source_reports import code_pairs, recorded_codes
+from wardstar.runtime.scratch import stage
 from wardstar.sources.extracts import Extracts
 from wardstar.warehouse.star import Star, admit_month
 from wardstar.warehouse.view import StarView
@@ -55,6 +57,16 @@ def cohort_by_quarter(star: Star, code: str) -> DataFrame:
     return labelled.select("quarter_start", "specialty_id", *measures)
 
 
+def _cohort_sources(src: Tables, code: str) -> Tables:
+    """The sources cut down to the visits with `code`, so that no other visit's fact is derived."""
+    wanted = broadcast_if_small(src["diagnosis_codes"].where(F.col("icd10_code") == code))
+    diagnoses = stage(src["encounter_diagnoses"].join(wanted, "diagnosis_id", "left_semi"))
+    carriers = diagnoses.select("encounter_id").distinct()
+    visits = stage(src["encounters"].join(carriers, "encounter_id", "left_semi"))
+    claims = src["billing"].join(visits, "encounter_id", "left_semi")
+    return ChainMap({"encounter_diagnoses": diagnoses, "encounters": visits, "billing": claims}, src)
+
+
 def code_lists(src: Tables) -> DataFrame:
     """Each visit's diagnosis codes in sequence order and its procedure codes in date order."""
 
@@ -119,7 +131,7 @@ def common_code_sets(
 
 def diagnosis_cohort(spark: SparkSession, source_dir: str, code: str = COHORT_CODE) -> DataFrame:
     """Report the volume and revenue of the visits with one diagnosis code."""
-    return cohort_by_quarter(StarView.of_extracts(spark, source_dir), code)
+    return cohort_by_quarter(StarView(spark, _cohort_sources(Extracts(spark, source_dir), code)), code)
 
 
 def encounter_code_lists(spark: SparkSession, source_dir: str) -> DataFrame:

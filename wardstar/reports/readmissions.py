@@ -104,7 +104,8 @@ def rates_by_primary_diagnosis(star: Star) -> DataFrame:
         .groupBy(F.coalesce("diagnosis_key", F.lit(UNKNOWN_KEY)).alias("diagnosis_key"))
         .agg(*readmission_measures())
     )
-    return star.label(rates, DIM_DIAGNOSIS, "diagnosis_id", "icd10_code").select(
+    codes = star.with_plain_unknown(DIM_DIAGNOSIS)
+    return codes.label(rates, DIM_DIAGNOSIS, "diagnosis_id", "icd10_code").select(
         "diagnosis_id", "icd10_code", "index_stays", "readmissions", "readmission_rate_pct"
     )
 

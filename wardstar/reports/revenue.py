@@ -34,7 +34,8 @@ def allocate_to_diagnoses(star: Star) -> DataFrame:
         F.asc_nulls_last("diagnosis_sequence"), "diagnosis_id"
     )
     whole_visit = visit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = star.label(coded, DIM_DIAGNOSIS, "diagnosis_id", "icd10_code").withColumns(
+    codes = star.with_plain_unknown(DIM_DIAGNOSIS)
+    ranked = codes.label(coded, DIM_DIAGNOSIS, "diagnosis_id", "icd10_code").withColumns(
         {
             "cents": F.expr("bigint(total_allowed_amount * 100)"),
             "position": F.row_number().over(visit),
@@ -73,7 +74,8 @@ def rank_specialties(star: Star) -> DataFrame:
     share = F.try_divide(
         F.col("total_allowed").cast("double") * 100, F.sum("total_allowed").over(year)
     )
-    return star.label(groups, DIM_SPECIALTY, "specialty_id", "specialty_name").select(
+    specialties = star.with_plain_unknown(DIM_SPECIALTY)
+    return specialties.label(groups, DIM_SPECIALTY, "specialty_id", "specialty_name").select(
         "year",
         "specialty_id",
         "specialty_name",

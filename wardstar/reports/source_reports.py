@@ -92,6 +92,7 @@ def index_stays(encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         time="encounter_date",
         value=F.col("encounter_date"),
         name="next_start",
+        probes_are_events=True,
     )
     flag = rules.is_return(F.col("next_start"))
     return stays.withColumn("is_readmit_30d", flag).drop("next_start")

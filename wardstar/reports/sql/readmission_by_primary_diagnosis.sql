@@ -1,5 +1,5 @@
 SELECT coalesce(diagnosis_id, -1) AS diagnosis_id,
-       if(diagnosis_id IS NULL, 'UNK', icd10_code) AS icd10_code,
+       if(diagnosis_id <> -1, icd10_code, 'UNK') AS icd10_code,
        count(*) AS index_stays, count(*) FILTER (readmitted) AS readmissions,
        ((20000 * readmissions + index_stays) // (2 * index_stays) * 0.01)::DECIMAL(5, 2)
            AS readmission_rate_pct

@@ -7,7 +7,7 @@ WITH shares AS (
     FROM facts LEFT JOIN fact_diagnoses USING (encounter_id)
 )
 SELECT coalesce(diagnosis_id, -1) AS diagnosis_id,
-       if(diagnosis_id IS NULL, 'UNK', icd10_code) AS icd10_code,
+       if(diagnosis_id <> -1, icd10_code, 'UNK') AS icd10_code,
        count(*) AS encounter_count,
        (sum(if(is_first, cents - (ways - 1) * (cents // ways), cents // ways))::BIGINT * 0.01)
            ::DECIMAL(24, 2) AS allocated_allowed
