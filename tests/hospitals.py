@@ -172,7 +172,8 @@ def awkward_hospital(seed: int = 7) -> dict[str, list[tuple]]:
             for _ in range(12)
         ),
         "encounter_diagnosis_changes": feed(
-            (rng.randrange(880, 940), visit_id(), code_id(), often(pick(0, 1, 2))) for _ in range(70)
+            (rng.randrange(880, 940), visit_id(), code_id(), often(pick(0, 1, 2)))
+            for _ in range(70)
         ),
         "encounter_procedure_changes": feed(
             (rng.randrange(570, 630), visit_id(), code_id(), often(moment().date()))

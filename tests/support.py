@@ -78,10 +78,9 @@ def by_first_column(rows: DataFrame) -> dict:
 def run_sql(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for `sql` over a folder of extracts."""
     with duckdb.connect() as database:
-        for name in SPECS:
-            path = Path(source_dir) / f"{name}.parquet"
+        for path in Path(source_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 

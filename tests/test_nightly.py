@@ -27,7 +27,11 @@ from wardstar.refresh import patients
 from wardstar.sources.extracts import FILES_PER_BATCH_SETTING, Extracts, SchemaMismatch
 from wardstar.streaming import warehouse_feeds
 from wardstar.warehouse.build import run_full_load
-from wardstar.warehouse.drill_back import SHOWN_FACT_COLUMNS, bridge_by_source_id, facts_by_source_id
+from wardstar.warehouse.drill_back import (
+    SHOWN_FACT_COLUMNS,
+    bridge_by_source_id,
+    facts_by_source_id,
+)
 from wardstar.warehouse.load import Warehouse
 from wardstar.warehouse.star import Star
 from wardstar.warehouse.view import StarView
@@ -42,7 +46,7 @@ def content(star):
         bridge_by_source_id(star, BRIDGE_DIAGNOSES, DIM_DIAGNOSIS),
         bridge_by_source_id(star, BRIDGE_PROCEDURES, DIM_PROCEDURE),
     )
-    return [bag(rows.select(sorted({*rows.columns} - {"encounter_sk", "bridge_sk"}))) for rows in tables]
+    return [bag(t.select(sorted(t.columns)).drop("encounter_sk", "bridge_sk")) for t in tables]
 
 
 def facts_of(star):
@@ -62,7 +66,7 @@ def test_two_nights_equal_a_fresh_load(spark, tmp_path, monkeypatch):
     tables["encounter_procedures"].append((66, 7, 42, day("2099-01-01")))
     folder, warehouse = write_extracts(tmp_path, tables), Warehouse(spark)
     src = Extracts(spark, folder)
-    keys = {visit: fact.encounter_sk for visit, fact in facts_of(run_full_load(warehouse, src)).items()}
+    keys = dict(run_full_load(warehouse, src).facts("encounter_id", "encounter_sk").collect())
 
     def night(**arrivals):
         for name, rows in arrivals.items():
@@ -134,7 +138,8 @@ def test_an_older_edit_does_not_win_after_a_reload(spark, sample, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [patients.upsert_dim_patient, warehouse_feeds.stream_dim_patient, nightly.nightly_refresh]
+    "job",
+    [patients.upsert_dim_patient, warehouse_feeds.stream_dim_patient, nightly.nightly_refresh],
 )
 def test_one_feed_file_that_lacks_a_column_stops_the_job(spark, sample, tmp_path, job):
     edit = (1, 21, "Pat", "Uno", None, "M", "R1", MONDAY)

@@ -16,7 +16,7 @@ from wardstar.warehouse.load import Warehouse
 
 THINGS = TableSpec(
     "things",
-    (Field("sk", "bigint", unique=True), Field("id", "bigint", required=True), Field("size", "int")),
+    (Field("sk", "bigint"), Field("id", "bigint", required=True), Field("size", "int")),
     key=("id",),
     surrogate="sk",
     cluster_by="id",

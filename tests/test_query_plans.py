@@ -18,7 +18,9 @@ from wardstar.plain_sql import plain_sql
 from wardstar.plans.table_loads import load_fact_encounters
 from wardstar.reports import codes, readmissions, revenue, source_reports, star_reports, utilization
 from wardstar.runtime.scratch import stage
-from wardstar.warehouse.facts import derive_facts
+from wardstar.warehouse import bridges
+from wardstar.warehouse.facts import derive_facts, with_patient
+from wardstar.warehouse.star import Star
 from wardstar.warehouse.view import StarView
 
 PLANS = {
@@ -87,17 +89,34 @@ def test_star_pairs_scan_each_bridge_once_and_sample_nothing(spark, shared):
     assert set(tracker.getJobIdsForGroup()) <= jobs
 
 
-def test_a_large_lookup_has_its_hot_key_split(spark, monkeypatch):
+# Joins of many rows to a large table, each with a third of the rows on one patient and one visit.
+HOT_JOINS = {
+    "look_up": lambda rows, ids: joins.look_up(rows, ids, "patient_id", {"patient_key": -1}),
+    "patients": lambda rows, ids: with_patient(rows.drop("patient_id"), ids),
+    "bridge": lambda rows, ids: bridges._with_fact_key(rows, Star({FACT_ENCOUNTERS.name: ids})),
+}
+
+
+@pytest.mark.parametrize("name", HOT_JOINS)
+def test_a_large_lookup_has_its_hot_key_split(spark, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    rows = stage(spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) ref"))
-    values = stage(spark.range(90_000).selectExpr("id AS ref", "id AS value"))
+    pointers = ("patient_id", "source_patient_id", "encounter_id")
+    hot = dict.fromkeys(pointers, "if(id % 3 = 0, 0, id)")
+    keys = dict.fromkeys(("patient_id", "patient_key", "encounter_id", "encounter_sk"), "id")
+    rows, ids = (
+        stage(spark.range(90_000, numPartitions=8).selectExpr(*(f"{v} {n}" for n, v in t.items())))
+        for t in (
+            hot | {"encounter_date": "TIMESTAMP_NTZ'2024-01-01'", "noise": "xxhash64(id)"},
+            keys | {"date_of_birth": "DATE'1980-01-01'"},
+        )
+    )
     small_limits = {
         "spark.sql.shuffle.partitions": 64,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     with settings(spark, NO_BROADCAST | small_limits):
-        joined = joins.look_up(rows, values, "ref", {"value": -1})
+        joined = HOT_JOINS[name](rows, ids)
         assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in plan_of(joined)
 

@@ -10,8 +10,8 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from wardstar.audit.freshness import sources_as_they_stand
-from wardstar.audit.suite import run_audit
+from wardstar.audit.freshness import freshness_checks, sources_as_they_stand
+from wardstar.audit.suite import publish_checks, standard_checks
 from wardstar.plans.full_load import table_sizes
 from wardstar.plans.nightly import run_nightly_refresh
 from wardstar.plans.rebuild import rebuild_and_report
@@ -109,9 +109,11 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> bool:
 def audit(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run every check, show those that fail, and exit with status 1 if any does."""
     src, warehouse = open_sources(spark, args.sources), Warehouse(spark, args.warehouse)
+    star = warehouse.star()
     if not args.ignore_feeds:
-        src = sources_as_they_stand(src, warehouse.star().rules)
-    result = run_audit(warehouse, src, TableStore(spark, args.output))
+        src = sources_as_they_stand(src, star.rules)
+    checks = freshness_checks(star, src) if args.freshness else standard_checks(warehouse, src)
+    result = publish_checks(TableStore(spark, args.output), checks)
     result.report.where("NOT passed").show(SHOWN_ROWS, truncate=60)
     return result.passed
 
@@ -160,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
     command = add(audit, "sources", "warehouse", "output")
     command.add_argument("--ignore-feeds", action="store_true", help="compare with extracts alone")
+    command.add_argument("--freshness", action="store_true", help="look only for stale rows")
     command = add(report, "warehouse")
     command.add_argument("name", choices=REPORTS)
     command.add_argument("--save", help="write all rows to this new Parquet folder")

@@ -55,7 +55,7 @@ def asof_next(
     """Add `name`: the `value` of the first other event whose `time` is strictly past `after`.
 
     An event with the probe's own `row_id` is passed over, and equal times go to the lowest id.
-    `value` must not be null; wrap nullable columns in a struct. If every probe is one of the events,
+    `value` must not be null; wrap nullable columns in a struct. If every probe is an event too,
     say so with `probes_are_events`; only the events are then sampled for oversized keys.
     """
     asking = _placed(probes, F.col(after), _AFTER_EVENTS, row_id)

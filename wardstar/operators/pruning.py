@@ -1,15 +1,13 @@
 """Find the rows of a few keys in a large table without reading all of it.
 
-A semi-join alone avoids the shuffle but not the scan. A `KeySet` adds two literal filters that reach
-the files: the hash buckets of its keys, for tables that are partitioned by bucket, and the ranges
-that its keys span, for files that are sorted by key.
+A semi-join alone avoids the shuffle but not the scan. A `KeySet` adds two literal filters that
+reach the files: the hash buckets of its keys, for tables that are partitioned by bucket, and the
+ranges that its keys span, for files that are sorted by key.
 """
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +34,10 @@ class KeySet:
 
     @classmethod
     def of(cls, batch: DataFrame, column: str, *, is_unique: bool = True) -> KeySet:
-        """`batch` is read now and again by every lookup, so it should be stored or staged."""
+        """`batch` is read now and again by every lookup, so it should be stored or staged.
+
+        Unless the column `is_unique`, its repeats are dropped, or a hot key could fill a task.
+        """
         keys = batch.select(F.col(column).cast("bigint").alias("key")).dropna()
         keys = keys if is_unique else keys.distinct()
         by_span = keys.withColumn("bucket", bucket_of("key", MAX_BUCKETS)).groupBy(
@@ -54,6 +55,6 @@ class KeySet:
 
     def select(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose `column` is one of the keys."""
-        spanned = reduce(operator.or_, (F.col(column).between(*s) for s in self.spans), F.lit(False))
-        matching = rows.where(spanned).join(self.keys.toDF(column), column, "left_semi")
+        spanned = " OR ".join(f"{column} BETWEEN {low}L AND {high}L" for low, high in self.spans)
+        matching = rows.where(spanned or "false").join(self.keys.toDF(column), column, "left_semi")
         return matching.select(*rows.columns)

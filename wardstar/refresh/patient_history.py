@@ -17,6 +17,7 @@ from wardstar.operators.history import versions
 from wardstar.operators.joins import join_on, stack
 from wardstar.operators.keys import assign_surrogate_keys, highest_key
 from wardstar.operators.merge import last_per_key
+from wardstar.operators.pruning import KeySet
 from wardstar.sources.extracts import Extracts
 from wardstar.warehouse.load import Load, Warehouse
 
@@ -26,6 +27,7 @@ PATIENT_STATES = TableSpec(
     "patient_states",
     (*PATIENTS.plain_fields, Field("changed_at", "timestamp_ntz"), Field("change_id", "bigint")),
     key=("patient_id", "changed_at"),
+    cluster_by="patient_id",
 )
 PATIENT_HISTORY = TableSpec(
     "patient_history",
@@ -40,6 +42,7 @@ PATIENT_HISTORY = TableSpec(
     ),
     key=("patient_id", "valid_from"),
     surrogate="patient_key",
+    cluster_by="patient_id",
 )
 
 
@@ -57,16 +60,15 @@ def record_history(load: Load, states: DataFrame) -> None:
     states = conform(states, PATIENT_STATES.fields)
     stored = load.star.get(PATIENT_HISTORY.name)
     if stored is not None:
-        touched = load.stage(states.select("patient_id").distinct())
-        earlier = load.star[PATIENT_STATES.name].join(touched, "patient_id", "left_semi")
-        states = stack([earlier, states])
+        touched = KeySet.of(load.stage(states.select("patient_id").distinct()), "patient_id")
+        states = stack([load.star.rows_of(PATIENT_STATES, touched), states])
     states = last_per_key(states, PATIENT_STATES.key, ["change_id"])
     states = load.rewrite(PATIENT_STATES, states, by=["patient_id"])
 
     key, surrogate = PATIENT_HISTORY.key, PATIENT_HISTORY.id_column
     history = versions(states, by="patient_id", time="changed_at", attributes=PATIENT_ATTRIBUTES)
     if stored is not None:
-        keys = stored.join(touched, "patient_id", "left_semi").select(*key, surrogate)
+        keys = load.star.rows_of(PATIENT_HISTORY, touched).select(*key, surrogate)
         history = join_on(history, keys, key, "left", null_safe=True)
     keyed = assign_surrogate_keys(history, key, surrogate, highest_key(stored, surrogate))
     load.rewrite(PATIENT_HISTORY, keyed, by=["patient_id"])

@@ -64,7 +64,8 @@ def _cohort_sources(src: Tables, code: str) -> Tables:
     carriers = diagnoses.select("encounter_id").distinct()
     visits = stage(src["encounters"].join(carriers, "encounter_id", "left_semi"))
     claims = src["billing"].join(visits, "encounter_id", "left_semi")
-    return ChainMap({"encounter_diagnoses": diagnoses, "encounters": visits, "billing": claims}, src)
+    narrowed = {"encounter_diagnoses": diagnoses, "encounters": visits, "billing": claims}
+    return ChainMap(narrowed, src)
 
 
 def code_lists(src: Tables) -> DataFrame:
@@ -131,7 +132,8 @@ def common_code_sets(
 
 def diagnosis_cohort(spark: SparkSession, source_dir: str, code: str = COHORT_CODE) -> DataFrame:
     """Report the volume and revenue of the visits with one diagnosis code."""
-    return cohort_by_quarter(StarView(spark, _cohort_sources(Extracts(spark, source_dir), code)), code)
+    src = _cohort_sources(Extracts(spark, source_dir), code)
+    return cohort_by_quarter(StarView(spark, src), code)
 
 
 def encounter_code_lists(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,8 +58,9 @@ class Extracts(Mapping[str, DataFrame]):
         `FILES_PER_BATCH_SETTING` says. No file is left out.
         """
         self._refuse(self._mismatches(_SPECS[name], each_file=True))
-        limit = files_per_batch or self.spark.conf.get(FILES_PER_BATCH_SETTING, str(FILES_PER_BATCH))
-        reader = self.spark.readStream.schema(_SPECS[name].schema).option("maxFilesPerTrigger", limit)
+        usual = self.spark.conf.get(FILES_PER_BATCH_SETTING, str(FILES_PER_BATCH))
+        reader = self.spark.readStream.schema(_SPECS[name].schema)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch or usual)
         if Location(self.spark, self._path(name)).is_file():
             return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.folder)
         return reader.parquet(self._path(name))

@@ -112,7 +112,7 @@ class Snapshot(Mapping[str, DataFrame]):
         return [f"{self.location.uri}/{layer.path}" for layer in self._tables[name].layers]
 
     def rows_of(self, name: str, keys: KeySet, column: str) -> DataFrame:
-        """A table's rows whose `column` is in `keys`, from only the partitions that can hold them."""
+        """A table's rows whose `column` is in `keys`, from only the partitions concerned."""
         table = self._tables[name]
         return keys.select(self._read(table, keys if column == table.cluster_by else None), column)
 
@@ -136,7 +136,8 @@ class Snapshot(Mapping[str, DataFrame]):
         if overriding := [layer for layer in later if layer.overrides]:
             # A key can stand for many rows, and Spark cannot split this side of an anti join.
             hidden = self._scan(table, overriding).select(*table.key)
-            unchanged = table.join(unchanged, hidden.distinct() if table.shared_key else hidden, "anti")
+            hidden = hidden.distinct() if table.shared_key else hidden
+            unchanged = table.join(unchanged, hidden, "left_anti")
         return self._read_changes(table, later).unionByName(unchanged) if later else unchanged
 
     def _read_changes(self, table: StoredTable, layers: Sequence[Layer]) -> DataFrame:
@@ -179,7 +180,8 @@ class Draft(Snapshot):
     def replace(self, name: str, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table, laid out for lookups by `cluster_by` if that is given."""
         table = StoredTable(_schema_of(rows), [], cluster_by=cluster_by)
-        self._tables[name] = replace(table, layers=[self._write(name, table, rows, overrides=False)])
+        layer = self._write(name, table, rows, overrides=False)
+        self._tables[name] = replace(table, layers=[layer])
         return self[name]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def loaded_warehouse(
     *tables: TableSpec,
     extracted_at: datetime | None = None,
 ) -> Warehouse:
-    """The warehouse at `location`, or a scratch one, after a first load of the `tables` it lacks."""
+    """The warehouse at `location`, or a scratch one, after loading any `tables` that it lacks."""
     warehouse = Warehouse(spark, location)
     stored = warehouse.star()
     if missing := [spec for spec in with_parents(tables) if spec.name not in stored]:

@@ -21,7 +21,7 @@ from wardstar.warehouse.star import Star
 
 
 def record_edits(load: Load, table: TableSpec, changes: DataFrame) -> DataFrame:
-    """Keep each id's latest edit in `changes` unless a newer one is kept, and return those taken."""
+    """Keep each id's latest edit unless a newer one is kept, and return those taken."""
     spec = LATEST_EDITS[table.name]
     latest = last_per_key(changes, spec.key, CHANGE_ORDER)
     if spec.name in load.star:

@@ -48,6 +48,7 @@ class Load:
         self._submit = submit
         self._checks: list[Future[Counter[str]]] = []
         self._written: dict[str, list[DataFrame]] = defaultdict(list)
+        self._folders = {name: draft.folders(name) for name in draft}
 
     @property
     def delivery(self) -> str | None:
@@ -159,8 +160,11 @@ class Load:
         return rows.sortWithinPartitions(*spec.sort_by) if spec.sort_by else rows
 
     def _noted(self, spec: TableSpec, written: DataFrame) -> DataFrame:
-        self._written[spec.name].append(written)
-        self._checks.append(self._submit(self._violations, spec, written))
+        """Remember a write and start its checks, unless it had no rows and so added no layer."""
+        if (folders := self._draft.folders(spec.name)) != self._folders.get(spec.name):
+            self._folders[spec.name] = folders
+            self._written[spec.name].append(written)
+            self._checks.append(self._submit(self._violations, spec, written))
         return written
 
     def _numbered(self, spec: TableSpec, written: DataFrame, is_batch: bool) -> DataFrame:

@@ -43,7 +43,7 @@ class Star(Mapping[str, DataFrame]):
         return keys.select(self[spec.name], spec.cluster_by)
 
     def matching(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
-        """The stored rows whose key is in the staged `batch`, pruned as far as the layout allows."""
+        """The stored rows whose key is in the staged `batch`, pruned where the layout allows."""
         stored, (column, *_) = self[spec.name], (*spec.sort_by, spec.cluster_by)
         if column in spec.key and (column, "bigint") in stored.dtypes:
             keys = KeySet.of(batch, column, is_unique=len(spec.key) == 1)
