@@ -33,7 +33,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by SimHashes of 4-word shingles at most 4 bits apart, keep the smallest id."""
+    """Of texts linked by SimHashes (4-word shingles) at most 4 bits apart, keep the least id."""
     return drop_near_duplicates(docs)
 
 

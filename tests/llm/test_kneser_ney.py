@@ -77,7 +77,8 @@ def test_the_shared_corpus_has_exact_counts_and_beats_the_base_when_held_out(spa
     for row in rows:
         counts = np.array([seen[word] for word in ngrams(texts[row.doc_id], 1)])
         assert row[1:5] == (row.doc_id in held_out, len(counts), (counts > 0).sum(), total)
-        assert row.base_score == pytest.approx(np.log10((counts + 1) / (total + len(seen) + 1)).sum())
+        add_one = (counts + 1) / (total + len(seen) + 1)
+        assert row.base_score == pytest.approx(np.log10(add_one).sum())
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 

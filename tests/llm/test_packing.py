@@ -87,7 +87,8 @@ def test_odd_rows_and_a_flood_of_one_length_come_back_whole(spark, word_tokenize
     fills(pieces, 100)
     found = Counter((p.doc_id, p.start, p.doc_tokens, unpacked(p.ids)) for p in pieces)
     assert found == Counter(cut(rows, library_ids, 100))
-    sequences = {s.sequence_id: unpacked(s.ids) for s in assemble_sequences(packed, 7, 100).collect()}
+    assembled = assemble_sequences(packed, 7, 100).collect()
+    sequences = {row.sequence_id: unpacked(row.ids) for row in assembled}
     assert all(sequences[p.sequence_id][p.offset :][: p.length] == unpacked(p.ids) for p in pieces)
 
 

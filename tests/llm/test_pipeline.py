@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, prose, unpacked, write_corpus
@@ -39,9 +39,9 @@ def test_planted_cases_go_in_their_own_stage(spark, tmp_path, library_ids):
 
 
 def test_odd_rows_without_labels(spark, tmp_path):
-    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, ODD_ROWS)).where("start = 0").collect()
+    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, ODD_ROWS)).collect()
     ids = [1, 4, 5, 9, 10, 11, 12, 13, 14, 14, None, -(2**63)]
-    assert sorted((piece.doc_id for piece in pieces), key=str) == sorted(ids, key=str)
+    assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(ids)
 
 
 def test_no_documents(spark, tmp_path):

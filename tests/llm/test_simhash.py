@@ -99,7 +99,7 @@ def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
 
 def test_dropping_keeps_the_smallest_id_of_each_group(spark):
     text = prose(1, 3000)
-    rows = [(3, text), (2, f"{text} end"), (2, f"{text} end"), (4, prose(2, 300)), (5, ""), (6, None)]
+    rows = [(3, text), *[(2, f"{text} end")] * 2, (4, prose(2, 300)), (5, ""), (6, None)]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

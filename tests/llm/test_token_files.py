@@ -57,7 +57,7 @@ def test_small_values_take_few_bits_and_a_read_needs_no_neighbour():
 
 def laid_out(rows, library_ids):
     start = 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or "")):
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
         ids = library_ids(text)
         yield doc_id, start, len(ids), ids
         start += len(ids)

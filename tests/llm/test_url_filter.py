@@ -36,7 +36,7 @@ ODD_URLS = {
 
 
 def random_urls(seed, count):
-    """Blocked: `free` together with `bets`, and `pills` in the path; one label in fifty is wrong."""
+    """Blocked: `free` with `bets`, and `pills` in the path; one label in fifty is wrong."""
     rng, rows = random.Random(seed), []
     for _ in range(count):
         host = rng.sample(["free", "bets", "news", "shop", "wiki"], 2)
@@ -49,7 +49,8 @@ def random_urls(seed, count):
 
 def tokens(url):
     host, path = re.sub(r"\d+", "0", url).removeprefix("https://").split("/", 1)
-    return {f"{t}:{w}" for t, part in [("host", host), ("path", path)] for w in re.findall(r"\w+", part)}
+    parts = {"host": host, "path": path}
+    return {f"{tag}:{word}" for tag, part in parts.items() for word in re.findall(r"\w+", part)}
 
 
 def plain_rules(rows, min_count, size):
@@ -64,7 +65,8 @@ def plain_rules(rows, min_count, size):
         parts = (frozenset(c) for n in range(len(subset)) for c in combinations(subset, n))
         return all(rated.get((part, verdict), 0) < rated[subset, verdict] for part in parts)
 
-    return {(*key, rate, labelled[key]) for key, rate in rated.items() if rate >= 0.9 and improves(*key)}
+    kept = (key for key, rate in rated.items() if rate >= 0.9 and improves(*key))
+    return {(*key, rated[key], labelled[key]) for key in kept}
 
 
 def mined(spark, rows, **options):
@@ -82,7 +84,7 @@ def test_rules_and_verdicts_equal_brute_force_and_hold_on_new_urls(spark):
         fitting = ((rate, n, -len(s), verdict) for s, verdict, rate, n in found if s <= tokens(url))
         return max(fitting, default=["allow"])[-1]
 
-    pages = spark.createDataFrame(list(enumerate(url for url, _ in fresh)), "page_id long, url string")
+    pages = spark.createDataFrame(enumerate(url for url, _ in fresh), "page_id long, url string")
     judged = by_first_column(judge_urls(pages, rules))
     assert [judged[n].verdict for n in range(300)] == [best(url) for url, _ in fresh]
     assert sum(judged[n].verdict == verdict for n, (_, verdict) in enumerate(fresh)) > 0.95 * 300
@@ -96,9 +98,10 @@ def test_a_common_url_with_forty_tokens_does_not_explode(spark):
 
 @pytest.mark.parametrize("copies", [0, 4])
 def test_odd_urls_repeated_rows_and_no_rows(spark, tmp_path, copies):
-    ids, urls = [None, *range(1, len(ODD_URLS))] * copies, pa.array([*ODD_URLS] * copies, pa.string())
+    ids = pa.array([None, *range(1, len(ODD_URLS))] * copies, pa.int64())
+    urls = pa.array([*ODD_URLS] * copies, pa.string())
     clashing = dict.fromkeys(("url", "host", "rule", "verdict", "tokens", "copies"), urls)
-    pq.write_table(pa.table({"page_id": pa.array(ids, pa.int64())} | clashing), tmp_path / "pages.parquet")
+    pq.write_table(pa.table({"page_id": ids} | clashing), tmp_path / "pages.parquet")
     columns, expected = sql_result(tmp_path, "pages", LISTED_URL_RULES)
     found = url_verdicts(spark, str(tmp_path)).select(*columns, "verdict").collect()
     assert bag(row[:-1] for row in found) == bag(expected)

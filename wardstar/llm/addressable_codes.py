@@ -9,7 +9,7 @@ The arrays of a code are `widths` and `length`, and for each level `i`:
 
 - `chunks{i}`: the bits of this level, `widths[i]` for each value, packed from the lowest bit up.
 - `more{i}`: the continuation bitmap in 64-bit words. The last level has none.
-- `ranks{i}`, `subranks{i}`: the marks before each group of words, and before each word in its group.
+- `ranks{i}`, `subranks{i}`: the marks before each group of words, and before each word within it.
 """
 
 from __future__ import annotations

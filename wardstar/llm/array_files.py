@@ -17,6 +17,10 @@ from pyarrow import fs
 from pyspark import SparkFiles
 
 
+def _resolve(folder: str, name: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{folder}/{name}")
+
+
 def write_arrays(folder: str, suffix: str, arrays: Mapping[str, np.ndarray]) -> str:
     """Write a new file and return its name.
 
@@ -26,7 +30,7 @@ def write_arrays(folder: str, suffix: str, arrays: Mapping[str, np.ndarray]) ->
     name = f"{uuid4().hex}.{suffix}"
     lists = {key: pa.LargeListArray.from_arrays([0, len(a)], a) for key, a in arrays.items()}
     row = pa.record_batch(lists)
-    system, path = fs.FileSystem.from_uri(f"{folder}/{name}")
+    system, path = _resolve(folder, name)
     with system.open_output_stream(path) as sink, pa.ipc.new_file(sink, row.schema) as writer:
         writer.write_batch(row)
     return name
@@ -48,7 +52,7 @@ def open_arrays(folder: str, name: str, *, reused: bool = False) -> dict[str, np
     A file on a mounted file system is mapped where it lies. One in a remote store is read into
     memory, or, if many tasks will need it (`reused`), mapped from a copy on the executor.
     """
-    system, path = fs.FileSystem.from_uri(f"{folder}/{name}")
+    system, path = _resolve(folder, name)
     if isinstance(system, fs.LocalFileSystem):
         source = pa.memory_map(path)
     elif reused:

@@ -61,9 +61,8 @@ def _mark_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _sorted_runs(docs: DataFrame) -> DataFrame:
     texts = docs.select(document_id(), identity(), normalised(whole_text()).alias("content"))
-    keyed = texts.withColumns(
-        {"opening": F.substring("content", 1, SPLITTER_BYTES), "text_sha256": F.sha2("content", 256)}
-    )
+    opening = F.substring("content", 1, SPLITTER_BYTES)
+    keyed = texts.withColumns({"opening": opening, "text_sha256": F.sha2("content", 256)})
     by_id = F.asc_nulls_last("doc_id")
     ranges = keyed.repartitionByRange("opening", "text_sha256", by_id)
     ordered = ranges.sortWithinPartitions("opening", "text_sha256", "content", by_id, "identity")

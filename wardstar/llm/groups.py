@@ -60,7 +60,7 @@ def _range_of(heads: list[int]) -> Column:
 
 
 def with_next_document(docs: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
-    """Give `doc_id`, `text` and the `derived` columns, and those of the `next` document as a struct.
+    """Give `doc_id`, `text` and the `derived` columns, and the same of the `next` document.
 
     Documents follow each other by id, then text, and the one with the smallest id follows the
     last. Null ids come first and follow no other id; a table of only such rows has a null `next`
@@ -70,7 +70,8 @@ def with_next_document(docs: DataFrame, derived: Mapping[str, Column]) -> DataFr
     heads = _range_heads(docs)
     home = F.col("_home")
     own = F.struct(home.alias("_range"), F.lit(False).alias("_guest"))
-    visit = F.struct(F.pmod(home - 1, F.lit(len(heads))).alias("_range"), F.lit(True).alias("_guest"))
+    previous = F.pmod(home - 1, F.lit(len(heads)))
+    visit = F.struct(previous.alias("_range"), F.lit(True).alias("_guest"))
     is_head = F.get(long_array(heads), home) == F.col("doc_id")
     places = F.when(is_head, F.array(own, visit)).otherwise(F.array(own))
     order = ["_guest", "doc_id", "text"]

@@ -28,6 +28,10 @@ def probability(total: np.ndarray | float) -> np.ndarray:
     return -np.expm1(-total)
 
 
+def _sigmoid(logit: float) -> float:
+    return probability(softplus(logit))
+
+
 @dataclass(frozen=True)
 class Bags:
     """Labelled bags in sparse form. Instances without any feature are only counted."""
@@ -49,9 +53,10 @@ def loss_gradient(bags: Bags, parameters: np.ndarray) -> np.ndarray:
     totals = background + np.bincount(bags.bag_of_instance, shares, len(bags.label))
     by_bag = bags.weight * (1 - bags.label / probability(totals))
     by_instance = by_bag[bags.bag_of_instance] * probability(shares)
-    by_weight = np.bincount(bags.feature_of_entry, by_instance[bags.instance_of_entry], len(weights))
-    by_bias = by_instance.sum() + (by_bag * bags.blank_instances).sum() * probability(softplus(bias))
-    return np.append(by_weight, [by_bias, by_bag.sum() * probability(softplus(leak))])
+    by_entry = by_instance[bags.instance_of_entry]
+    by_weight = np.bincount(bags.feature_of_entry, by_entry, len(weights))
+    by_bias = by_instance.sum() + (by_bag * bags.blank_instances).sum() * _sigmoid(bias)
+    return np.append(by_weight, [by_bias, by_bag.sum() * _sigmoid(leak)])
 
 
 def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float, float]:
@@ -64,7 +69,7 @@ def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float, float]:
     for step in range(1, STEPS + 1):
         gradient = loss_gradient(bags, parameters)
         gradient[:-2] += penalties
-        gradient[-2] += PRIOR_INSTANCES * probability(softplus(parameters[-2]))
+        gradient[-2] += PRIOR_INSTANCES * _sigmoid(parameters[-2])
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-3)

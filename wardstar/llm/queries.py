@@ -75,7 +75,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _joined_spans(spans: Column, *fields: str) -> Column:
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(texts, ",")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +112,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; give each piece's place and checksum."""
     docs = read_table(spark, folder, "documents")
     pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,7 +102,8 @@ def _candidates(text: str, ranks: list[int]) -> Iterator[dict]:
         kind = KINDS[rank]
         for match in re.finditer(kind.pattern, text, re.ASCII):
             start, end = match.span()
-            if len(match["value"]) < kind.min_length or (not kind.is_base and 1 in taken[start:end]):
+            is_shadowed = not kind.is_base and 1 in taken[start:end]
+            if is_shadowed or len(match["value"]) < kind.min_length:
                 continue
             # A full stop after a value ends the sentence, and must not make it another value.
             value = match["value"].rstrip(".")

@@ -91,8 +91,10 @@ class PieceCodec:
         return b"".join(self._byte_ids[byte] for byte in char.encode())
 
     def _search(self, text: str) -> bytes:
-        ids = [self._ids.get(piece) or self._fallback(piece) for piece in self.lattice.segment(text)]
+        pieces = self.lattice.segment(text)
+        ids = [self._ids.get(piece) or self._fallback(piece) for piece in pieces]
         if not self._byte_ids:
+            # A run of unknown characters is one unknown id.
             ids = [one if one == self._unknown else b"".join(run) for one, run in groupby(ids)]
         packed = b"".join(ids)
         if len(text) <= LONGEST_CACHED_WORD:

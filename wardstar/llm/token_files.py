@@ -75,9 +75,9 @@ def _write_partition(
     if parts:
         flush()
     if names:
-        partition = [TaskContext.get().partitionId()] * len(names)
+        part = [TaskContext.get().partitionId()] * len(names)
         before = offsets_of(sizes)[:-1]
-        yield pa.record_batch({"file": names, "n_tokens": sizes, "part": partition, "before": before})
+        yield pa.record_batch({"file": names, "n_tokens": sizes, "part": part, "before": before})
 
 
 def write_token_files(

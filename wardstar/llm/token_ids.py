@@ -21,6 +21,7 @@ BATCH_BYTES = 2**23
 CACHE_BYTES = 2**26
 WORDS_PER_CALL = 128
 
+# A tokenizer that gives the same ids for this text as for its words is taken to drop white space.
 _PROBE = " It's  of the\tU.S. ,\n12 3\r\n\v\fné ́e 語 - a "
 
 
@@ -50,7 +51,8 @@ class Encoder:
         self._drops_white_space = by_word == self._encode_text(_PROBE)
 
     def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -59,7 +61,7 @@ class Encoder:
 
     def _remember(self, distinct: pa.Array) -> np.ndarray:
         """Encode the words that are new, and give every word's place among those remembered."""
-        # Hashing the batch's few words and streaming the others past them is the cheaper way round.
+        # Hashing the batch's few words and streaming the others past them is the cheaper way.
         met = pc.index_in(self._words, distinct)
         places = np.full(len(distinct), -1)
         places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()

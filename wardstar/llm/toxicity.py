@@ -78,9 +78,8 @@ class ToxicityModel:
         np.maximum.at(worst, sentences.text, chances)
         bar = np.where(scores >= threshold, np.minimum(worst, threshold), threshold)
         shown = chances >= bar[sentences.text]
-        spans = pa.StructArray.from_arrays(
-            [sentences.start[shown], sentences.end[shown], chances[shown]], ["start", "end", "score"]
-        )
+        fields = [column[shown] for column in (sentences.start, sentences.end, chances)]
+        spans = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
         located = _per_text(sentences.text[shown], len(texts), spans)
         return pa.StructArray.from_arrays([scores, located], ["score", "sentences"])
 

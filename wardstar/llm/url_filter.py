@@ -121,6 +121,7 @@ def mine_url_rules(
         "confidence",
         F.round(F.col("support") * (total * copies)).cast("long").alias("support"),
     )
+    # In few files, the rules can be measured and, if they are small, broadcast.
     return stage(_without_redundant(stage(rules.distinct())).hint("rebalance"))
 
 

@@ -1,7 +1,7 @@
 """The parts and tokens of a URL, and hand-written lists of hosts and paths to allow or block.
 
 The host runs from the first `://` to the next `/`, `?` or `#`, with A-Z in lower case. The path
-follows up to `?` or `#`. A null URL, or one without `://`, has an empty host and path and no tokens.
+follows up to `?` or `#`. A null URL, or one without `://`, has neither, and no tokens.
 """
 
 from __future__ import annotations
