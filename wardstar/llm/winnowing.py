@@ -12,15 +12,16 @@ fingerprint. The work is linear in the length of a text and needs no shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAM_WORDS = 5
 WINDOW = 8
-# Spark copies an array to extend it, so the hash is rolled over stretches of this many positions.
-STRETCH = 16
+# Spark copies an array to extend it, which is too slow to do for each word. So the hash is rolled
+# over stretches of 2 ** STRETCH_BITS positions, and all stretches take each step together.
+STRETCH_BITS = 4
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -38,36 +39,58 @@ def _word_hashes(text: Column) -> Column:
 
 
 def _rolling_hashes(words: Column, k: int) -> Column:
-    """Cyclic-polynomial hashes: rotate, take out the word that leaves, put in the one that comes."""
-    last = F.greatest(F.size(words) - k, F.lit(0))
+    """`(hash, rank)` of each k-gram, where `rank` is the complement of its position.
 
-    def roll(hashes: Column, at: Column) -> Column:
-        rolled = _rotated(F.element_at(hashes, -1), 1).bitwiseXOR(_rotated(words[at], k))
-        return F.concat(hashes, F.array(rolled.bitwiseXOR(words[at + k])))
+    The hash is a cyclic polynomial: rotate, take out the word that leaves, put in the next one.
+    """
+    last, stretch = F.greatest(F.size(words) - k, F.lit(0)), 2**STRETCH_BITS
 
-    def stretch(first: Column) -> Column:
+    def seed(first: Column) -> Column:
         gram = (F.coalesce(F.get(words, first + i), F.lit(0)) for i in range(k))
         terms = (_rotated(word, k - 1 - i) for i, word in enumerate(gram))
-        seed = reduce(lambda total, term: total.bitwiseXOR(term), terms)
-        leaving = F.slice(F.sequence(first, first + STRETCH - 2), 1, last - first)
-        return F.aggregate(leaving, F.array(seed), roll)
+        return reduce(lambda total, term: total.bitwiseXOR(term), terms)
+
+    def roll(value: Column, at: Column) -> Column:
+        without_first = _rotated(value, 1).bitwiseXOR(_rotated(F.get(words, at), k))
+        return without_first.bitwiseXOR(F.get(words, at + k))
+
+    def advance(rows: Column, step: Column) -> Column:
+        positions = F.sequence(step, last + step, F.lit(stretch))
+        return F.concat(rows, F.array(F.zip_with(rows[step], positions, roll)))
+
+    def in_order(rows: Column) -> Column:
+        def entry(at: Column) -> Column:
+            value = rows[at.bitwiseAND(stretch - 1)][F.shiftright(at, STRETCH_BITS)]
+            return F.struct(value.alias("hash"), F.bitwise_not(at).alias("rank"))
+
+        return F.transform(F.sequence(F.lit(0), last), entry)
+
+    seeds = F.transform(F.sequence(F.lit(0), last, F.lit(stretch)), seed)
+    steps = F.sequence(F.lit(0), F.lit(stretch - 2))
+    return F.aggregate(steps, F.array(seeds), advance, in_order)
+
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(STRETCH)), stretch))
+def _least_with_later(distance: int, entries: Column) -> Column:
+    later = F.slice(entries, distance + 1, F.size(entries))
+    return F.zip_with(entries, later, lambda near, far: F.least(near, far))
 
 
-def _window_minima(backwards: Column, window: int) -> Column:
-    """Select from hashes given in reverse order, where the first of equal minima is the rightmost."""
-    count = F.size(backwards)
+def _window_minima(entries: Column, window: int) -> Column:
+    """Each window's least entry, once. Of equal hashes, the rightmost has the least rank."""
+    covered = 1
+    while covered < window:
+        distance = min(covered, window - covered)
+        entries = _let(entries, partial(_least_with_later, distance))
+        covered += distance
 
-    def selected(first: Column) -> Column:
-        hashes = F.slice(backwards, first, window)
-        return first + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+    def changes(minima: Column) -> Column:
+        whole = F.slice(minima, 1, F.greatest(F.size(minima) - window + 1, F.lit(1)))
+        return F.filter(whole, lambda m, at: ~F.get(minima, at - 1)["rank"].eqNullSafe(m["rank"]))
 
-    def entry(at: Column) -> Column:
-        return F.struct((count - at).alias("position"), F.element_at(backwards, at).alias("hash"))
+    def placed(entry: Column) -> Column:
+        return F.struct(F.bitwise_not(entry["rank"]).alias("position"), entry["hash"].alias("hash"))
 
-    firsts = F.sequence(F.greatest(count - window + 1, F.lit(1)), F.lit(1), F.lit(-1))
-    return F.transform(F.array_distinct(F.transform(firsts, selected)), entry)
+    return F.transform(_let(entries, changes), placed)
 
 
 def winnow(text: Column, k: int = GRAM_WORDS, window: int = WINDOW) -> Column:
@@ -76,8 +99,7 @@ def winnow(text: Column, k: int = GRAM_WORDS, window: int = WINDOW) -> Column:
         raise ValueError("k and the window must be at least 1")
 
     def of_words(words: Column) -> Column:
-        backwards = F.reverse(_rolling_hashes(words, k))
-        chosen = _let(backwards, lambda hashes: _window_minima(hashes, window))
+        chosen = _window_minima(_rolling_hashes(words, k), window)
         return F.when(F.size(words) > 0, chosen).otherwise(F.array())
 
     return _let(_word_hashes(text), of_words)
