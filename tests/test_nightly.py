@@ -10,7 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.hospitals import at, day, sample_hospital
-from tests.support import bag, by_first_column, deliver, settings, write_extracts
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    by_first_column,
+    deliver,
+    settings,
+    write_extracts,
+)
 from wardstar.audit.freshness import freshness_checks, sources_as_they_stand
 from wardstar.cli import main
 from wardstar.model.rules import DEFAULT_RULES
@@ -21,6 +28,7 @@ from wardstar.model.star_tables import (
     DIM_PROCEDURE,
     FACT_ENCOUNTERS,
 )
+from wardstar.plain_sql import plain_sql
 from wardstar.plans import nightly
 from wardstar.plans.table_loads import load_rejections, rejected_rows
 from wardstar.refresh import patients
@@ -121,6 +129,15 @@ def test_two_nights_equal_a_fresh_load(spark, tmp_path, monkeypatch):
     assert [name for name in after if after.folders(name) != before.folders(name)] == ["load_log"]
 
 
+def test_comparing_every_row_gives_what_following_the_feeds_gives(awkward, tmp_path):
+    # As a plain mapping, the tables cannot be recognized as the extracts that were loaded.
+    star = nightly.run_nightly_refresh(awkward.copy_to(tmp_path).warehouse, dict(awkward.src))
+    facts = facts_by_source_id(star).select(*SHOWN_FACT_COLUMNS)
+    assert_matches_sql(facts, awkward.source_dir, plain_sql("wardstar.plans", "nightly_refresh"))
+    checks = freshness_checks(star, sources_as_they_stand(awkward.src, DEFAULT_RULES))
+    assert checks["bridges"]().where("NOT passed").collect() == []
+
+
 def test_an_older_edit_does_not_win_after_a_reload(spark, sample, tmp_path):
     location = sample.copy_to(tmp_path).warehouse_dir
     folder = write_extracts(tmp_path, sample_hospital())

@@ -44,7 +44,7 @@ class Star(Mapping[str, DataFrame]):
 
     def matching(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
         """The stored rows whose key is in the staged `batch`, pruned where the layout allows."""
-        stored, (column, *_) = self[spec.name], (*spec.sort_by, spec.cluster_by)
+        stored, column = self[spec.name], spec.cluster_by or next(iter(spec.sort_by), None)
         if column in spec.key and (column, "bigint") in stored.dtypes:
             keys = KeySet.of(batch, column, is_unique=len(spec.key) == 1)
             stored = self.rows_of(spec, keys) if spec.cluster_by else keys.select(stored, column)
