@@ -110,9 +110,10 @@ def loaded_warehouse(
 def _load_and_publish(
     load: Load, src: Tables, tables: list[TableSpec], extracted_at: datetime | None
 ) -> Star:
-    is_whole = all(spec in tables for spec in STAR_TABLES if spec.name in load.star)
-    # Taken first, so that files which arrive during the load count as a new delivery.
-    delivery = delivery_of(src) if is_whole else None
+    # A reload leaves stored bridge rows as they are, so only a first load is sure to be in line.
+    is_first = not any(spec.name in load.star for spec in STAR_TABLES)
+    # Taken before reading, so that files which arrive during the load count as a new delivery.
+    delivery = delivery_of(src) if is_first else None
     stage_tables(load, src, tables)
     position = (extracted_at or load.stamp) if FACT_ENCOUNTERS in tables else None
     return load.publish(loaded_through=position, delivery=delivery)
