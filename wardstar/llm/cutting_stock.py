@@ -47,18 +47,40 @@ def priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.
     return filling[capacity - sizes] + np.eye(len(sizes))
 
 
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """Largest-first patterns, each used until one size runs out, which makes them independent."""
-    left, is_open = demand.astype(float), np.ones(len(sizes), bool)
-    basis = np.zeros((len(sizes), len(sizes)))
-    for pattern in basis:
-        room = capacity
+class _Basis:
+    """One pattern per size with its uses, starting from a sequence for each piece.
+
+    The updates are sparse, and avoid matrix products on purpose: on a machine that is busy with
+    Spark, the threads behind those spend minutes waiting for each other.
+    """
+
+    def __init__(self, demand: np.ndarray) -> None:
+        self.patterns, self._inverse = np.eye(len(demand)), np.eye(len(demand))
+        self.uses, self.prices = demand, np.ones(len(demand))
+
+    def pivot(self, entering: np.ndarray) -> int:
+        """Use a pattern as often as possible, and return the place of the one that it replaces."""
+        items = np.flatnonzero(entering)
+        direction = (self._inverse[:, items] * entering[items]).sum(axis=1)
+        falling = np.flatnonzero(direction > _EPSILON)
+        out = falling[np.argmin(self.uses[falling] / direction[falling])]
+        row, step = self._inverse[out] / direction[out], self.uses[out] / direction[out]
+        moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
+        self._inverse[moved] -= np.outer(direction[moved], row)
+        self.uses = np.maximum(self.uses - step * direction, 0)
+        self.prices -= (direction.sum() - 1) * row
+        self.patterns[out], self._inverse[out], self.uses[out] = entering, row, step
+        return out
+
+
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> _Basis:
+    """Largest-first patterns, each used until one of its sizes runs out."""
+    basis, is_open = _Basis(demand), np.ones(len(sizes), bool)
+    while is_open.any():
+        pattern, room = np.zeros(len(sizes)), capacity
         while len(fits := np.flatnonzero(is_open & (sizes <= room))):
             pattern[fits[-1]], room = divmod(room, sizes[fits[-1]])
-        used = np.flatnonzero(pattern)
-        spent = used[np.argmin(left[used] / pattern[used])]
-        left -= pattern * left[spent] / pattern[spent]
-        is_open[spent] = False
+        is_open[basis.pivot(pattern)] = False
     return basis
 
 
@@ -68,33 +90,21 @@ def solve_relaxation(
     """Patterns, one row each, and their fractional uses, which together meet `demand`."""
     # Slightly unequal demands keep the simplex method from cycling through ties.
     demand = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
-    basis = _greedy_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
-    uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
-    bound = sizes @ demand / capacity
+    basis, bound = _first_basis(sizes, demand, capacity), (sizes * demand).sum() / capacity
     for _ in range(MAX_PRICINGS):
-        offered = priced_patterns(sizes, prices, capacity)
+        offered = priced_patterns(sizes, basis.prices, capacity)
         offer, item = np.nonzero(offered)
         amounts = offered[offer, item]
-        bound = max(bound, uses.sum() / (offered @ prices).max())
-        if uses.sum() - bound <= max(TOLERANCE * bound, 0.5):
+        values = np.bincount(offer, amounts * basis.prices[item])
+        bound = max(bound, basis.uses.sum() / values.max())
+        if basis.uses.sum() - bound <= max(TOLERANCE * bound, 0.5):
             break
         for _ in range(PIVOTS_PER_PRICING):
-            gains = np.bincount(offer, amounts * prices[item]) - 1
-            if gains.max() <= _EPSILON:
+            if values.max() <= 1 + _EPSILON:
                 break
-            entering = offered[gains.argmax()]
-            items = np.flatnonzero(entering)
-            direction = inverse[:, items] @ entering[items]
-            falling = np.flatnonzero(direction > _EPSILON)
-            leaving = falling[np.argmin(uses[falling] / direction[falling])]
-            row, step = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
-            inverse[moved] -= np.outer(direction[moved], row)
-            uses = np.maximum(uses - step * direction, 0)
-            prices -= gains.max() * row
-            basis[leaving], inverse[leaving], uses[leaving] = entering, row, step
-    return basis.astype(np.int64), uses
+            basis.pivot(offered[values.argmax()])
+            values = np.bincount(offer, amounts * basis.prices[item])
+    return basis.patterns.astype(np.int64), basis.uses
 
 
 def _rounded_patterns(demand: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
