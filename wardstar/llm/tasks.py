@@ -41,8 +41,14 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a task that is part of this library."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        # The worker lives on, and would keep what Arrow has freed while another operator runs.
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: task(batches), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def cuts_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -80,7 +86,9 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def from_binary(array: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of `to_binary`."""
-    bounds = offsets_of(pc.binary_length(array).to_numpy()) // np.dtype(dtype).itemsize
-    compact = pa.concat_arrays([array])
-    return np.frombuffer(compact.buffers()[2], dtype, bounds[-1]), bounds
+    """The inverse of `to_binary`. The values are not copied."""
+    array = array.cast(pa.binary())
+    _, offsets, content = array.buffers()
+    starts = np.frombuffer(offsets, np.int32, len(array) + 1, 4 * array.offset)
+    bounds = (starts - starts[0]).astype(np.int64) // np.dtype(dtype).itemsize
+    return np.frombuffer(content, dtype, bounds[-1], starts[0]), bounds

@@ -17,7 +17,7 @@ from wardstar.llm.tasks import from_binary, offsets_of, to_binary
 
 # How ids are laid out in the binary columns that the operators return.
 ID_TYPE = "<u4"
-BATCH_BYTES = 2**23
+BATCH_BYTES = 6 * 2**20
 CACHE_BYTES = 2**26
 WORDS_PER_CALL = 128
 

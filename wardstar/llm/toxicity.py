@@ -104,7 +104,7 @@ def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
 
 def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:
     """How many toxic and how many clean texts of each batch have each feature."""
-    for batch in by_text_size(batches, 8 * BATCH_BYTES):
+    for batch in by_text_size(batches, 2 * BATCH_BYTES):
         sentences = split_sentences(batch["text"].to_pylist())
         text = sentences.text[sentences.of_word]
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
