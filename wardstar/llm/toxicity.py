@@ -90,14 +90,16 @@ def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     agreed = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     usable = stage(agreed.join(docs.select(document_id()), "doc_id", "left_semi"))
     totals = dict(usable.groupBy("toxic").count().collect())
-    toxic, clean = (
-        usable.where(F.col("toxic") == label)
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(per_label)
-        .withColumn("weight", F.lit(max(1.0, totals.get(label, 0) / per_label)))
-        for label in (True, False)
-    )
-    texts = docs.select(document_id(), whole_text()).join(F.broadcast(toxic.union(clean)), "doc_id")
+
+    def drawn(label: bool) -> DataFrame:
+        total, draw = totals.get(label, 1), F.xxhash64("doc_id")
+        # Without a generous first cut, every task would send its own best rows to a single one.
+        may_win = (draw / 2.0**64 + 0.5) * total <= 2 * per_label + 100
+        winners = usable.where((F.col("toxic") == label) & may_win).orderBy(draw).limit(per_label)
+        return winners.withColumn("weight", F.lit(max(1.0, total / per_label)))
+
+    chosen = F.broadcast(drawn(True).union(drawn(False)))
+    texts = docs.select(document_id(), whole_text()).join(chosen, "doc_id")
     spread = texts.repartition(shuffle_partitions(docs.sparkSession), "doc_id")
     return spread.groupBy("doc_id", "toxic", "weight").agg(F.max("text").alias("text"))
 
