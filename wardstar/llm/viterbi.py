@@ -8,13 +8,27 @@ search thus gives the ids that each kind of model was trained to give.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from math import inf
 
 # How far below the rarest piece a unigram model scores a character that it lacks.
 UNKNOWN_PENALTY = 10.0
-CACHED_PAIRS = 2**18
+# Steps and pairs are worked out when first met. Beyond this many, all are forgotten again.
+MEMO_ENTRIES = 1_500_000
+
+
+class _Memo(dict):
+    """A function's results by argument. Looking one up is much cheaper than a call."""
+
+    __slots__ = ("_function",)
+
+    def __init__(self, function: Callable[[str], object]) -> None:
+        self._function = function
+
+    def __missing__(self, argument: str) -> object:
+        self[argument] = result = self._function(argument)
+        return result
 
 
 class Lattice:
@@ -23,15 +37,36 @@ class Lattice:
     def __init__(self, scores: Mapping[str, float], *, is_bpe: bool) -> None:
         self.longest = max(map(len, scores))
         self._is_bpe = is_bpe
-        self._priorities = scores
-        self._scores = dict.fromkeys(scores, 0.0) if is_bpe else scores
-        self._unknown = min(self._scores.values()) - UNKNOWN_PENALTY
+        self._scores = scores
+        self._unknown = min(scores.values()) - UNKNOWN_PENALTY
         self._prefixes = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
-        self._may_follow = lru_cache(CACHED_PAIRS)(self._survive_merging)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._windows, self._edges, self._entries = _Memo(self._window), _Memo(self._edge), 0
+
+    def _edge(self, piece: str) -> tuple[str, int, float, _Memo]:
+        """The piece, the step back to its start, its score, and which pieces it may follow."""
+        may_follow = _Memo(partial(self._survive_merging, right=piece))
+        return piece, -len(piece), self._scores.get(piece, self._unknown), may_follow
+
+    def _window(self, text: str) -> tuple[int, list[tuple], _Memo]:
+        """Its length, the edges that end with it, longest first, and the window after each char."""
+        tails = (text[start:] for start in range(len(text)))
+        edges = [self._edges[tail] for tail in tails if tail in self._scores or len(tail) == 1]
+        return len(text), edges, _Memo(partial(self._slide, text))
+
+    def _slide(self, text: str, char: str) -> tuple[int, list[tuple], _Memo]:
+        self._entries += 1
+        text += char
+        while len(text) > 1 and text not in self._prefixes:
+            text = text[1:]
+        return self._windows[text]
 
     def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether BPE turns `left + right` into just these two; `left` is empty at a text's start."""
-        priority = self._priorities.get
+        """Whether BPE turns `left + right` into just these two; `left` may be empty."""
+        self._entries += 1
+        priority = self._scores.get
         symbols = list(left + right)
         merges = [priority(a + b, -inf) for a, b in zip(symbols, symbols[1:])]
         while merges and (best := max(merges)) > -inf:
@@ -47,31 +82,30 @@ class Lattice:
     def segment(self, chars: Iterable[str]) -> Iterator[str]:
         """Yield the best path's pieces while reading; a character without a piece stands alone.
 
-        Of the text only `window` is retained: the longest tail that some piece begins with. Paths
+        Of the text only a window is retained: the longest tail that some piece begins with. Paths
         can go on from the boundaries in it and from no others. Whatever lies before the boundary on
         which all those paths converge is final, and is given out and forgotten.
         """
-        score_of, prefixes, may_follow = self._scores.get, self._prefixes, self._may_follow
-        is_bpe, unknown = self._is_bpe, self._unknown
+        if self._entries > MEMO_ENTRIES:
+            self._forget()
         # For each boundary since the last final one: the best path's last piece, and its score.
         last, totals = [""], [0.0]
-        window, due = "", self.longest
+        is_bpe, due, (_, _, after) = self._is_bpe, self.longest, self._windows[""]
         for char in chars:
-            window += char
-            while window not in prefixes and window != char:
-                window = window[1:]
-            best, piece = -inf, window
-            for size in range(len(window), 0, -1):
-                total = totals[-size] + score_of(piece, -inf if size > 1 else unknown)
-                if total > best and (not is_bpe or may_follow(last[-size], piece)):
-                    best, chosen = total, piece
-                    if is_bpe:
+            width, edges, after = after[char]
+            if is_bpe:
+                for chosen, back, _, may_follow in edges:
+                    if may_follow[last[back]]:
                         break
-                piece = piece[1:]
+            else:
+                best = -inf
+                for piece, back, score, _ in edges:
+                    if totals[back] + score > best:
+                        best, chosen = totals[back] + score, piece
+                totals.append(best)
             last.append(chosen)
-            totals.append(best)
             if len(last) > due:
-                final = _convergence(last, len(window))
+                final = _convergence(last, width)
                 yield from _path_to(last, final)
                 del last[:final], totals[:final]
                 due = len(last) + max(self.longest, len(last))
