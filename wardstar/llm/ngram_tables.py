@@ -30,11 +30,11 @@ CHUNK_BYTES = 12 * 2**20
 GRAMS, CONTEXTS, STORED = "grams", "contexts", "stored"
 
 _BEGIN, _END = 0, 1
-_BLOCK = "kind string, order long, shard long, width long, size long, content binary"
+_BLOCK = "kind string, order int, shard int, width int, size long, content binary"
 _BLOCK_FIELDS = pa.schema(
     {"kind": pa.string()}
-    | dict.fromkeys(("order", "shard", "width", "size"), pa.int64())
-    | {"content": pa.binary()}
+    | dict.fromkeys(("order", "shard", "width"), pa.int32())
+    | {"size": pa.int64(), "content": pa.binary()}
 )
 
 
@@ -122,12 +122,13 @@ def _store_shard(folder: str, shards: int, blocks: pa.Table) -> pa.Table:
     if kind == STORED:
         return blocks
     merged = _merge_blocks(blocks, order if kind == GRAMS else order - 1)
-    narrow = {f"value{i}": v.astype(np.min_scalar_type(v.max())) for i, v in enumerate(merged.values)}
+    narrow = (value.astype(np.min_scalar_type(value.max())) for value in merged.values)
+    arrays = {"key": merged.keys} | {f"value{i}": value for i, value in enumerate(narrow)}
     counts, occurrences = merged.values[0], merged.values[-1]
     description = {
         "table": f"{kind}{order}",
         "shard": shard,
-        "file": write_arrays(folder, "ngrams", {"key": merged.keys} | narrow),
+        "file": write_arrays(folder, "ngrams", arrays),
         "distinct": len(counts),
         "total": int(counts.sum()),
         "occurrences": int(occurrences.sum()),
@@ -144,12 +145,12 @@ def _store_shard(folder: str, shards: int, blocks: pa.Table) -> pa.Table:
 
 
 def count_ngrams(texts: DataFrame, order: int, folder: str) -> tuple[int, list[dict]]:
-    """Store all tables of the binary column `text`; give the shard count and each file's summary."""
+    """Store the tables of the binary column `text`; give the shard count and the files' totals."""
     size = texts.agg(F.sum(F.octet_length("text") + 2)).first()[0] or 0
     shards = max(shuffle_partitions(texts.sparkSession), size // CHUNK_BYTES + 1)
     blocks = map_batches(texts, partial(_count_texts, order, shards), _BLOCK)
     for _ in range(order):
-        by_shard = blocks.groupBy("kind", "order", "shard")
+        by_shard = blocks.repartitionById(shards, "shard").groupBy("kind", "order", "shard")
         blocks = by_shard.applyInArrow(lambda group: _store_shard(folder, shards, group), _BLOCK)
     return shards, [json.loads(row.content) for row in blocks.collect()]
 
