@@ -70,11 +70,10 @@ def test_every_four_bit_difference_meets_in_a_bucket_whose_chain_holds(length):
 
 
 def test_more_fingerprints_get_longer_chains_and_so_more_buckets():
-    narrowest = [min(m.bit_count() for _, m in Ring(4).masks_for(n, 512)) for n in (10, 10**11)]
-    assert narrowest[0] >= 18 and 10**11 >> narrowest[1] <= 512
+    assert [Ring(4).chain_length_for(10**n, 512) for n in (1, 8, 9, 11, 15)] == [2, 2, 3, 4, 5]
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(4, 1024), (4, 6), (0, 6), (7, 6)])
+@pytest.mark.parametrize(("distance", "block_size"), [(4, 1024), (4, 6), (4, 1), (0, 6), (7, 6)])
 def test_links_span_the_close_pairs_without_listing_them(spark, distance, block_size):
     rng, prints = random.Random(distance), set()
     for centre in (rng.getrandbits(64) for _ in range(3)):
@@ -86,7 +85,8 @@ def test_links_span_the_close_pairs_without_listing_them(spark, distance, block_
         links = spanning_links(frame, distance, block_size).distinct().collect()
     pairs = close_pairs(prints, distance)
     assert classes(prints, links) == classes(prints, pairs)
-    assert len(links) <= len(pairs) / 2
+    # Tiles of one or two rows leave a spanning tree nothing to save.
+    assert block_size == 1 or len(links) <= len(pairs) / 2
 
 
 def test_components_of_a_long_chain_a_hub_and_odd_links(spark):

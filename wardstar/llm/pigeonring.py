@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.groups import long_array
 from wardstar.llm.tasks import Batches, map_batches, run_starts
+from wardstar.operators.joins import stack
 from wardstar.runtime.scratch import stage
 
 BITS = 64
 # A fuller bucket is cut into blocks of about this size, and each two blocks make one tile.
 BLOCK_SIZE = 1024
+# A bucket of more blocks than this is first split by the next link of the chain.
+MAX_BLOCKS = 16
 
 
 def _mask(bits: Iterable[int]) -> int:
@@ -59,7 +62,8 @@ class Ring:
         """`(first segment, mask)`: a pair whose chain holds for `length` links agrees on a mask.
 
         Each link adds its segment to the bits not yet known to agree. At most `budget` of those
-        differ, so one of `budget + 1` parts of them agrees too.
+        differ, so one of `budget + 1` parts of them agrees too. The masks that refine one mask of
+        the shorter chain are listed together, in the order of those.
         """
         choices = [(first, 0, []) for first in range(self.segments)]
         for link in range(length):
@@ -72,13 +76,13 @@ class Ring:
             choices = longer
         return [(first, agreed) for first, agreed, _ in choices]
 
-    def masks_for(self, fingerprints: int, bucket_size: int) -> list[tuple[int, int]]:
-        """The masks of the shortest chain that keeps buckets of unrelated fingerprints small."""
-        for length in range(min(2, self.segments), self.segments + 1):
-            masks = self.bucket_masks(length)
-            if fingerprints >> min(mask.bit_count() for _, mask in masks) <= bucket_size:
-                break
-        return masks
+    def chain_length_for(self, fingerprints: int, bucket_size: int) -> int:
+        """The shortest chain that keeps the buckets of unrelated fingerprints small."""
+        for length in range(2, self.segments):
+            bits = min(mask.bit_count() for _, mask in self.bucket_masks(length))
+            if fingerprints >> bits <= bucket_size:
+                return length
+        return self.segments
 
 
 def _merged(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -127,30 +131,51 @@ def _span_partition(ring: Ring, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield _span_tiles(ring, rows)
 
 
+def _in_buckets(rows: DataFrame, masks: list[tuple[int, int]], per_choice: int) -> DataFrame:
+    """Enter each row under the `per_choice` masks that refine its earlier `choice` of a mask."""
+    firsts, bits = zip(*masks)
+    lowest = F.col("choice") * per_choice
+    refined = F.explode(F.sequence(lowest, lowest + per_choice - 1)).alias("choice")
+    mask = F.get(long_array(np.array(bits, np.uint64).view(np.int64)), "choice")
+    return rows.select("fingerprint", refined).withColumns(
+        {
+            "first": F.get(long_array(firsts), "choice").cast("byte"),
+            "bucket": F.xxhash64("choice", mask.bitwiseAND(F.col("fingerprint"))),
+        }
+    )
+
+
+def _sized_buckets(prints: DataFrame, ring: Ring, block_size: int) -> Iterator[DataFrame]:
+    """Entries with their bucket's number of `blocks`, following the chain on in crowded buckets."""
+    rows, choices = prints.withColumn("choice", F.lit(0)), 1
+    is_crowded = F.col("blocks") > MAX_BLOCKS
+    for length in range(ring.chain_length_for(prints.count(), block_size // 2), ring.segments + 1):
+        masks = ring.bucket_masks(length)
+        entries = _in_buckets(rows, masks, len(masks) // choices)
+        sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+        full = stage(sizes.where("blocks > 1"))
+        sized = entries.join(full, "bucket", "left").fillna({"blocks": 1})
+        if length == ring.segments or full.where(is_crowded).isEmpty():
+            yield sized
+            return
+        yield sized.where(~is_crowded)
+        rows, choices = stage(sized.where(is_crowded).select("fingerprint", "choice")), len(masks)
+
+
 def spanning_links(prints: DataFrame, distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Links `(a, b)` that connect the same fingerprints as all pairs within `distance` bits do.
 
     `prints` has each non-null `fingerprint` once and is read several times. Tasks give spanning
     trees rather than pairs, so a dense group yields links in proportion to its size. No bucket is
-    capped: a full one is cut into tiles that between them hold every pair.
+    capped: a crowded one is split by a longer chain, and what is still full is cut into tiles that
+    between them hold every pair.
     """
     ring = Ring(distance)
-    firsts, masks = zip(*ring.masks_for(prints.count(), block_size // 2))
-    signed_masks = long_array(np.array(masks, np.uint64).view(np.int64))
-    agreed_bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
-    entries = prints.select("fingerprint", F.posexplode(signed_masks).alias("at", "mask")).select(
-        "fingerprint",
-        F.get(long_array(firsts), "at").cast("byte").alias("first"),
-        F.xxhash64("at", agreed_bits).alias("bucket"),
-    )
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    full = stage(sizes.where("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
+    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
     tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
     tiles = (
-        entries.join(full, "bucket", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        stack(_sized_buckets(prints, ring, block_size))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(tile.alias("tile"), "first", "fingerprint")
         .repartition("tile")
         .sortWithinPartitions("tile", "fingerprint")
