@@ -43,9 +43,10 @@ def _range_heads(docs: DataFrame) -> list[int]:
     """Sampled ids that cut the table into ranges of similar size; the first is its smallest."""
     ids = docs.select("doc_id").dropna()
     wanted = shuffle_partitions(docs.sparkSession) * RANGES_PER_PARTITION * SAMPLED_IDS_PER_RANGE
-    sample = sorted(row.doc_id for row in ids.orderBy(F.xxhash64("doc_id")).take(wanted))
-    smallest = [row.doc_id for row in ids.orderBy("doc_id").take(1)]
-    return sorted({*smallest, *sample[::SAMPLED_IDS_PER_RANGE]}) or [0]
+    count, smallest = ids.agg(F.count("*"), F.min("doc_id")).first()
+    drawn = ids.where(F.xxhash64("doc_id") % (count // wanted + 1) == 0).distinct()
+    sample = sorted(row.doc_id for row in drawn.collect())
+    return sorted({smallest or 0, *sample[::SAMPLED_IDS_PER_RANGE]})
 
 
 def _range_of(heads: list[int]) -> Column:
