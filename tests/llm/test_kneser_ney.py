@@ -61,6 +61,24 @@ def test_scores_equal_the_plain_model(spark, order):
     assert model.discounts[-1] == pytest.approx(plain.discounts[order][1:])
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_a_model_too_large_to_map_whole_gives_the_same_rows(spark, no_docs, order):
+    training = ODD_ROWS + [(n, prose(n, 200, vocabulary=9)) for n in range(100, 120)]
+    model = train_ngram_model(documents(spark, training), order)
+    scored = documents(spark, ODD_ROWS + [(99, prose(99, 300, vocabulary=12)), (98, "all unseen")])
+    whole, spread = score_documents(scored, model), score_documents(scored, model, 0)
+    assert Counter(spread.collect()) == Counter(whole.collect())
+    assert score_documents(no_docs, model, 0).count() == 0
+
+
+def test_excerpts_of_a_model_with_empty_shards(spark):
+    model = train_ngram_model(documents(spark, [(1, "one")]), 3)
+    scored = documents(spark, [(1, prose(1, 100, vocabulary=12)), (2, None), (3, "one")])
+    assert None in model.files["grams3"]
+    whole, spread = score_documents(scored, model), score_documents(scored, model, 0)
+    assert sorted(spread.collect()) == sorted(whole.collect())
+
+
 def test_the_plain_model_is_a_distribution():
     plain = PlainModel([prose(n, 300, vocabulary=12) for n in range(5)], 3)
     words = [word for (word,) in plain.counts[1]] + [b"unseen"]

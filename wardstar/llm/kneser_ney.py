@@ -3,8 +3,11 @@
     p(w | h) = (c(hw) - D(c(hw)) + (D1 N1(h) + D2 N2(h) + D3 N3+(h)) p(w | shorter h)) / c(h)
 
 An unseen context leaves the shorter one's probability as it is. Below the unigrams lies a uniform
-distribution over the vocabulary and one unknown word. Scoring shuffles nothing: each worker maps
-the model's files, which are never broadcast or collected.
+distribution over the vocabulary and one unknown word.
+
+The model's files are never broadcast or collected. While their measured size fits a machine, each
+worker maps them all and scoring shuffles nothing. Beyond that, each chunk of texts sends its
+distinct n-grams to the tasks that map their shards, and is scored from the answers.
 
 A null or empty text is one end token. Every row counts and is scored on its own, whether its id is
 null or repeated. A model of an empty table knows only the unknown word and scores everything 0.
@@ -13,26 +16,40 @@ null or repeated. A model of an empty table knows only the unknown word and scor
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.llm.corpus import document_id, whole_text
-from wardstar.llm.ngram_tables import CONTEXTS, GRAMS, MappedTable, count_ngrams, token_windows
-from wardstar.llm.tasks import Batches, by_text_size, map_batches, offsets_of
+from wardstar.llm.ngram_lookup import (
+    REQUEST,
+    SortedTable,
+    excerpted_table,
+    fetch_excerpts,
+    mapped_table,
+    requests_for,
+)
+from wardstar.llm.ngram_tables import CONTEXTS, GRAMS, count_ngrams, token_windows
+from wardstar.llm.tasks import Batches, by_text_size, map_batches, offsets_of, run_starts
 from wardstar.runtime.files import Location
-from wardstar.runtime.scratch import scratch_folder
+from wardstar.runtime.scratch import scratch_folder, stage
 
 # Unpruned, each further order takes several times the space of the compressed corpus.
 ORDER = 2
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 BATCH_BYTES = 2**22
 MANIFEST = "model.json"
+# The largest model that every machine maps whole.
+MAX_MAPPED_BYTES = 4 * 2**30
+
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -41,6 +58,7 @@ class NgramModel:
 
     folder: str
     files: dict[str, list[str | None]]
+    size_bytes: int
     discounts: list[list[float]]  # For each order from 1: for counts of 1, of 2, and of more.
     tokens: int
     vocabulary: int
@@ -88,6 +106,7 @@ def train_ngram_model(docs: DataFrame, order: int = ORDER, folder: str | None =
     model = NgramModel(
         folder=tables.qualified(),
         files=files,
+        size_bytes=sum(file["bytes"] for file in stored),
         discounts=[estimate_discounts(counts) for counts in rare],
         tokens=int(total(1, "occurrences")),
         vocabulary=vocabulary,
@@ -103,45 +122,94 @@ def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     return NgramModel(**fields | {"folder": (root / fields["folder"]).qualified()})
 
 
-def _score_texts(model: NgramModel, batches: Batches) -> Iterator[pa.RecordBatch]:
-    def table(kind: str, n: int, width: int) -> MappedTable:
-        return MappedTable(model.folder, model.files[f"{kind}{n}"], width)
-
-    orders = range(1, model.order + 1)
-    grams = {n: table(GRAMS, n, 1 if n == model.order else 2) for n in orders}
-    contexts = {n: table(CONTEXTS, n, 4) for n in orders[1:]}
+def _tables(order: int, open_table: Callable[[str, int], SortedTable]) -> dict[str, SortedTable]:
+    widths = {f"{GRAMS}{n}": 1 if n == order else 2 for n in range(1, order + 1)}
+    widths |= {f"{CONTEXTS}{n}": 4 for n in range(2, order + 1)}
+    return {name: open_table(name, width) for name, width in widths.items()}
+
+
+def _sequences(words: list[np.ndarray]) -> dict[str, list[np.ndarray]]:
+    """The part of each token's n-gram under which each table lists it."""
+    grams = {f"{GRAMS}{n}": words[-n:] for n in range(1, len(words) + 1)}
+    return grams | {f"{CONTEXTS}{n}": words[-n:-1] for n in range(2, len(words) + 1)}
+
+
+def _scores(
+    model: NgramModel, tables: Mapping[str, SortedTable], texts: pa.RecordBatch | pa.Table
+) -> dict:
+    words, sizes = token_windows(texts["text"].to_pylist(), model.order)
+    sequences = _sequences(words)
+
+    def look_up(table: str) -> list[np.ndarray]:
+        return tables[table].look_up(sequences[table])
+
+    chance = np.full(sizes.sum(), 1 / (model.vocabulary + 1))
+    for n, discounts in enumerate(model.discounts, 1):
+        values = look_up(f"{GRAMS}{n}")
+        if n == 1:
+            occurrences, (total, *kinds) = values[-1], model.empty_context
+        else:
+            total, *kinds = look_up(f"{CONTEXTS}{n}")
+        kept = values[0] - np.array([0, *discounts])[np.minimum(values[0], 3).astype(np.intp)]
+        freed = sum(discount * kind for discount, kind in zip(discounts, kinds))
+        np.divide(kept + freed * chance, total, out=chance, where=total > 0)
+    add_one = (occurrences + 1) / (model.tokens + model.vocabulary + 1)
+    starts = offsets_of(sizes)[:-1]
+    return {
+        "doc_id": texts["doc_id"],
+        "n_tokens": sizes,
+        "n_known": np.add.reduceat(occurrences > 0, starts, dtype=np.int64),
+        "base_score": np.add.reduceat(np.log10(add_one), starts),
+        "score": np.add.reduceat(np.log10(chance), starts),
+    }
+
+
+def _score_in_place(model: NgramModel, batches: Batches) -> Iterator[pa.RecordBatch]:
+    tables = _tables(model.order, partial(mapped_table, model.folder, model.files))
     for batch in by_text_size(batches, BATCH_BYTES):
-        words, sizes = token_windows(batch["text"].to_pylist(), model.order)
-        chance = np.full(sizes.sum(), 1 / (model.vocabulary + 1))
-        for n, discounts in zip(orders, model.discounts):
-            values = grams[n].look_up(words[-n:])
-            if n == 1:
-                occurrences, (total, *kinds) = values[-1], model.empty_context
-            else:
-                total, *kinds = contexts[n].look_up(words[-n:-1])
-            kept = values[0] - np.array([0, *discounts])[np.minimum(values[0], 3).astype(np.intp)]
-            freed = sum(discount * kind for discount, kind in zip(discounts, kinds))
-            np.divide(kept + freed * chance, total, out=chance, where=total > 0)
-        add_one = (occurrences + 1) / (model.tokens + model.vocabulary + 1)
-        starts = offsets_of(sizes)[:-1]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": sizes,
-                "n_known": np.add.reduceat(occurrences > 0, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(add_one), starts),
-                "score": np.add.reduceat(np.log10(chance), starts),
-            }
-        )
-
-
-def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
+        yield pa.record_batch(_scores(model, tables, batch))
+
+
+def _number_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
+    first = TaskContext.get().partitionId() << 32
+    for chunk, batch in enumerate(by_text_size(batches, BATCH_BYTES), first):
+        yield batch.append_column("chunk", pa.array(np.full(len(batch), chunk, np.int64)))
+
+
+def _request_entries(order: int, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        chunks = batch["chunk"].to_numpy()
+        for first, end in pairwise([*run_starts(chunks), len(batch)]):
+            words, _ = token_windows(batch["text"][first:end].to_pylist(), order)
+            for table, sequence in _sequences(words).items():
+                yield requests_for(chunks[first], table, shards, sequence)
+
+
+def _score_from_excerpts(texts: DataFrame, model: NgramModel) -> DataFrame:
+    # Stored, so that a repeated task finds each text in the chunk that asked for its n-grams.
+    chunks = stage(map_batches(texts, _number_chunks, "doc_id long, text binary, chunk long"))
+    ask = partial(_request_entries, model.order, len(model.files[f"{GRAMS}1"]))
+    excerpts = fetch_excerpts(map_batches(chunks, ask, REQUEST), model.folder, model.files)
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        tables = _tables(model.order, partial(excerpted_table, answers))
+        return pa.table(_scores(model, tables, chunk))
+
+    return chunks.groupBy("chunk").cogroup(excerpts.groupBy("chunk")).applyInArrow(score, _SCORES)
+
+
+def score_documents(
+    docs: DataFrame, model: NgramModel, max_mapped_bytes: int = MAX_MAPPED_BYTES
+) -> DataFrame:
     """`doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity` for every row.
 
     `score` is the text's log10 probability. `base_score` is the same under add-one unigrams, which
-    shows how much the contexts explain. `n_known` counts the tokens that training saw.
+    shows how much the contexts explain. `n_known` counts the tokens that training saw. A model of
+    more than `max_mapped_bytes` is spread over the workers, which changes the plan and no result.
     """
     texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    scores = map_batches(texts, partial(_score_texts, model), schema)
+    if model.size_bytes <= max_mapped_bytes:
+        scores = map_batches(texts, partial(_score_in_place, model), _SCORES)
+    else:
+        scores = _score_from_excerpts(texts, model)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

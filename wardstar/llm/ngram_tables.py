@@ -1,4 +1,4 @@
-"""Count n-grams in Spark into sorted hash arrays, and look them up through memory maps.
+"""Count n-grams in Spark into files of sorted hash arrays.
 
 A table is cut into shards by ranges of its 64-bit keys. A key is a hash of the whole n-gram, and
 every task adds up equal n-grams before it sends them, so no common word or passage makes a shard
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wardstar.llm.array_files import open_arrays, write_arrays
+from wardstar.llm.array_files import write_arrays
 from wardstar.llm.groups import shuffle_partitions
 from wardstar.llm.tasks import Batches, by_text_size, map_batches, run_starts
 
@@ -52,7 +52,7 @@ def token_windows(texts: list[bytes], order: int) -> tuple[list[np.ndarray], np.
     return [stream[firsts + place] for place in range(order)], sizes
 
 
-def _keys(words: Sequence[np.ndarray]) -> np.ndarray:
+def keys_of(words: Sequence[np.ndarray]) -> np.ndarray:
     """One well-mixed hash of each sequence of word hashes."""
     keys = np.full(len(words[0]), 0x9E3779B97F4A7C15, np.uint64)
     for word in words:
@@ -62,7 +62,7 @@ def _keys(words: Sequence[np.ndarray]) -> np.ndarray:
     return keys
 
 
-def _shard_slices(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+def shard_slices(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     shard = (sorted_keys >> 32) * shards >> 32
     starts = run_starts(shard).tolist()
     for first, end in zip(starts, [*starts[1:], len(shard)]):
@@ -79,7 +79,7 @@ class _Counts:
 
     @classmethod
     def of(cls, words: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> _Counts:
-        keys = _keys(words)
+        keys = keys_of(words)
         order = np.argsort(keys)
         starts = run_starts(keys[order])
         firsts = order[starts]
@@ -89,7 +89,7 @@ class _Counts:
     def blocks(self, kind: str, order: int, shards: int) -> pa.RecordBatch:
         """One compressed matrix for each shard. Sorting by first word helps the compression."""
         rows, codec = [], pa.Codec("zstd")
-        for shard, part in _shard_slices(self.keys, shards):
+        for shard, part in shard_slices(self.keys, shards):
             by_word = np.argsort(self.words[0][part])
             matrix = np.stack([column[part][by_word] for column in (*self.words, *self.values)])
             content = codec.compress(matrix.tobytes(), asbytes=True)
@@ -129,6 +129,7 @@ def _store_shard(folder: str, shards: int, blocks: pa.Table) -> pa.Table:
         "table": f"{kind}{order}",
         "shard": shard,
         "file": write_arrays(folder, "ngrams", arrays),
+        "bytes": sum(array.nbytes for array in arrays.values()),
         "distinct": len(counts),
         "total": int(counts.sum()),
         "occurrences": int(occurrences.sum()),
@@ -153,29 +154,3 @@ def count_ngrams(texts: DataFrame, order: int, folder: str) -> tuple[int, list[d
         by_shard = blocks.repartitionById(shards, "shard").groupBy("kind", "order", "shard")
         blocks = by_shard.applyInArrow(lambda group: _store_shard(folder, shards, group), _BLOCK)
     return shards, [json.loads(row.content) for row in blocks.collect()]
-
-
-class MappedTable:
-    """A stored table. Shards are mapped when first needed, and workers share their pages."""
-
-    def __init__(self, folder: str, files: Sequence[str | None], width: int) -> None:
-        self._folder, self._files, self._width = folder, files, width
-        self._mapped: dict[int, list[np.ndarray]] = {}
-
-    def _shard(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            arrays = open_arrays(self._folder, self._files[shard], reused=True)
-            self._mapped[shard] = list(arrays.values())
-        return self._mapped[shard]
-
-    def look_up(self, words: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """Each of the table's values for each word sequence, 0 where it is absent."""
-        wanted, place = np.unique(_keys(words), return_inverse=True)
-        found = np.zeros((self._width, len(wanted)))
-        for shard, part in _shard_slices(wanted, len(self._files)):
-            if self._files[shard]:
-                keys, *values = self._shard(shard)
-                at = np.minimum(np.searchsorted(keys, wanted[part]), len(keys) - 1)
-                present = keys[at] == wanted[part]
-                found[:, part] = [value[at] * present for value in values]
-        return [value[place] for value in found]
