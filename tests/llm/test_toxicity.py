@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -81,13 +82,34 @@ def test_the_gradient_is_that_of_the_log_loss():
 
 def test_sentences_are_split_and_equal_words_hash_alike():
     texts = ["", "Éa b. c!? \n", "...", "w " * (MAX_WORDS + 1), "éA"]
-    found = split_sentences(texts)
+    (found,) = split_sentences(texts)
     spans = [texts[t][start:end] for t, start, end in zip(found.text, found.start, found.end)]
     assert spans == ["Éa b", "c", " ".join("w" * MAX_WORDS), "w", "éA"]
     words = re.findall(r"\w+", " ".join(texts).lower())
     assert len(set(zip(words, found.features[0]))) == len(set(found.features[0])) == 4
 
 
+@pytest.mark.parametrize("stretch_chars", [1, 7, 500])
+def test_stretches_change_no_sentence_and_no_feature(stretch_chars):
+    texts = [(text or "")[:3000] for _, text in ODD_ROWS] + ["a" + " " * 900 + "b", "w " * 200]
+
+    def columns(stretches):
+        parts = ((s.text, s.start, s.end, s.start[s.of_word], *s.features) for s in stretches)
+        return [np.concatenate(column).tolist() for column in zip(*parts)]
+
+    assert columns(split_sentences(texts, stretch_chars)) == columns(split_sentences(texts))
+
+
+def test_a_huge_text_is_judged_in_a_few_times_its_size(model):
+    text = prose(1, 20_000) * 200 + " Bo grumbwit snarfle co!"
+    tracemalloc.start()
+    verdict = model.judge([text], threshold=0.5)[0].as_py()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [text[s["start"] : s["end"]] for s in verdict["sentences"]] == ["Bo grumbwit snarfle co"]
+    assert peak < 6 * len(text)
+
+
 def test_odd_rows_are_scored_and_kept(spark, model, odd_docs):
     scores = score_toxicity(odd_docs, model).collect()
     assert len(scores) == len(ODD_ROWS) and all(0 <= row.score < 0.5 for row in scores)

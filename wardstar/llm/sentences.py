@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -20,6 +21,8 @@ MAX_WORDS = 64
 SENTENCE_ENDS = ".!?\n\r。！？"
 # Besides a word itself, its first so many letters are features, which covers unseen inflections.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# Characters worked on at a time. The arrays for them take about 50 bytes each.
+STRETCH_CHARS = 2**20
 
 _SPACE, _STOP = 0, 1
 _BASE = 0x9E3779B97F4A7C15
@@ -60,25 +63,39 @@ def _word_features(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> l
     return [(sums[ends] - before) * shift, *stems]
 
 
-def split_sentences(texts: list[str]) -> Sentences:
-    joined = "".join(f"{text}\n" for text in texts)
-    chars = _character_table()[np.frombuffer(joined.encode("utf-32-le"), "<u4")]
-    bounds = np.flatnonzero(np.diff(chars > _STOP, prepend=False))
+def _words(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's start and end, and whether it is the first of a sentence."""
+    bounds = np.flatnonzero(np.diff(chars > _STOP, prepend=False, append=False))
     starts, ends = bounds[::2].copy(), bounds[1::2].copy()
-
     opens = np.zeros(len(starts) + 1, bool)
     opens[np.searchsorted(starts, np.flatnonzero(chars == _STOP))] = True
     firsts = run_starts(np.cumsum(opens[:-1]))
     place = np.arange(len(starts)) - np.repeat(firsts, np.diff(firsts, append=len(starts)))
-    is_first = place % MAX_WORDS == 0
-    first, last = np.flatnonzero(is_first), np.flatnonzero(np.roll(is_first, -1))
+    return starts, ends, place % MAX_WORDS == 0
+
 
+def split_sentences(texts: list[str], stretch_chars: int = STRETCH_CHARS) -> Iterator[Sentences]:
+    """All sentences in order, a stretch at a time, so that a long text needs no long arrays."""
+    joined = "\n".join([*texts, ""])
     text_starts = offsets_of([len(text) + 1 for text in texts])
-    text = np.searchsorted(text_starts, starts[first], "right") - 1
-    return Sentences(
-        text=text,
-        start=starts[first] - text_starts[text],
-        end=ends[last] - text_starts[text],
-        of_word=np.cumsum(is_first) - 1,
-        features=_word_features(chars, starts, ends),
-    )
+    done, width = 0, stretch_chars
+    while done < len(joined):
+        code_points = np.frombuffer(joined[done : done + width].encode("utf-32-le"), "<u4")
+        chars = _character_table()[code_points]
+        starts, ends, is_first = _words(chars)
+        used = len(chars)
+        if done + used < len(joined) and len(starts):
+            # The last sentence may go on, so the next stretch begins with it.
+            whole = np.flatnonzero(is_first)[-1]
+            used = int(starts[whole])
+            starts, ends, is_first = starts[:whole], ends[:whole], is_first[:whole]
+        first, last = np.flatnonzero(is_first), np.flatnonzero(np.roll(is_first, -1))
+        text = np.searchsorted(text_starts, done + starts[first], "right") - 1
+        yield Sentences(
+            text=text,
+            start=done + starts[first] - text_starts[text],
+            end=done + ends[last] - text_starts[text],
+            of_word=np.cumsum(is_first) - 1,
+            features=_word_features(chars[:used], starts, ends),
+        )
+        done, width = done + used, stretch_chars if used else 2 * width

@@ -9,9 +9,11 @@ sentence and gets the model's lowest score. An empty table gives no rows.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ DOCUMENTS_PER_LABEL = 8_000
 MAX_FEATURES = 20_000
 PENALTY = 3.0
 BATCH_BYTES = 2**19
+COUNTED_BYTES = 1_000_000
 
 _VERDICT = "score double, sentences array<struct<start: long, end: long, score: double>>"
 _FILTER_SHIFT = 44
@@ -53,6 +56,25 @@ def _occurrences(vocabulary: np.ndarray, sentences: Sentences) -> tuple[np.ndarr
     return sentence[order], index[order]
 
 
+class _Matches(NamedTuple):
+    """Each sentence's `text` and span, and each occurrence of a `feature` with its `sentence`."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    sentence: np.ndarray
+    feature: np.ndarray
+
+
+def _match(vocabulary: np.ndarray, texts: list[str]) -> _Matches:
+    parts, before = [], 0
+    for stretch in split_sentences(texts):
+        sentence, index = _occurrences(vocabulary, stretch)
+        parts.append((stretch.text, stretch.start, stretch.end, before + sentence, index))
+        before += len(stretch.text)
+    return _Matches(*map(np.concatenate, zip(*parts)))
+
+
 def _per_text(text: np.ndarray, texts: int, values: pa.Array | np.ndarray) -> pa.ListArray:
     """Gather `values`, which are sorted by their `text`, into one list for each text."""
     return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(texts + 1)), values)
@@ -68,19 +90,17 @@ class ToxicityModel:
     leak: float
 
     def judge(self, texts: list[str], threshold: float) -> pa.StructArray:
-        sentences = split_sentences(texts)
-        sentence, index = _occurrences(self.vocabulary, sentences)
-        logits = self.bias + np.bincount(sentence, self.weights[index], len(sentences.text))
-        shares = softplus(logits)
-        scores = probability(softplus(self.leak) + np.bincount(sentences.text, shares, len(texts)))
+        text, start, end, sentence, index = _match(self.vocabulary, texts)
+        shares = softplus(self.bias + np.bincount(sentence, self.weights[index], len(text)))
+        scores = probability(softplus(self.leak) + np.bincount(text, shares, len(texts)))
         chances = probability(shares)
         worst = np.zeros(len(texts))
-        np.maximum.at(worst, sentences.text, chances)
+        np.maximum.at(worst, text, chances)
         bar = np.where(scores >= threshold, np.minimum(worst, threshold), threshold)
-        shown = chances >= bar[sentences.text]
-        fields = [column[shown] for column in (sentences.start, sentences.end, chances)]
+        shown = chances >= bar[text]
+        fields = [column[shown] for column in (start, end, chances)]
         spans = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
-        located = _per_text(sentences.text[shown], len(texts), spans)
+        located = _per_text(text[shown], len(texts), spans)
         return pa.StructArray.from_arrays([scores, located], ["score", "sentences"])
 
 
@@ -104,19 +124,29 @@ def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     return spread.groupBy("doc_id", "toxic", "weight").agg(F.max("text").alias("text"))
 
 
+def _holders(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, the distinct pairs of a hash and a text that has it, by hash."""
+    held = defaultdict(lambda: (np.empty(0, np.uint64), np.empty(0, np.intp)))
+    for stretch in split_sentences(texts):
+        text = stretch.text[stretch.of_word]
+        for kind, hashes in enumerate(stretch.features):
+            known, holder = held[kind]
+            features, index = np.unique(np.append(known, hashes), return_inverse=True)
+            pairs = np.sort(index * len(texts) + np.append(holder, text))
+            feature, holder = np.divmod(pairs[run_starts(pairs)], len(texts))
+            held[kind] = features[feature], holder
+    return list(held.values())
+
+
 def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:
     """How many toxic and how many clean texts of each batch have each feature."""
-    for batch in by_text_size(batches, 2 * BATCH_BYTES):
-        sentences = split_sentences(batch["text"].to_pylist())
-        text = sentences.text[sentences.of_word]
+    for batch in by_text_size(batches, COUNTED_BYTES):
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for hashes in sentences.features:
-            features, index = np.unique(hashes, return_inverse=True)
-            pairs = np.sort(index * len(batch) + text)
-            feature, holder = np.divmod(pairs[run_starts(pairs)], len(batch))
-            toxic = np.bincount(feature[is_toxic[holder]], minlength=len(features))
-            clean = np.bincount(feature[~is_toxic[holder]], minlength=len(features))
-            yield pa.record_batch({"hash": features.view(np.int64), "toxic": toxic, "clean": clean})
+        for hashes, holder in _holders(batch["text"].to_pylist()):
+            firsts = run_starts(hashes)
+            toxic = np.add.reduceat(is_toxic[holder], firsts, dtype=np.int64)
+            counts = {"toxic": toxic, "clean": np.diff(firsts, append=len(hashes)) - toxic}
+            yield pa.record_batch({"hash": hashes[firsts].view(np.int64)} | counts)
 
 
 def _vocabulary(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,13 +168,12 @@ def _vocabulary(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.nd
 
 def _sparse_texts(vocabulary: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches, BATCH_BYTES):
-        sentences = split_sentences(batch["text"].to_pylist())
-        sentence, index = _occurrences(vocabulary, sentences)
-        text = sentences.text[sentence]
+        matches = _match(vocabulary, batch["text"].to_pylist())
+        text = matches.text[matches.sentence]
         found = {
-            "sentences": np.bincount(sentences.text, minlength=len(batch)),
-            "sentence": _per_text(text, len(batch), sentence.astype(np.int32)),
-            "feature": _per_text(text, len(batch), index.astype(np.int32)),
+            "sentences": np.bincount(matches.text, minlength=len(batch)),
+            "sentence": _per_text(text, len(batch), matches.sentence.astype(np.int32)),
+            "feature": _per_text(text, len(batch), matches.feature.astype(np.int32)),
         }
         yield pa.record_batch({n: batch[n] for n in ("doc_id", "toxic", "weight")} | found)
 
