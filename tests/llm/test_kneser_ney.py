@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows
+from wardstar.llm import ngram_tables
 from wardstar.llm.array_files import open_arrays
 from wardstar.llm.kneser_ney import load_ngram_model, score_documents, train_ngram_model
 from wardstar.llm.queries import language_model_scores
@@ -79,6 +80,17 @@ def test_excerpts_of_a_model_with_empty_shards(spark):
     assert sorted(spread.collect()) == sorted(whole.collect())
 
 
+def test_counts_relayed_through_coarser_ranges_give_the_same_model(odd_docs, monkeypatch):
+    def contents(model):
+        names = (name for shards in model.files.values() for name in shards if name)
+        arrays = (array for name in names for array in open_arrays(model.folder, name).values())
+        return model.discounts, model.empty_context, [array.tolist() for array in arrays]
+
+    direct = train_ngram_model(odd_docs, 3)
+    monkeypatch.setattr(ngram_tables, "MAX_FAN_OUT", 2)
+    assert contents(train_ngram_model(odd_docs, 3)) == contents(direct)
+
+
 def test_the_plain_model_is_a_distribution():
     plain = PlainModel([prose(n, 300, vocabulary=12) for n in range(5)], 3)
     words = [word for (word,) in plain.counts[1]] + [b"unseen"]

@@ -4,14 +4,19 @@ A table is cut into shards by ranges of its 64-bit keys. A key is a hash of the
 every task adds up equal n-grams before it sends them, so no common word or passage makes a shard
 large. One shuffle per order does it all: the tasks that store the n-grams of one order also send on
 what those contribute to their contexts and to the order below. Nothing is pruned.
+
+With many thousands of shards, a task would send each only a few n-grams. Counts then travel through
+coarser key ranges first, where they are added up again, so that blocks stay large at any size.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,8 @@ from wardstar.llm.tasks import Batches, by_text_size, map_batches, run_starts
 
 # Bytes of text that a task counts at a time, and whose n-grams make one shard.
 CHUNK_BYTES = 12 * 2**20
+# A task cuts its counts into about this many blocks at most.
+MAX_FAN_OUT = 4096
 
 # The kinds of rows that pass between the stages. `STORED` rows describe finished files.
 GRAMS, CONTEXTS, STORED = "grams", "contexts", "stored"
@@ -103,15 +110,37 @@ def _count_texts(order: int, shards: int, batches: Batches) -> Iterator[pa.Recor
         yield _Counts.of(words, [np.ones(len(words[0]), bool)]).blocks(GRAMS, order, shards)
 
 
-def _merge_blocks(blocks: pa.Table, n_words: int) -> _Counts:
-    width = blocks["width"][0].as_py()
+def _merge_blocks(blocks: pa.Table) -> _Counts:
+    kind, order, width = (blocks[name][0].as_py() for name in ("kind", "order", "width"))
+    n_words = order if kind == GRAMS else order - 1
     parts = zip(blocks["content"], blocks["size"].to_pylist())
     raw = (pa.decompress(content.as_buffer(), size, "zstd") for content, size in parts)
     matrix = np.hstack([np.frombuffer(part, np.uint64).reshape(width, -1) for part in raw])
     return _Counts.of(matrix[:n_words], matrix[n_words:])
 
 
-def _store_shard(folder: str, shards: int, blocks: pa.Table) -> pa.Table:
+def _relay(blocks: DataFrame, ranges: int, finer: int, shards: int) -> DataFrame:
+    """Add up the blocks of each key range, a shard's worth at a time, and cut them `finer`."""
+
+    def recut(group: pa.Table) -> pa.Table:
+        kind, order = (group[name][0].as_py() for name in ("kind", "order"))
+        if kind == STORED:
+            return group.drop_columns("cell")
+        return pa.Table.from_batches([_merge_blocks(group).blocks(kind, order, finer)])
+
+    lanes = -(-shards // ranges)
+    cells = blocks.withColumn("cell", F.col("shard") * lanes + F.spark_partition_id() % lanes)
+    by_cell = cells.repartitionById(ranges * lanes, "cell").groupBy("kind", "order", "cell")
+    return by_cell.applyInArrow(recut, _BLOCK)
+
+
+def _range_counts(shards: int) -> list[int]:
+    """The numbers of key ranges that counts pass through, ending with the shards themselves."""
+    steps = max(1, math.ceil(math.log(shards, MAX_FAN_OUT)))
+    return [round(shards ** (step / steps)) for step in range(1, steps + 1)]
+
+
+def _store_shard(folder: str, ranges: int, blocks: pa.Table) -> pa.Table:
     """Write one shard, and give its description and its contributions to the next tables.
 
     An n-gram's first value is the count that Kneser-Ney uses: occurrences at the highest order,
@@ -121,7 +150,7 @@ def _store_shard(folder: str, shards: int, blocks: pa.Table) -> pa.Table:
     kind, order, shard = (blocks[name][0].as_py() for name in ("kind", "order", "shard"))
     if kind == STORED:
         return blocks
-    merged = _merge_blocks(blocks, order if kind == GRAMS else order - 1)
+    merged = _merge_blocks(blocks)
     narrow = (value.astype(np.min_scalar_type(value.max())) for value in merged.values)
     arrays = {"key": merged.keys} | {f"value{i}": value for i, value in enumerate(narrow)}
     counts, occurrences = merged.values[0], merged.values[-1]
@@ -139,9 +168,9 @@ def _store_shard(folder: str, shards: int, blocks: pa.Table) -> pa.Table:
     results = [pa.record_batch([[value] for value in row], _BLOCK_FIELDS)]
     if kind == GRAMS and order > 1:
         contexts = _Counts.of(merged.words[:-1], [counts, counts == 1, counts == 2, counts > 2])
-        results.append(contexts.blocks(CONTEXTS, order, shards))
+        results.append(contexts.blocks(CONTEXTS, order, ranges))
         shorter = _Counts.of(merged.words[1:], [counts > 0, occurrences])
-        results.append(shorter.blocks(GRAMS, order - 1, shards))
+        results.append(shorter.blocks(GRAMS, order - 1, ranges))
     return pa.Table.from_batches(results)
 
 
@@ -149,8 +178,11 @@ def count_ngrams(texts: DataFrame, order: int, folder: str) -> tuple[int, list[d
     """Store the tables of the binary column `text`; give the shard count and the files' totals."""
     size = texts.agg(F.sum(F.octet_length("text") + 2)).first()[0] or 0
     shards = max(shuffle_partitions(texts.sparkSession), size // CHUNK_BYTES + 1)
-    blocks = map_batches(texts, partial(_count_texts, order, shards), _BLOCK)
+    route = _range_counts(shards)
+    blocks = map_batches(texts, partial(_count_texts, order, route[0]), _BLOCK)
     for _ in range(order):
+        for ranges, finer in pairwise(route):
+            blocks = _relay(blocks, ranges, finer, shards)
         by_shard = blocks.repartitionById(shards, "shard").groupBy("kind", "order", "shard")
-        blocks = by_shard.applyInArrow(lambda group: _store_shard(folder, shards, group), _BLOCK)
+        blocks = by_shard.applyInArrow(lambda group: _store_shard(folder, route[0], group), _BLOCK)
     return shards, [json.loads(row.content) for row in blocks.collect()]
