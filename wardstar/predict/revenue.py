@@ -19,12 +19,15 @@ TEST_FROM = date(2025, 7, 1)
 FILING_DEADLINES = (30, 45, 60, 90)
 
 
+def claims_with_visits(src: Tables) -> DataFrame:
+    """Each paid, denied or pending claim beside its visit, if that is listed, and the specialty."""
+    claims = src["billing"].where(F.col("claim_status").isin(*CLAIM_STATUSES))
+    return with_specialty(claims.join(src["encounters"], "encounter_id", "left"), src["providers"])
+
+
 def score_claims(src: Tables, test_from: date = TEST_FROM) -> DataFrame:
     """Each paid, denied or pending claim's `denial_risk`, from what is known when it is filed."""
-    status = F.col("claim_status")
-    claims = src["billing"].where(status.isin(*CLAIM_STATUSES))
-    claims = claims.join(src["encounters"], "encounter_id", "left")
-    claims = with_specialty(claims, src["providers"])
+    claims, status = claims_with_visits(src), F.col("claim_status")
     delay = F.datediff("claim_date", F.coalesce("discharge_date", "encounter_date"))
     delay = F.when(delay >= 0, delay)
     features = Features(

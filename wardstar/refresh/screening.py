@@ -25,14 +25,18 @@ def record_number_owners(patients: DataFrame, changes: DataFrame) -> DataFrame:
     return holders.groupBy("mrn").agg(F.min_by("patient_id", precedence).alias("owner_id"))
 
 
+def with_broken_rules(changes: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each distinct edit with the names of the rules that it breaks, maybe none."""
+    faults = length_faults(PATIENTS) | {"mrn_unique": F.expr("owner_id != patient_id")}
+    owned = look_up(changes.distinct(), owners, "mrn", {"owner_id": None})
+    return owned.select(*changes.columns, names_where(faults).alias("broken_rules"))
+
+
 def screen_patient_changes(store: TableStore, patients: DataFrame, changes: DataFrame) -> Snapshot:
     """Publish each distinct edit, whole, in `ACCEPTED` or with its `broken_rules` in `REJECTED`."""
-    faults = length_faults(PATIENTS) | {"mrn_unique": F.expr("owner_id != patient_id")}
     with store.draft() as draft:
         owners = draft.stage(record_number_owners(patients, changes))
-        owned = look_up(changes.distinct(), owners, "mrn", {"owner_id": None})
-        broken_rules = names_where(faults).alias("broken_rules")
-        screened = draft.stage(owned.select(*changes.columns, broken_rules))
+        screened = draft.stage(with_broken_rules(changes, owners))
         is_sound = F.size("broken_rules") == 0
         run_together(
             changes.sparkSession,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import days
@@ -41,6 +41,16 @@ WATCHED_VISITS = TableSpec(
 )
 
 
+def _is_affected() -> Column:
+    return F.col("discharge_date").between(F.col("earliest"), F.col("latest"))
+
+
+def visits_near(watched: DataFrame, spans: DataFrame, horizon: Column) -> DataFrame:
+    """The visits that end in their patient's span, or can be the return of one that does."""
+    may_return = F.col("encounter_date").between(F.col("earliest"), F.col("latest") + horizon)
+    return watched.join(spans, "patient_id").where(_is_affected() | may_return)
+
+
 def _near(load: Load, new: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stays whose alert `new` visits can raise or replace, and their possible returns."""
     horizon = days(load.rules.readmission_days)
@@ -51,11 +61,9 @@ def _near(load: Load, new: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.max(F.greatest(start, discharge)).alias("latest"),
         )
     )
-    is_affected = discharge.between(F.col("earliest"), F.col("latest"))
-    may_return = start.between(F.col("earliest"), F.col("latest") + horizon)
     watched = load.star.rows_of(WATCHED_VISITS, KeySet.of(spans, "patient_id"))
-    near = load.stage(watched.join(spans, "patient_id").where(is_affected | may_return))
-    return near.where(is_affected), near
+    near = load.stage(visits_near(watched, spans, horizon))
+    return near.where(_is_affected()), near
 
 
 def raise_alerts(load: Load, visits: DataFrame) -> None:
