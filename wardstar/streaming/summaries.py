@@ -9,6 +9,7 @@ from wardstar.model.spec import Field, Tables, TableSpec
 from wardstar.operators.cooccurrence import distinct_pairs
 from wardstar.operators.joins import stack
 from wardstar.operators.pruning import KeySet
+from wardstar.operators.skew import spread
 from wardstar.reports.common import VOLUME_GROUP
 from wardstar.reports.source_reports import visit_month, with_specialty_name
 from wardstar.sources.extracts import Extracts
@@ -92,7 +93,7 @@ def _pairs(with_diagnoses: DataFrame, with_procedures: DataFrame) -> DataFrame:
 
 def count_pairs(load: Load, codes: DataFrame) -> None:
     """Add to `PAIR_COUNTS` each pair that a batch of `as_code_rows` newly completes."""
-    codes = codes.dropna().distinct()
+    codes = spread(codes.dropna(), "encounter_id").distinct()
     if COUNTED_CODES.name in load.star:
         codes = load.stage(codes)
         visits = KeySet.of(codes, "encounter_id", is_unique=False)
