@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tests.support import settings
 from tests.test_query_plans import NO_BROADCAST, plan_of
 from wardstar.operators import joins, skew
 
+T = TypeVar("T")
+
 
 @contextmanager
 def as_if_large(spark: SparkSession, task_rows: int = 1_000_000) -> Iterator[None]:
@@ -31,3 +34,15 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
 def most_tasks(rows: DataFrame) -> int:
     """The most tasks that any shuffle in the plan has and Spark may not merge."""
     return max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(rows))), default=0)
+
+
+def _bytes_so_far(spark: SparkSession) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def with_shuffled_bytes(spark: SparkSession, work: Callable[[], T]) -> tuple[T, int]:
+    """The result of `work`, and how many bytes the local session shuffled meanwhile."""
+    before = _bytes_so_far(spark)
+    return work(), _bytes_so_far(spark) - before
