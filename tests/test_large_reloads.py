@@ -21,3 +21,21 @@ def test_rows_that_are_stored_already_are_not_shuffled(spark):
         found, moved = with_shuffled_bytes(spark, lambda: bag(missing))
     assert found == bag(offered.where("id IN (7, 99)"))
     assert moved < 2 * 300_000
+
+
+def test_an_upsert_finds_every_change_without_shuffling_stored_columns(spark):
+    names = [f"value_{n}" for n in range(12)]
+    fields = (Field("id", "bigint", required=True), *(Field(name, "bigint") for name in names))
+    values = (f"xxhash64(id, '{name}') AS {name}" for name in names[2:])
+    stored = spark.range(20_000).selectExpr("id", "1L value_0", "bigint(NULL) value_1", *values)
+    offered = stored.selectExpr(
+        "if(id = 0, -1, id) AS id",
+        "CASE WHEN id IN (1, 2) THEN NULL WHEN id = 3 THEN 2 ELSE value_0 END AS value_0",
+        "if(id = 2, 1L, value_1) AS value_1",
+        *names[2:],
+    )
+    with as_if_large(spark):
+        changed = Offer(TableSpec("wide", fields, key=("id",)), stored, offered).upserted()
+        found, moved = with_shuffled_bytes(spark, lambda: bag(changed))
+    assert found == bag(offered.where("id <= 3"))
+    assert moved < 20_000 * 2 * 10 * 8
