@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.large_paths import as_if_large, most_tasks
+from tests.large_paths import as_if_large, most_tasks, with_shuffled_bytes
 from tests.support import bag
 from wardstar.model.spec import Field, TableSpec
 from wardstar.operators.constraints import count_violations
@@ -19,3 +19,13 @@ def test_keys_are_spread_unless_one_would_fill_a_task(spark, copies, is_spread):
         broken = count_violations(rows, THINGS, {})
         assert (most_tasks(broken) >= 25) == is_spread
         assert bag(broken) == bag([("id_unique", copies)])
+
+
+def checked(spark, rows, spec, **parents):
+    return with_shuffled_bytes(spark, lambda: bag(count_violations(rows, spec, parents)))
+
+
+def test_unique_ids_take_a_few_bytes_each(spark):
+    broken, moved = checked(spark, spark.range(200_000), THINGS)
+    assert not broken
+    assert moved < 3 * 200_000
