@@ -29,3 +29,14 @@ def test_unique_ids_take_a_few_bytes_each(spark):
     broken, moved = checked(spark, spark.range(200_000), THINGS)
     assert not broken
     assert moved < 3 * 200_000
+
+
+def test_unique_pairs_of_ids_take_a_few_bytes_each_and_repeats_are_counted(spark):
+    fields = (Field("visit", "bigint", required=True), Field("code", "bigint", required=True))
+    links = TableSpec("links", fields, key=("visit", "code"))
+    rows = spark.range(200_000).selectExpr("id DIV 3 AS visit", "id * 7919 % 65521 AS code")
+    broken, moved = checked(spark, rows, links)
+    assert not broken
+    assert moved < 5 * 200_000
+    more = spark.createDataFrame([(0, 0), (0, 2**20)], links.schema)
+    assert checked(spark, rows.union(more), links)[0] == bag([("visit_code_unique", 2)])
