@@ -40,3 +40,17 @@ def test_unique_pairs_of_ids_take_a_few_bytes_each_and_repeats_are_counted(spark
     assert moved < 5 * 200_000
     more = spark.createDataFrame([(0, 0), (0, 2**20)], links.schema)
     assert checked(spark, rows.union(more), links)[0] == bag([("visit_code_unique", 2)])
+
+
+def test_sound_references_take_a_few_bytes_each_and_broken_ones_are_counted(spark):
+    fields = (*THINGS.fields, Field("thing", "bigint", references=THINGS))
+    parts, things = TableSpec("parts", fields, key=("id",)), spark.range(100_000)
+    rows = spark.range(200_000).selectExpr("id", "nullif(id DIV 2, 3) AS thing")
+
+    def broken(listed):
+        return bag(count_violations(rows, parts, {"things": listed}, expect_none=True))
+
+    found, moved = with_shuffled_bytes(spark, lambda: broken(things))
+    assert not found
+    assert moved < 3 * 400_000
+    assert broken(things.where("id != 5")) == bag([("thing_listed", 2)])
