@@ -1,9 +1,10 @@
-"""A large diagnosis bridge takes one shuffle of the diagnoses."""
+"""Large bridges take few shuffles, in tasks of bounded size."""
 
 from __future__ import annotations
 
-from tests.large_paths import as_if_large, shuffled_columns
+from tests.large_paths import as_if_large, most_tasks, shuffled_columns
 from tests.support import bag
+from wardstar.refresh.children import append_procedures
 from wardstar.warehouse.bridges import diagnosis_links
 
 
@@ -16,3 +17,14 @@ def test_diagnoses_are_shuffled_once(spark, awkward):
         carried = [columns - {"encounter_id"} for columns in shuffled_columns(links)]
         assert carried == [{"diagnosis_id", "diagnosis_sequence"}, {"encounter_sk"}]
         assert bag(links) == expected
+
+
+def test_offers_are_counted_in_tasks_of_bounded_size(spark, shared, tmp_path):
+    procedures, warehouse = shared.src["encounter_procedures"], shared.copy_to(tmp_path).warehouse
+    stored = warehouse.star()["bridge_encounter_procedures"]
+    with as_if_large(spark, task_rows=procedures.count() // 2):
+        appended = append_procedures(warehouse, [procedures])
+        assert most_tasks(appended) > 0
+        found = bag(appended.drop("encounter_id", "procedure_id", "procedure_date_key"))
+    keys = stored.select("encounter_procedure_id", "bridge_sk").collect()
+    assert found == bag((row_id, key, key, 1, 1) for row_id, key in keys)
